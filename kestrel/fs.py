@@ -45,3 +45,24 @@ def read_text_file(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the files under ``paths``: names, sizes and
+    modification times.  It changes when any input file changes."""
+    import hashlib
+
+    digest = hashlib.sha1()
+    for path in sorted(paths):
+        fs, hpath = _path(spark, path)
+        if not fs.exists(hpath):
+            digest.update(f"{path}:absent\n".encode())
+            continue
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode() + b"\n")
+    return digest.hexdigest()[:16]
