@@ -66,3 +66,8 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for entry in sorted(entries):
             digest.update(entry.encode() + b"\n")
     return digest.hexdigest()[:16]
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())

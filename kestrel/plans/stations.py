@@ -184,3 +184,32 @@ GROUP BY source_file
 """.replace("ALL_COLUMNS_PLACEHOLDER",
             "station_id, obs_date, element, value, m_flag, q_flag, s_flag, obs_time, "
             "source_file, received_at")
+
+
+def readings_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the readings into the keyed table one delivered file at a time
+    (newest file name first), apply the first delivery a second time, and
+    return the table."""
+    from kestrel.operators import keyed
+
+    out = job_dir(spark, "readings_latest_upsert")
+    valid, _ = rd.validate_readings(read_readings(spark, folder))
+    observations = valid.select(*keyed.KEYS, "value_num", "received_at", "source_file")
+    files = sorted((r.source_file for r in valid.select("source_file").distinct().collect()),
+                   reverse=True)
+    for name in files + files[:1]:
+        keyed.merge_latest(observations.where(F.col("source_file") == name), f"{out}/table")
+    if not files:
+        return observations.limit(0)
+    return keyed.read_keyed(spark, f"{out}/table")
+
+
+READINGS_LATEST_UPSERT_SQL = f"""
+SELECT station_id, obs_date, element,
+       arg_max(value_num, (received_at, value_num, source_file)) AS value_num,
+       max(received_at) AS received_at,
+       arg_max(source_file, (received_at, value_num, source_file)) AS source_file
+FROM (SELECT station_id, obs_date, element, {_NUMBER} AS value_num, received_at, source_file
+      FROM readings WHERE element IS NOT NULL AND value IS NOT NULL AND {_NUMERIC}) v
+GROUP BY station_id, obs_date, element
+"""
