@@ -187,20 +187,28 @@ GROUP BY source_file
 
 
 def readings_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the readings into the keyed table one delivered file at a time
-    (newest file name first), apply the first delivery a second time, and
-    return the table."""
+    """Merge the readings into the keyed table one delivery round at a time
+    (the yearly files, then each round of update files), latest round first,
+    apply one round a second time, and return the table.
+
+    The round of a file is the number in its ``-update-NN`` suffix, 0 for a
+    main file.  Merging rounds rather than single files keeps the number of
+    table rewrites at the number of rounds.
+    """
     from kestrel.operators import keyed
 
     out = job_dir(spark, "readings_latest_upsert")
     valid, _ = rd.validate_readings(read_readings(spark, folder))
-    observations = valid.select(*keyed.KEYS, "value_num", "received_at", "source_file")
-    files = sorted((r.source_file for r in valid.select("source_file").distinct().collect()),
-                   reverse=True)
-    for name in files + files[:1]:
-        keyed.merge_latest(observations.where(F.col("source_file") == name), f"{out}/table")
-    if not files:
-        return observations.limit(0)
+    rounds = F.coalesce(F.regexp_extract("source_file", r"-update-([0-9]+)\.[^/]*$", 1)
+                        .try_cast("int"), F.lit(0))
+    observations = valid.select(*keyed.KEYS, "value_num", "received_at", "source_file",
+                                rounds.alias("round"))
+    numbers = sorted((r["round"] for r in observations.select("round").distinct().collect()),
+                     reverse=True)
+    if not numbers:
+        return observations.drop("round").limit(0)
+    for n in numbers + numbers[:1]:
+        keyed.merge_latest(observations.where(F.col("round") == n).drop("round"), f"{out}/table")
     return keyed.read_keyed(spark, f"{out}/table")
 
 
