@@ -29,7 +29,7 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SALVAGE = "salvage"
@@ -219,14 +219,17 @@ def dangling_pages(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def adjacency_lists(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(page, links)``: one entry per link occurrence, sorted ascending;
-    empty for a vertex without out-links."""
-    lists = (edges.groupBy("src")
-             .agg(F.sort_array(F.flatten(F.collect_list(F.array_repeat("dst", F.col("n").cast("int")))))
-                  .alias("links")))
+    empty for a vertex without out-links.  The aggregate holds one
+    ``(dst, n)`` pair per distinct target; repeats are expanded only when
+    the row is built."""
+    pairs = (edges.groupBy("src")
+             .agg(F.sort_array(F.collect_list(F.struct("dst", "n"))).alias("pairs")))
+    expanded = F.flatten(F.transform(
+        "pairs", lambda p: F.array_repeat(p["dst"], p["n"].cast("int"))))
     empty = F.array().cast("array<string>")
     return (vertices.select("page")
-            .join(lists, F.col("page") == F.col("src"), "left")
-            .select("page", F.coalesce("links", empty).alias("links")))
+            .join(pairs, F.col("page") == F.col("src"), "left")
+            .select("page", F.coalesce(expanded, empty).alias("links")))
 
 
 def graph_totals(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -247,11 +250,12 @@ def graph_totals(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def edge_weights(edges: DataFrame) -> DataFrame:
     """``(src, dst, n, weight)`` with ``weight = n / out(src)``: the share of
-    ``src``'s rank that flows along this pair.  A window over ``src`` reuses
-    the edges' partitioning instead of joining degrees back."""
-    from pyspark.sql import Window
-    out = F.sum("n").over(Window.partitionBy("src"))
-    return edges.select("src", "dst", "n", (F.col("n") / out).alias("weight"))
+    ``src``'s rank that flows along this pair.  Degrees are a partial
+    aggregate joined back on ``src``, so a page with very many links is
+    never buffered as one group."""
+    degree = edges.groupBy("src").agg(F.sum("n").alias("out"))
+    return (edges.join(degree, "src")
+            .select("src", "dst", "n", (F.col("n") / F.col("out")).alias("weight")))
 
 
 def rank_contributions(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -311,7 +315,6 @@ def dump_quality(dump: DataFrame) -> DataFrame:
     articles = article_filter(page_records(dump))
     malformed = (extract_hrefs(articles, STRICT).groupBy("dump_file")
                  .agg(F.count_if(~F.col("well_formed")).alias("n_malformed")))
-    from pyspark.sql import Window
     per_file = articles.groupBy("page", "dump_file").agg(F.count(F.lit(1)).alias("k"))
     repeated = (per_file.withColumn("total", F.sum("k").over(Window.partitionBy("page")))
                 .groupBy("dump_file")
