@@ -71,3 +71,11 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the direct entries of ``path`` (empty if it is absent)."""
+    fs, hpath = _path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]

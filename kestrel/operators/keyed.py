@@ -5,42 +5,92 @@ last, and among readings received at the same instant the largest value.
 That choice is associative, commutative and idempotent, so the table is the
 same whatever the order of the batches and however often one is applied.
 
-The table is partitioned by observation year.  A merge reads and rewrites
-only the years its batch touches; the merged rows are checkpointed to the
-shared folder first, so the partitions being replaced are never the ones
-being read.
+The table is stored merge-on-read: a base table (partitioned by observation
+year) plus deltas, one per merged batch, each holding the batch's winner per
+key.  A merge writes only its delta, so its cost follows the batch and not
+the table; reading folds base and deltas with the same choice.  Once
+``max_deltas`` deltas have piled up, the next merge compacts them into a new
+base.  A numbered manifest names the live base and deltas; a merge or a
+compaction becomes visible only when its manifest is written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel import fs
 from kestrel.operators.readings import latest_per_key
-from kestrel.session import ensure_checkpoint_dir
 
 KEYS = ("station_id", "obs_date", "element")
+COLUMNS = (*KEYS, "value_num", "received_at", "source_file")
 PARTITION = "obs_year"
 
 
-def merge_latest(observations: DataFrame, table: str) -> None:
+def _manifests(spark: SparkSession, table: str) -> list[int]:
+    return sorted(int(n[1:-5]) for n in fs.list_names(spark, f"{table}/manifests")
+                  if n.startswith("v") and n.endswith(".json"))
+
+
+def _current(spark: SparkSession, table: str) -> tuple[int, dict]:
+    versions = _manifests(spark, table)
+    if not versions:
+        return 0, {"base": None, "deltas": []}
+    v = versions[-1]
+    return v, json.loads(fs.read_text_file(spark, f"{table}/manifests/v{v:08d}.json"))
+
+
+def _publish(spark: SparkSession, table: str, version: int, manifest: dict) -> None:
+    fs.write_text_file(spark, f"{table}/manifests/v{version:08d}.json", json.dumps(manifest))
+
+
+def _fold(spark: SparkSession, table: str, manifest: dict) -> DataFrame | None:
+    parts = ([f"{table}/{manifest['base']}"] if manifest["base"] else []) + \
+        [f"{table}/{d}" for d in manifest["deltas"]]
+    if not parts:
+        return None
+    rows = spark.read.parquet(*parts).select(*COLUMNS)
+    if not manifest["deltas"]:
+        return rows
+    return latest_per_key(rows, KEYS).select(*COLUMNS)
+
+
+def merge_latest(observations: DataFrame, table: str, max_deltas: int = 8) -> None:
     """Merge typed observations (``station_id, obs_date, element, value_num,
     received_at, source_file``) into the keyed table at ``table``."""
     spark = observations.sparkSession
-    batch = latest_per_key(observations, KEYS).withColumn(
-        PARTITION, F.substring("obs_date", 1, 4))
-    if fs.exists(spark, table):
-        years = [r[0] for r in batch.select(PARTITION).distinct().collect()]
-        current = spark.read.parquet(table).where(F.col(PARTITION).isin(years))
-        both = current.select(*batch.columns).unionByName(batch)
-        batch = latest_per_key(both, KEYS).withColumn(PARTITION, F.substring("obs_date", 1, 4))
-    ensure_checkpoint_dir(spark)
-    merged = batch.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(table))
-
-
-def read_keyed(spark, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(
-        *KEYS, "value_num", "received_at", "source_file")
+    version, manifest = _current(spark, table)
+    delta = f"delta-{uuid.uuid4().hex}"
+    latest_per_key(observations, KEYS).select(*COLUMNS).write.parquet(f"{table}/{delta}")
+    manifest = {"base": manifest["base"], "deltas": manifest["deltas"] + [delta]}
+    if len(manifest["deltas"]) > max_deltas:
+        manifest = _compact(spark, table, manifest)
+    _publish(spark, table, version + 1, manifest)
+
+
+def _compact(spark: SparkSession, table: str, manifest: dict) -> dict:
+    base = f"base-{uuid.uuid4().hex}"
+    (_fold(spark, table, manifest).withColumn(PARTITION, F.substring("obs_date", 1, 4))
+     .write.partitionBy(PARTITION).parquet(f"{table}/{base}"))
+    return {"base": base, "deltas": []}
+
+
+def compact(spark: SparkSession, table: str) -> None:
+    """Fold all deltas into a new base now."""
+    version, manifest = _current(spark, table)
+    if manifest["deltas"]:
+        _publish(spark, table, version + 1, _compact(spark, table, manifest))
+
+
+def read_keyed(spark: SparkSession, table: str) -> DataFrame:
+    """The current table: one row per key."""
+    _, manifest = _current(spark, table)
+    folded = _fold(spark, table, manifest)
+    if folded is None:
+        return spark.createDataFrame(
+            [], "station_id string, obs_date string, element string, value_num double, "
+                "received_at timestamp, source_file string")
+    return folded

@@ -192,8 +192,8 @@ def readings_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     apply one round a second time, and return the table.
 
     The round of a file is the number in its ``-update-NN`` suffix, 0 for a
-    main file.  Merging rounds rather than single files keeps the number of
-    table rewrites at the number of rounds.
+    main file.  Each merge only appends a delta to the merge-on-read table
+    (see ``kestrel.operators.keyed``).
     """
     from kestrel.operators import keyed
 
@@ -201,14 +201,15 @@ def readings_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     valid, _ = rd.validate_readings(read_readings(spark, folder))
     rounds = F.coalesce(F.regexp_extract("source_file", r"-update-([0-9]+)\.[^/]*$", 1)
                         .try_cast("int"), F.lit(0))
-    observations = valid.select(*keyed.KEYS, "value_num", "received_at", "source_file",
-                                rounds.alias("round"))
-    numbers = sorted((r["round"] for r in observations.select("round").distinct().collect()),
+    # Validate once; each merge then reads only its round's files.
+    (valid.select(*keyed.KEYS, "value_num", "received_at", "source_file",
+                  rounds.alias("round"))
+     .write.partitionBy("round").parquet(f"{out}/staged"))
+    staged = spark.read.parquet(f"{out}/staged")
+    numbers = sorted((r["round"] for r in staged.select("round").distinct().collect()),
                      reverse=True)
-    if not numbers:
-        return observations.drop("round").limit(0)
     for n in numbers + numbers[:1]:
-        keyed.merge_latest(observations.where(F.col("round") == n).drop("round"), f"{out}/table")
+        keyed.merge_latest(staged.where(F.col("round") == n).drop("round"), f"{out}/table")
     return keyed.read_keyed(spark, f"{out}/table")
 
 
