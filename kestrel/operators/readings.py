@@ -94,3 +94,53 @@ def latest_per_key(observations: DataFrame,
     best = F.max(F.struct("received_at", "value_num", "source_file")).alias("best")
     return (observations.groupBy(*keys).agg(best)
             .select(*keys, "best.value_num", "best.received_at", "best.source_file"))
+
+
+def station_coverage(observations: DataFrame) -> DataFrame:
+    """Per station: first and last year, years reported, years with TMIN
+    and with TMAX, usable readings, and the element spellings seen.
+
+    ``observations`` are typed rows (``station_id, year, element``).  Rows
+    are first counted per (station, year, element), so the per-station step
+    sees at most years x elements rows however busy the station is.
+    """
+    cells = observations.groupBy("station_id", "year", "element").agg(
+        F.count(F.lit(1)).alias("n"))
+    return cells.groupBy("station_id").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.count_distinct("year").alias("n_years"),
+        F.count_distinct(F.when(F.col("element") == "TMIN", F.col("year"))).alias("n_years_tmin"),
+        F.count_distinct(F.when(F.col("element") == "TMAX", F.col("year"))).alias("n_years_tmax"),
+        F.sum("n").alias("n_readings"),
+        F.sort_array(F.collect_set("element")).alias("elements"))
+
+
+UPDATE_SUFFIX = r"-update-[0-9]+"
+
+
+def late_restatements(observations: DataFrame) -> DataFrame:
+    """Per update file: its usable rows, how many restate a (station, day,
+    element) present in the main files, how many of those repeat one of the
+    main values and how many change it, and how many are new keys.
+
+    Main files are those whose name has no ``-update-NN`` part.  Two
+    semi-joins against the main rows' distinct keys and (key, value) pairs
+    flag each late row; the late rows are a small share of the table.
+    """
+    keys = ["station_id", "obs_date", "element"]
+    is_late = F.col("source_file").rlike(UPDATE_SUFFIX)
+    main = observations.where(~is_late)
+    late = observations.where(is_late).select(*keys, "value_num", "source_file")
+    main_keys = main.select(*keys).distinct().withColumn("restates", F.lit(True))
+    main_values = (main.select(*keys, "value_num").distinct()
+                   .withColumn("same_value", F.lit(True)))
+    flagged = (late.join(main_keys, keys, "left")
+               .join(main_values, keys + ["value_num"], "left"))
+    restates = F.coalesce(F.col("restates"), F.lit(False))
+    same = F.coalesce(F.col("same_value"), F.lit(False))
+    return flagged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(restates).alias("n_restating"),
+        F.count_if(restates & same).alias("n_unchanged"),
+        F.count_if(restates & ~same).alias("n_changed"),
+        F.count_if(~restates).alias("n_new"))

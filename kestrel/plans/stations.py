@@ -222,3 +222,56 @@ FROM (SELECT station_id, obs_date, element, {_NUMBER} AS value_num, received_at,
       FROM readings WHERE element IS NOT NULL AND value IS NOT NULL AND {_NUMERIC}) v
 GROUP BY station_id, obs_date, element
 """
+
+
+def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which years and elements each station reports, from the usable rows;
+    explains NULL means in the station reports."""
+    valid, _ = rd.validate_readings(read_readings(spark, folder))
+    return rd.station_coverage(valid)
+
+
+def readings_late_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How late update files relate to the main deliveries: restated keys,
+    unchanged and changed values, and new keys."""
+    valid, _ = rd.validate_readings(read_readings(spark, folder))
+    return rd.late_restatements(valid)
+
+
+_VALID_ROWS_SQL = f"""
+SELECT station_id, obs_date, {_YEAR} AS year, element, {_NUMBER} AS value_num, source_file
+FROM readings
+WHERE element IS NOT NULL AND value IS NOT NULL AND {_NUMERIC}
+"""
+
+STATION_COVERAGE_SQL = f"""
+SELECT station_id, min(year) AS first_year, max(year) AS last_year,
+       count(DISTINCT year)::BIGINT AS n_years,
+       count(DISTINCT year) FILTER (WHERE element = 'TMIN')::BIGINT AS n_years_tmin,
+       count(DISTINCT year) FILTER (WHERE element = 'TMAX')::BIGINT AS n_years_tmax,
+       count(*)::BIGINT AS n_readings,
+       list_sort(list(DISTINCT element)) AS elements
+FROM ({_VALID_ROWS_SQL}) v
+GROUP BY station_id
+"""
+
+READINGS_LATE_RESTATEMENTS_SQL = f"""
+WITH v AS ({_VALID_ROWS_SQL}),
+main AS (SELECT * FROM v WHERE NOT regexp_matches(source_file, '-update-[0-9]+')),
+late AS (SELECT * FROM v WHERE regexp_matches(source_file, '-update-[0-9]+')),
+flagged AS (
+  SELECT l.source_file,
+         EXISTS (SELECT 1 FROM main m WHERE m.station_id = l.station_id
+                 AND m.obs_date = l.obs_date AND m.element = l.element) AS restates,
+         EXISTS (SELECT 1 FROM main m WHERE m.station_id = l.station_id
+                 AND m.obs_date = l.obs_date AND m.element = l.element
+                 AND m.value_num = l.value_num) AS same
+  FROM late l)
+SELECT source_file, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE restates)::BIGINT AS n_restating,
+       count(*) FILTER (WHERE restates AND same)::BIGINT AS n_unchanged,
+       count(*) FILTER (WHERE restates AND NOT same)::BIGINT AS n_changed,
+       count(*) FILTER (WHERE NOT restates)::BIGINT AS n_new
+FROM flagged
+GROUP BY source_file
+"""

@@ -19,6 +19,8 @@ ORACLES = [
     ("readings_duplicate_report", plan.READINGS_DUPLICATE_REPORT_SQL),
     ("station_means_report", plan.STATION_MEANS_SQL),
     ("station_yearly_series_report", plan.STATION_SERIES_SQL),
+    ("station_coverage", plan.STATION_COVERAGE_SQL),
+    ("readings_late_restatements", plan.READINGS_LATE_RESTATEMENTS_SQL),
 ]
 
 
