@@ -139,7 +139,8 @@ def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
 def ensemble_home(spark: SparkSession, folder: str, learner: str = en.FOREST) -> str:
     """Where the ensemble trained on ``folder``'s training rows is kept."""
     key = fs.fingerprint(spark, [table_path(folder, "train_rows")])
-    return f"{shared_dir(spark)}/kestrel/ensembles/{learner}-{key}"
+    settings = f"{learner}-m{MEMBERS}-f{FRACTION}-s{SEED}"
+    return f"{shared_dir(spark)}/kestrel/ensembles/{settings}-{key}"
 
 
 def train_ensemble(spark: SparkSession, folder: str, learner: str = en.FOREST,

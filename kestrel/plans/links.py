@@ -20,6 +20,10 @@ from kestrel.sources import sinks
 from kestrel.sources.tables import read_page_dump, table_path
 
 
+DAMPING = 0.85
+ITERATIONS = 10
+
+
 def store_graph(vertices: DataFrame, edges: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Write the vertex and edge tables under ``out`` and return them read
     back; later steps read the stored graph instead of parsing again."""
@@ -160,7 +164,8 @@ def resumable_ranks(spark: SparkSession, folder: str, state_dir: str | None = No
     """
     if state_dir is None:
         key = fs.fingerprint(spark, [table_path(folder, "page_dump")])
-        state_dir = f"{shared_dir(spark)}/kestrel/pagerank_state/{key}"
+        settings = f"{lk.SALVAGE}-{pr.SPREAD}-d{DAMPING}-i{ITERATIONS}"
+        state_dir = f"{shared_dir(spark)}/kestrel/pagerank_state/{settings}-{key}"
     graph = f"{state_dir}/graph"
     if not (fs.exists(spark, f"{graph}/edges/_SUCCESS")
             and fs.exists(spark, f"{graph}/vertices/_SUCCESS")):
@@ -168,8 +173,8 @@ def resumable_ranks(spark: SparkSession, folder: str, state_dir: str | None = No
         store_graph(vertices, edges, graph)
     vertices = spark.read.parquet(f"{graph}/vertices")
     edges = spark.read.parquet(f"{graph}/edges")
-    ranks = pr.pagerank(vertices, edges, f"{state_dir}/pagerank", mode=pr.SPREAD,
-                        max_new_rounds=max_new_rounds)
+    ranks = pr.pagerank(vertices, edges, f"{state_dir}/pagerank", iterations=ITERATIONS,
+                        damping=DAMPING, mode=pr.SPREAD, max_new_rounds=max_new_rounds)
     final = f"{state_dir}/final"
     if max_new_rounds is None and not fs.exists(spark, f"{final}/_SUCCESS"):
         ranks.write.mode("overwrite").parquet(final)

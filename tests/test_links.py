@@ -334,3 +334,16 @@ def test_quality_report_counts(spark):
 def test_record_jobs_match_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     assert assert_same_rows(getattr(plan, name)(spark, folder), folder, sql) > 0
+
+
+def test_resumable_job_equals_uninterrupted_run(spark, odd):
+    state = shared_scratch(spark)
+    first = plan.resumable_ranks(spark, odd, state_dir=state, max_new_rounds=4)
+    assert pr.completed_rounds(spark, f"{state}/pagerank", 10) == 4
+    assert first.count() > 0
+    resumed = {r.page: r.rank for r in plan.resumable_ranks(spark, odd, state_dir=state).collect()}
+    straight = {r.page: r.rank for r in plan.pagerank_spread(spark, odd).collect()}
+    assert set(resumed) == set(straight)
+    assert all(abs(resumed[p] - straight[p]) < 1e-12 for p in straight)
+    again = {r.page: r.rank for r in plan.resumable_ranks(spark, odd, state_dir=state).collect()}
+    assert again == resumed
