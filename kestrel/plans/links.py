@@ -252,3 +252,13 @@ ARTICLE_FILTER_SQL = f"""
 SELECT * FROM ({PAGE_RECORDS_SQL}) r
 WHERE page <> '' AND strpos(page, '~') = 0
 """
+
+
+def link_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Weakly connected components of the link graph with their sizes; pages
+    outside the largest component can receive rank only from their own
+    component and the shared teleport term."""
+    from kestrel.operators.components import weak_components
+
+    vertices, edges, out = _graph(spark, folder, "link_graph_components")
+    return weak_components(vertices, edges, f"{out}/components")

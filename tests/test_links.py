@@ -347,3 +347,37 @@ def test_resumable_job_equals_uninterrupted_run(spark, odd):
     assert all(abs(resumed[p] - straight[p]) < 1e-12 for p in straight)
     again = {r.page: r.rank for r in plan.resumable_ranks(spark, odd, state_dir=state).collect()}
     assert again == resumed
+
+
+def union_find_components(vertices, edges):
+    parent = {v: v for v in vertices}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for s, d in edges:
+        a, b = find(s), find(d)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    groups = defaultdict(list)
+    for v in vertices:
+        groups[find(v)].append(v)
+    return {v: (min(g), len(g)) for g in groups.values() for v in g}
+
+
+def test_components_match_union_find(spark, sf001):
+    vertices, edges = brute_graph(dump_lines(sf001), False)
+    want = union_find_components(vertices, edges)
+    got = {r.page: (r.component, r.size) for r in plan.link_graph_components(spark, sf001).collect()}
+    assert got == want
+
+
+def test_components_of_a_chain(spark):
+    v = spark.createDataFrame([(p,) for p in "ABCDEFZ"], "page string")
+    e = spark.createDataFrame([("F", "E", 1), ("E", "D", 1), ("C", "D", 1), ("C", "B", 1),
+                               ("A", "B", 1), ("Z", "Z", 2)], "src string, dst string, n long")
+    from kestrel.operators.components import weak_components
+    got = {r.page: (r.component, r.size) for r in weak_components(v, e, shared_scratch(spark)).collect()}
+    assert got == {**{p: ("A", 6) for p in "ABCDEF"}, "Z": ("Z", 1)}
