@@ -130,15 +130,22 @@ def _href_batches(dialect: str):
     return parse
 
 
-def extract_hrefs(articles: DataFrame, dialect: str = SALVAGE) -> DataFrame:
+def extract_hrefs(articles: DataFrame, dialect: str = SALVAGE,
+                  partitions: int | None = None) -> DataFrame:
     """One row per record: ``(dump_file, page, hrefs, well_formed)``.
 
     Only the three needed columns enter the Python worker; the parser runs
-    once per record and the output no longer carries the HTML.
+    once per record and the output no longer carries the HTML.  Parsing is
+    CPU-bound: a large dump arrives in many splits and is parsed where it is
+    read, while a small dump of heavy pages stored in few row groups can be
+    spread over ``partitions`` tasks first.
     """
     if dialect not in (SALVAGE, STRICT):
         raise ValueError(f"unknown dialect {dialect!r}")
-    return (articles.select("dump_file", "page", "html")
+    articles = articles.select("dump_file", "page", "html")
+    if partitions:
+        articles = articles.repartition(partitions)
+    return (articles
             .mapInArrow(_href_batches(dialect),
                         "dump_file string, page string, hrefs array<string>, "
                         "well_formed boolean"))
@@ -174,17 +181,15 @@ def link_occurrences(parsed: DataFrame, strip_spaces: bool = False) -> DataFrame
     return links
 
 
-def build_link_graph(dump: DataFrame, dialect: str = SALVAGE) -> tuple[DataFrame, DataFrame]:
-    """``(vertices, edges)`` from dump lines.
+def parse_dump(dump: DataFrame, dialect: str = SALVAGE,
+               partitions: int | None = None) -> DataFrame:
+    """Article records of dump lines with their container hrefs:
+    ``(dump_file, page, hrefs, well_formed)``."""
+    return extract_hrefs(article_filter(page_records(dump)), dialect, partitions)
 
-    ``edges`` is ``(src, dst, n)`` with ``n`` the link occurrences over all
-    records of ``src``; self-links stay.  ``vertices`` is ``(page, is_page)``.
-    With ``salvage`` every article page and every target is a vertex; with
-    ``strict`` only well-formed article pages are, and their names lose
-    spaces.  Counting each (src, dst) pair folds repeats map-side, so a hub
-    target costs one partial count per task.
-    """
-    parsed = extract_hrefs(article_filter(page_records(dump)), dialect)
+
+def graph_from_parsed(parsed: DataFrame, dialect: str = SALVAGE) -> tuple[DataFrame, DataFrame]:
+    """``(vertices, edges)`` from parsed records (see ``build_link_graph``)."""
     strict = dialect == STRICT
     if strict:
         parsed = parsed.where("well_formed")
@@ -202,6 +207,20 @@ def build_link_graph(dump: DataFrame, dialect: str = SALVAGE) -> tuple[DataFrame
     return vertices, edges
 
 
+def build_link_graph(dump: DataFrame, dialect: str = SALVAGE) -> tuple[DataFrame, DataFrame]:
+    """``(vertices, edges)`` from dump lines.
+
+    ``edges`` is ``(src, dst, n)`` with ``n`` the link occurrences over all
+    records of ``src``; self-links stay.  ``vertices`` is ``(page, is_page)``.
+    With ``salvage`` every article page and every target is a vertex; with
+    ``strict`` only well-formed article pages are, and their names lose
+    spaces.  Counting each (src, dst) pair folds repeats map-side, so a hub
+    target costs one partial count per task.  Both outputs derive from one
+    parse; store it (as the jobs do) when both are computed.
+    """
+    return graph_from_parsed(parse_dump(dump, dialect), dialect)
+
+
 def out_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(page, out_degree)`` for every vertex; repeats, self-links and links
     to non-vertices count; 0 without links."""

@@ -33,11 +33,20 @@ def store_graph(vertices: DataFrame, edges: DataFrame, out: str) -> tuple[DataFr
     return spark.read.parquet(f"{out}/vertices"), spark.read.parquet(f"{out}/edges")
 
 
+def build_and_store_graph(dump: DataFrame, dialect: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the dump once, store the parsed records, then build and store
+    the vertex and edge tables from them."""
+    spark = dump.sparkSession
+    lk.parse_dump(dump, dialect).write.mode("overwrite").parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    return store_graph(*lk.graph_from_parsed(parsed, dialect), out)
+
+
 def _graph(spark: SparkSession, folder: str, job: str,
            dialect: str = lk.SALVAGE) -> tuple[DataFrame, DataFrame, str]:
     out = job_dir(spark, job)
-    vertices, edges = lk.build_link_graph(read_page_dump(spark, folder), dialect)
-    vertices, edges = store_graph(vertices, edges, f"{out}/graph")
+    vertices, edges = build_and_store_graph(read_page_dump(spark, folder), dialect,
+                                            f"{out}/graph")
     return vertices, edges, out
 
 
@@ -169,8 +178,7 @@ def resumable_ranks(spark: SparkSession, folder: str, state_dir: str | None = No
     graph = f"{state_dir}/graph"
     if not (fs.exists(spark, f"{graph}/edges/_SUCCESS")
             and fs.exists(spark, f"{graph}/vertices/_SUCCESS")):
-        vertices, edges = lk.build_link_graph(read_page_dump(spark, folder), lk.SALVAGE)
-        store_graph(vertices, edges, graph)
+        build_and_store_graph(read_page_dump(spark, folder), lk.SALVAGE, graph)
     vertices = spark.read.parquet(f"{graph}/vertices")
     edges = spark.read.parquet(f"{graph}/edges")
     ranks = pr.pagerank(vertices, edges, f"{state_dir}/pagerank", iterations=ITERATIONS,
@@ -199,7 +207,11 @@ def merge_dump_file(dump: DataFrame, dump_file: str, graph_dir: str) -> bool:
     if fs.exists(spark, log) and spark.read.parquet(log).where(
             F.col("dump_file") == dump_file).limit(1).count() > 0:
         return False
-    vertices, edges = lk.build_link_graph(dump.where(F.col("dump_file") == dump_file))
+    (lk.parse_dump(dump.where(F.col("dump_file") == dump_file)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("dump_file")
+     .parquet(f"{graph_dir}/parsed"))
+    parsed = spark.read.parquet(f"{graph_dir}/parsed").where(F.col("dump_file") == dump_file)
+    vertices, edges = lk.graph_from_parsed(parsed)
     tag = F.lit(dump_file).alias("dump_file")
     for name, df in (("edge_parts", edges), ("vertex_parts", vertices)):
         (df.select("*", tag).write.mode("overwrite")
