@@ -86,8 +86,8 @@ def test_majority_vote(spark):
     assert [r.p for r in df.select(en.majority(F.col("votes")).alias("p")).collect()] == [1, 0, 1]
 
 
-F6_TRUTH = ["1", "1", "0", "1", "0", "1"]
-F6_PRED = ["1", "0", "0", "1", "1", "1"]
+SAMPLE_TRUTH = ["1", "1", "0", "1", "0", "1"]
+SAMPLE_PREDICTIONS = ["1", "0", "0", "1", "1", "1"]
 
 
 def pairs_df(spark, pred, truth):
@@ -96,13 +96,15 @@ def pairs_df(spark, pred, truth):
 
 
 def test_evaluation_and_scoring(spark):
-    m = en.evaluate(pairs_df(spark, F6_PRED, F6_TRUTH)).first()
+    m = en.evaluate(pairs_df(spark, SAMPLE_PREDICTIONS, SAMPLE_TRUTH)).first()
     assert (m.n_pos, m.n_neg, m.tp, m.tn) == (4, 2, 3, 1)
     assert m.accuracy == pytest.approx(4 / 6)
-    s = plan.score(pairs_df(spark, F6_PRED, F6_TRUTH)).first()
+    s = plan.score(pairs_df(spark, SAMPLE_PREDICTIONS, SAMPLE_TRUTH)).first()
     assert (s.n, s.correct, s.score) == (4, 3, 0.75)
-    assert plan.score(pairs_df(spark, F6_PRED, F6_TRUTH), None).first().score == pytest.approx(4 / 6)
-    assert plan.score(pairs_df(spark, F6_PRED[:2], F6_TRUTH[:2])).first().score == 0.5
+    every = plan.score(pairs_df(spark, SAMPLE_PREDICTIONS, SAMPLE_TRUTH), None).first()
+    assert every.score == pytest.approx(4 / 6)
+    first_two = plan.score(pairs_df(spark, SAMPLE_PREDICTIONS[:2], SAMPLE_TRUTH[:2])).first()
+    assert first_two.score == 0.5
     none = plan.score(pairs_df(spark, ["1", "0"], ["0", "0"])).first()
     assert (none.n, none.score) == (0, None)
     empty = en.evaluate(pairs_df(spark, ["1"], ["1"])).first()

@@ -16,7 +16,7 @@ from tests.compare import assert_same_rows
 
 # ---------------------------------------------------------------- fixtures
 
-F3_LINES = [
+SAMPLE_DUMP_LINES = [
     'Nest:<html><a href="./Before.html"/><DIV id="BODYCONTENT"><div><a href="./B.html">a:b</a>'
     '</div><a/><a href="./B.html"/></DIV><a href="./After.html"/></html>',
     'Empty:<html><div id="bodyContent"/></html>',
@@ -36,7 +36,7 @@ def edge_set(edges):
 
 
 def test_salvage_and_strict_dialects(spark):
-    dump = dump_of(spark, F3_LINES + [F3_LINES[0]])
+    dump = dump_of(spark, SAMPLE_DUMP_LINES + [SAMPLE_DUMP_LINES[0]])
     v, e = lk.build_link_graph(dump, lk.SALVAGE)
     assert edge_set(e) == {("Nest", "B", 4), ("Broken", "B", 1), ("Amp", "R&D", 1)}
     assert {(r.page, r.is_page) for r in v.collect()} == {
@@ -80,19 +80,20 @@ def test_page_records_keep_text(spark):
 
 # ------------------------------------------------------- graph statistics
 
-F4_EDGES = [("A", "B"), ("A", "C"), ("A", "C"), ("B", "C"), ("B", "X"), ("C", "A"),
-            ("E", "E"), ("E", "A")]
-F4_DROP = {"A": 0.222161420, "B": 0.093625021, "C": 0.197476061, "D": 0.030000000,
-           "E": 0.052202334}
-F4_SPREAD = {"A": 0.331185437, "B": 0.140485744, "C": 0.294024087, "D": 0.046680363,
-             "E": 0.081211044, "X": 0.106413325}
-F4_EXTRA = {"A": 0.358618731, "B": 0.150149817, "C": 0.317879527, "D": 0.047736607,
-            "E": 0.085786848, "X": 0.113053109}
+SMALL_GRAPH_EDGES = [("A", "B"), ("A", "C"), ("A", "C"), ("B", "C"), ("B", "X"), ("C", "A"),
+                     ("E", "E"), ("E", "A")]
+# Ranks after ten rounds with damping 0.85, worked out by hand from the formulas.
+SMALL_GRAPH_DROP = {"A": 0.222161420, "B": 0.093625021, "C": 0.197476061,
+                    "D": 0.030000000, "E": 0.052202334}
+SMALL_GRAPH_SPREAD = {"A": 0.331185437, "B": 0.140485744, "C": 0.294024087,
+                      "D": 0.046680363, "E": 0.081211044, "X": 0.106413325}
+SMALL_GRAPH_EXTRA = {"A": 0.358618731, "B": 0.150149817, "C": 0.317879527,
+                     "D": 0.047736607, "E": 0.085786848, "X": 0.113053109}
 
 
-def f4_graph(spark, with_x):
+def small_graph(spark, with_x):
     pages = list("ABCDE") + (["X"] if with_x else [])
-    counts = Counter(F4_EDGES)
+    counts = Counter(SMALL_GRAPH_EDGES)
     vertices = spark.createDataFrame([(p,) for p in pages], "page string")
     edges = spark.createDataFrame([(s, d, n) for (s, d), n in counts.items()],
                                   "src string, dst string, n long")
@@ -104,9 +105,10 @@ def shared_scratch(spark):
 
 
 @pytest.mark.parametrize("mode,expected,with_x", [
-    (pr.DROP, F4_DROP, False), (pr.SPREAD, F4_SPREAD, True), (pr.SPREAD_EXTRA, F4_EXTRA, True)])
+    (pr.DROP, SMALL_GRAPH_DROP, False), (pr.SPREAD, SMALL_GRAPH_SPREAD, True),
+    (pr.SPREAD_EXTRA, SMALL_GRAPH_EXTRA, True)])
 def test_pagerank_modes(spark, mode, expected, with_x):
-    v, e = f4_graph(spark, with_x)
+    v, e = small_graph(spark, with_x)
     got = {r.page: r.rank for r in pr.pagerank(v, e, shared_scratch(spark), mode=mode).collect()}
     assert set(got) == set(expected)
     for page, rank in expected.items():
@@ -114,21 +116,21 @@ def test_pagerank_modes(spark, mode, expected, with_x):
 
 
 def test_pagerank_resumes_after_stop(spark):
-    v, e = f4_graph(spark, True)
+    v, e = small_graph(spark, True)
     state = shared_scratch(spark)
     partial = {r.page: r.rank for r in pr.pagerank(v, e, state, max_new_rounds=3).collect()}
     assert pr.completed_rounds(spark, state, 10) == 3
     resumed = {r.page: r.rank for r in pr.pagerank(v, e, state).collect()}
     assert pr.completed_rounds(spark, state, 10) == 10
     assert resumed != partial
-    for page, rank in F4_SPREAD.items():
+    for page, rank in SMALL_GRAPH_SPREAD.items():
         assert resumed[page] == pytest.approx(rank, abs=1e-9)
     again = {r.page: r.rank for r in pr.pagerank(v, e, state).collect()}
     assert again == resumed
 
 
 def test_graph_statistics(spark):
-    v, e = f4_graph(spark, True)
+    v, e = small_graph(spark, True)
     assert {(r.page, r.out_degree) for r in lk.out_degrees(v, e).collect()} == {
         ("A", 3), ("B", 2), ("C", 1), ("D", 0), ("E", 2), ("X", 0)}
     assert {r.page for r in lk.dangling_pages(v, e).collect()} == {"D", "X"}
@@ -320,7 +322,7 @@ def test_merge_skips_a_file_merged_before(spark, odd):
 
 
 def test_quality_report_counts(spark):
-    lines = [F3_LINES[0], F3_LINES[0], F3_LINES[2], F3_LINES[4], F3_LINES[5], F3_LINES[3]]
+    lines = [SAMPLE_DUMP_LINES[0], SAMPLE_DUMP_LINES[0], SAMPLE_DUMP_LINES[2], SAMPLE_DUMP_LINES[4], SAMPLE_DUMP_LINES[5], SAMPLE_DUMP_LINES[3]]
     dump = dump_of(spark, lines[:3], "a").unionByName(dump_of(spark, lines[3:], "b"))
     got = {r.dump_file: tuple(r)[1:] for r in lk.dump_quality(dump).collect()}
     # file a: two Nest records (repeated) and Broken (malformed);

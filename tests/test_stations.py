@@ -32,7 +32,7 @@ def test_station_queries_match_sql(spark, request, which, name, sql):
     assert n > 0
 
 
-F1_LINES = [
+SAMPLE_READINGS = [
     ("ST1", "18810101", "TMAX", "49"), ("ST1", "18800101", "TMAX", "100"),
     ("ST1", "18800102", "TMAX", "151"), ("ST1", "18800101", "TMIN", "-20"),
     ("ST1", "18800101", "PRCP", "7"), ("ST2", "18810101", "TMIN", "-5"),
@@ -45,7 +45,7 @@ F1_LINES = [
 
 @pytest.fixture()
 def small_readings(spark):
-    rows = [(s, d, e, v, None, None, None, None, "f.csv", None) for s, d, e, v in F1_LINES]
+    rows = [(s, d, e, v, None, None, None, None, "f.csv", None) for s, d, e, v in SAMPLE_READINGS]
     return spark.createDataFrame(rows, "station_id string, obs_date string, element string, "
                                        "value string, m_flag string, q_flag string, s_flag string, "
                                        "obs_time string, source_file string, received_at timestamp")
