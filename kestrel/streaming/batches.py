@@ -31,3 +31,54 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
         query.awaitTermination()
         return query
     return writer.start()
+
+
+def _snapshots(spark, state_dir: str) -> list[int]:
+    from kestrel import fs
+    marks = []
+    for name in fs.list_names(spark, f"{state_dir}/snapshots"):
+        if name.startswith("upto=") and fs.exists(
+                spark, f"{state_dir}/snapshots/{name}/_SUCCESS"):
+            marks.append(int(name[len("upto="):]))
+    return sorted(marks)
+
+
+def read_totals(spark, state_dir: str, keys: list[str], values: list[str]):
+    """Running totals: the newest complete snapshot plus the partials of the
+    batches after it, summed per key.  None when nothing was written."""
+    from kestrel import fs
+    marks = _snapshots(spark, state_dir)
+    parts = []
+    if marks:
+        parts.append(spark.read.parquet(f"{state_dir}/snapshots/upto={marks[-1]}")
+                     .select(*keys, *values))
+    if fs.exists(spark, f"{state_dir}/partials"):
+        later = spark.read.parquet(f"{state_dir}/partials")
+        if marks:
+            later = later.where(F.col(BATCH_COL) > marks[-1])
+        parts.append(later.select(*keys, *values))
+    if not parts:
+        return None
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def compact(spark, state_dir: str, keys: list[str], values: list[str], upto: int) -> None:
+    """Fold every partial up to batch ``upto`` into a snapshot.  Snapshots
+    are written beside the partials; readers switch to one once it is
+    complete, so nothing is deleted and a repeated compaction is skipped."""
+    from kestrel import fs
+    marks = _snapshots(spark, state_dir)
+    last = marks[-1] if marks else -1
+    if last >= upto or not fs.exists(spark, f"{state_dir}/partials"):
+        return
+    rows = (spark.read.parquet(f"{state_dir}/partials")
+            .where((F.col(BATCH_COL) > last) & (F.col(BATCH_COL) <= upto))
+            .select(*keys, *values))
+    if marks:
+        rows = rows.unionByName(
+            spark.read.parquet(f"{state_dir}/snapshots/upto={last}").select(*keys, *values))
+    (rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+     .write.mode("overwrite").parquet(f"{state_dir}/snapshots/upto={upto}"))

@@ -6,6 +6,8 @@ reader of its current result:
 * token counts and station sums are folded per micro-batch into partial
   aggregates stored under the batch id; the current result sums the
   partials, so a batch replayed after a failure replaces its own partial;
+  every so many batches the partials are folded into a snapshot so reads
+  stay proportional to the keys, not to the number of batches;
 * ingestion appends only rows not yet in the clean table, checked against
   the arrival days the batch touches, so a replay appends nothing twice;
 * prediction writes each batch's predictions under its batch id.
@@ -25,7 +27,7 @@ from kestrel.operators import stations as st
 from kestrel.operators import vectors as vec
 from kestrel.operators import words
 from kestrel.sources.tables import READING_COLUMNS
-from kestrel.streaming.batches import run_stream, write_batch
+from kestrel.streaming.batches import compact, read_totals, run_stream, write_batch
 
 
 def _partials(spark: SparkSession, path: str) -> DataFrame | None:
@@ -34,45 +36,57 @@ def _partials(spark: SparkSession, path: str) -> DataFrame | None:
 
 # ------------------------------------------------------------ token counts
 
-def stream_word_counts(lines: DataFrame, state_dir: str, once: bool = True):
-    """Count tokens of a stream of ``line`` rows into ``state_dir``."""
+WORD_KEYS, WORD_VALUES = ["word"], ["n"]
+
+
+def stream_word_counts(lines: DataFrame, state_dir: str, once: bool = True,
+                       compact_every: int | None = 50):
+    """Count tokens of a stream of ``line`` rows into ``state_dir``; every
+    ``compact_every`` batches the partial counts are folded into a snapshot."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(words.word_count(batch), f"{state_dir}/partials", batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, state_dir, WORD_KEYS, WORD_VALUES, batch_id)
     return run_stream(lines.select("line"), handle, f"{state_dir}/checkpoint",
                       "word_counts", once)
 
 
 def current_word_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    parts = _partials(spark, f"{state_dir}/partials")
-    if parts is None:
+    totals = read_totals(spark, state_dir, WORD_KEYS, WORD_VALUES)
+    if totals is None:
         return spark.createDataFrame([], "word string, n long")
-    return parts.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
+    return totals.select("word", F.col("n").cast("long").alias("n"))
 
 
 # ------------------------------------------------------------ station means
 
-def stream_station_means(readings: DataFrame, state_dir: str, once: bool = True):
+STATION_KEYS = ["station_id"]
+STATION_VALUES = ["sum_tmin", "n_tmin", "sum_tmax", "n_tmax"]
+
+
+def stream_station_means(readings: DataFrame, state_dir: str, once: bool = True,
+                         compact_every: int | None = 50):
     """Fold a stream of raw readings into per-station TMIN/TMAX sums and
     counts.  Late rows count like any other: no watermark drops them."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         sums = st.station_counts_and_sums(rd.select_elements(batch))
         write_batch(sums, f"{state_dir}/partials", batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, state_dir, STATION_KEYS, STATION_VALUES, batch_id)
     return run_stream(readings, handle, f"{state_dir}/checkpoint", "station_means", once)
 
 
 def current_station_means(spark: SparkSession, state_dir: str) -> DataFrame:
-    parts = _partials(spark, f"{state_dir}/partials")
-    if parts is None:
+    totals = read_totals(spark, state_dir, STATION_KEYS, STATION_VALUES)
+    if totals is None:
         return spark.createDataFrame(
             [], "station_id string, mean_tmin double, mean_tmax double, n_tmin long, n_tmax long")
-    totals = parts.groupBy("station_id").agg(
-        F.sum("sum_tmin").alias("sum_tmin"), F.sum("n_tmin").cast("long").alias("n_tmin"),
-        F.sum("sum_tmax").alias("sum_tmax"), F.sum("n_tmax").cast("long").alias("n_tmax"))
     return totals.select(
         "station_id",
         F.try_divide("sum_tmin", F.col("n_tmin").cast("double")).alias("mean_tmin"),
         F.try_divide("sum_tmax", F.col("n_tmax").cast("double")).alias("mean_tmax"),
-        "n_tmin", "n_tmax")
+        F.col("n_tmin").cast("long").alias("n_tmin"),
+        F.col("n_tmax").cast("long").alias("n_tmax"))
 
 
 # -------------------------------------------------------- readings ingest

@@ -69,14 +69,19 @@ def run_in_steps(spark, files, source, state, start, schema):
 def test_word_counts_survive_restarts_and_replays(spark, odd, stream_dirs):
     source, state = stream_dirs
     files = split_table(spark, odd, "corpus_lines", 7)
-    run_in_steps(spark, files, source, state, jobs.stream_word_counts, SCHEMAS["corpus_lines"])
+    def start(stream, st):
+        return jobs.stream_word_counts(stream, st, compact_every=2)
+    run_in_steps(spark, files, source, state, start, SCHEMAS["corpus_lines"])
+    assert os.listdir(os.path.join(state, "snapshots"))
     assert_same_rows(jobs.current_word_counts(spark, state), odd, plan.STREAMING_WORD_COUNT_SQL)
 
 
 def test_station_means_survive_restarts_and_replays(spark, odd, stream_dirs):
     source, state = stream_dirs
     files = split_table(spark, odd, "readings", 6)
-    run_in_steps(spark, files, source, state, jobs.stream_station_means, SCHEMAS["readings"])
+    def start(stream, st):
+        return jobs.stream_station_means(stream, st, compact_every=3)
+    run_in_steps(spark, files, source, state, start, SCHEMAS["readings"])
     assert_same_rows(jobs.current_station_means(spark, state), odd,
                      plan.STREAMING_STATION_MEANS_SQL)
 
