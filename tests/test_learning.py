@@ -188,3 +188,18 @@ def test_whole_jobs_meet_accuracy_floors(spark, sf001):
     assert joined.count() == predictions.count()
     same = plan.ensemble_save_load(spark, sf001)
     assert same.where("before <> after").count() == 0
+
+
+def test_bootstrap_job_laws(spark, sf001):
+    balanced = {r.row_id: (r.features, r.label) for r in plan.balance_classes(spark, sf001).collect()}
+    b = len(balanced)
+    samples = plan.bootstrap_samples(spark, sf001).collect()
+    totals, drawn = {}, {}
+    for r in samples:
+        assert balanced[r.row_id] == (r.features, r.label) and r.copies >= 1
+        totals[r.member] = totals.get(r.member, 0) + r.copies
+        drawn[r.member] = drawn.get(r.member, 0) + 1
+    assert set(totals) == set(range(5))
+    for m in range(5):
+        assert abs(totals[m] - 0.5 * b) <= 4 * math.sqrt(0.5 * b) + 1
+        assert abs(drawn[m] / b - 0.3935) <= 4 / math.sqrt(b) + 0.01

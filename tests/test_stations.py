@@ -100,3 +100,27 @@ def test_secondary_sort_layout(small_readings):
             assert years == sorted(years)
             assert [part[i].seq for i in idx] == list(range(1, len(idx) + 1))
         seen |= set(stations)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_quantiles_within_rank_bounds(spark, request, which):
+    from bisect import bisect_left, bisect_right
+    from collections import defaultdict
+
+    from tests.compare import duckdb_rows
+    folder = request.getfixturevalue(which)
+    values = defaultdict(list)
+    for station, value in duckdb_rows(folder, f"SELECT station_id, value FROM ({plan.TEMPERATURE_ROWS_SQL}) t "
+                                              "WHERE element = 'TMAX'"):
+        values[station].append(value)
+    got = plan.approx_station_tmax_quantiles(spark, folder).collect()
+    assert {r.station_id for r in got} == set(values)
+    for r in got:
+        vs = sorted(values[r.station_id])
+        n = len(vs)
+        assert r.n == n
+        for q, v in ((0.1, r.tmax_p10), (0.5, r.tmax_p50), (0.9, r.tmax_p90)):
+            lo, hi = bisect_left(vs, v) + 1, bisect_right(vs, v)
+            assert lo <= hi, "value not among the station's values"
+            slack = 0.01 * n + 1
+            assert lo <= q * n + slack and hi >= q * n - slack
