@@ -275,3 +275,10 @@ SELECT source_file, count(*)::BIGINT AS n_rows,
 FROM flagged
 GROUP BY source_file
 """
+
+READINGS_PARSE_VALIDATE_SQL = f"""
+SELECT station_id, obs_date, {_YEAR} AS year, element, {_NUMBER} AS value_num, q_flag,
+       source_file, received_at
+FROM readings
+WHERE element IS NOT NULL AND value IS NOT NULL AND {_NUMERIC}
+"""

@@ -383,3 +383,32 @@ def test_components_of_a_chain(spark):
     from kestrel.operators.components import weak_components
     got = {r.page: (r.component, r.size) for r in weak_components(v, e, shared_scratch(spark)).collect()}
     assert got == {**{p: ("A", 6) for p in "ABCDEF"}, "Z": ("Z", 1)}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_quality_report_matches_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    con = duckdb.connect()
+    path = os.path.join(folder, "page_dump.parquet")
+    rows = con.execute(f"SELECT dump_file, line FROM read_parquet('{path}')").fetchall()
+    names = Counter(line.split(":", 1)[0] for _, line in rows
+                    if ":" in line and line.split(":", 1)[0] and "~" not in line.split(":", 1)[0])
+    want = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for f, line in rows:
+        w = want[f]
+        w[0] += 1
+        if ":" not in line:
+            w[1] += 1
+            continue
+        page, html = line.split(":", 1)
+        if page == "" or "~" in page:
+            w[2] += 1
+            continue
+        try:
+            xml.sax.parseString(html.replace("&", "&amp;").encode("utf-8"), xml.sax.ContentHandler())
+        except xml.sax.SAXParseException:
+            w[3] += 1
+        if names[page] > 1:
+            w[4] += 1
+    got = {r.dump_file: list(tuple(r)[1:]) for r in plan.page_dump_quality_report(spark, folder).collect()}
+    assert got == dict(want)
