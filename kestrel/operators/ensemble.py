@@ -171,8 +171,8 @@ def majority(votes: Column) -> Column:
 def evaluate(df: DataFrame, prediction: str = "prediction", label: str = "label") -> DataFrame:
     """One row: counts per class, correct counts and their ratios; a ratio is
     null when its class is absent.  Labels other than 0 and 1 are ignored."""
-    p = F.col(prediction).cast("double")
-    y = F.col(label).cast("double")
+    p = F.col(prediction).try_cast("double")
+    y = F.col(label).try_cast("double")
     counts = df.where(y.isin(0.0, 1.0)).agg(
         F.count_if(y == 1.0).alias("n_pos"), F.count_if(y == 0.0).alias("n_neg"),
         F.count_if((y == 1.0) & (p == 1.0)).alias("tp"),
@@ -180,6 +180,14 @@ def evaluate(df: DataFrame, prediction: str = "prediction", label: str = "label"
     return ratios(counts)
 
 
+def align_labels(predicted: DataFrame, truth: DataFrame, key: str = "line_no") -> DataFrame:
+    """Pairs of ``(key, prediction, label)`` for keys present in both;
+    unpaired rows on either side are left out."""
+    return (predicted.select(key, F.col("label").alias("prediction"))
+            .join(truth.select(key, "label"), key)
+            .select(key, "prediction", "label"))
+
+
 def ratios(counts: DataFrame) -> DataFrame:
     def share(a, b):
         return F.try_divide(F.col(a).cast("double"), F.col(b).cast("double"))

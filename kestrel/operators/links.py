@@ -295,6 +295,12 @@ def page_inflow(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .select("page", F.coalesce("inflow", F.lit(0.0)).alias("inflow")))
 
 
+def drop_dead_links(contributions: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Contributions whose target is a vertex; what flows elsewhere is lost.
+    Degrees must be counted before this filter."""
+    return contributions.join(vertices.select(F.col("page").alias("dst")), "dst", "left_semi")
+
+
 def dead_links(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Targets that are not vertices, with link occurrences and distinct
     linking vertices."""

@@ -141,3 +141,11 @@ def _one_round(spark: SparkSession, weights: DataFrame, state_dir: str, i: int,
     new.observe(observed, mass.alias("mass")).write.mode("overwrite").parquet(
         _round_path(state_dir, i))
     return float(observed.get["mass"])
+
+
+def read_rank_snapshot(spark: SparkSession, state_dir: str, i: int) -> DataFrame:
+    """The ranks stored after round ``i`` (round 0 is the uniform start)."""
+    path = _round_path(state_dir, i)
+    if not _done(spark, path):
+        raise FileNotFoundError(f"round {i} is not stored under {state_dir}")
+    return spark.read.parquet(path).select("page", "rank")

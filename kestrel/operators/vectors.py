@@ -83,3 +83,18 @@ def truth_labels(lines: DataFrame) -> DataFrame:
     exactly as written (the whole line without a comma, ``''`` after a
     trailing comma)."""
     return lines.select("line_no", F.substring_index("line", ",", -1).alias("label"))
+
+
+def read_labeled_vectors(spark, *paths: str) -> tuple[DataFrame, DataFrame]:
+    """Labeled feature files (any width, label last) as parsed rows and
+    quarantined lines; row ids are line positions in input order."""
+    from kestrel.sources.text_files import read_numbered_lines
+    return parse_labeled(read_numbered_lines(spark, *paths))
+
+
+def read_unlabeled_vectors(spark, *paths: str,
+                           width: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Feature files whose last field is a placeholder, as parsed rows and
+    quarantined lines."""
+    from kestrel.sources.text_files import read_numbered_lines
+    return parse_unlabeled(read_numbered_lines(spark, *paths), width)

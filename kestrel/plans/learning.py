@@ -68,9 +68,7 @@ def bootstrap_samples(spark: SparkSession, folder: str, seed: int = SEED) -> Dat
 def align_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Submitted predictions paired with the truth label of the same line."""
     truth = vec.truth_labels(read_train_rows(spark, folder))
-    submitted = read_submitted_predictions(spark, folder).select(
-        "line_no", F.col("label").alias("prediction"))
-    return submitted.join(truth, "line_no").select("line_no", "prediction", "label")
+    return en.align_labels(read_submitted_predictions(spark, folder), truth)
 
 
 def evaluate_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -412,3 +412,15 @@ def test_quality_report_matches_brute_force(spark, request, which):
             w[4] += 1
     got = {r.dump_file: list(tuple(r)[1:]) for r in plan.page_dump_quality_report(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_rank_snapshots_and_dead_link_filter(spark):
+    v, e = small_graph(spark, False)
+    state = shared_scratch(spark)
+    pr.pagerank(v, e, state, mode=pr.DROP)
+    start = {r.page: r.rank for r in pr.read_rank_snapshot(spark, state, 0).collect()}
+    assert start == {p: 0.2 for p in "ABCDE"}
+    with pytest.raises(FileNotFoundError):
+        pr.read_rank_snapshot(spark, state, 11)
+    kept = lk.drop_dead_links(lk.rank_contributions(v, e), v)
+    assert {r.dst for r in kept.collect()} == {"A", "B", "C", "E"}

@@ -74,3 +74,13 @@ def test_feature_files_parse(spark):
     assert {r.row_id: (r.features, r.label) for r in valid.collect()} == \
         {0: ([1.5, 2.0], 1.0), 1: ([0.5, 1.0], 0.0)}
     assert {r.line_no for r in bad.collect()} == {2, 3}
+
+
+def test_vector_files(spark):
+    d = tempfile.mkdtemp(prefix="kestrel-vectors-")
+    write(f"{d}/train.csv", "1.5,2,1\n0.5,1,0\n")
+    write(f"{d}/rows.csv", "1.5,2,?\nx,1,?\n")
+    valid, _ = vec.read_labeled_vectors(spark, f"{d}/train.csv")
+    assert valid.count() == 2
+    rows, bad = vec.read_unlabeled_vectors(spark, f"{d}/rows.csv", width=3)
+    assert [r.features for r in rows.collect()] == [[1.5, 2.0]] and bad.count() == 1
