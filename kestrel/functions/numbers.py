@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
-# Leading or trailing ASCII blanks (space, tab, line feed, vertical tab,
-# form feed, carriage return).
-_EDGE_BLANKS = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+# ASCII blanks: space, tab, line feed, vertical tab, form feed, carriage return.
+ASCII_BLANKS = " \t\n\x0b\f\r"
 
 
 def strip_blanks(c: Column) -> Column:
-    """Remove surrounding ASCII blanks (Spark's ``trim`` only removes spaces)."""
-    return F.regexp_replace(c, _EDGE_BLANKS, "")
+    """Remove surrounding ASCII blanks (other spaces, such as U+00A0, stay)."""
+    return F.trim(c, F.lit(ASCII_BLANKS))
 
 
 def is_decimal(c: Column) -> Column:
