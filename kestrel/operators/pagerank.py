@@ -25,10 +25,8 @@ last completed round.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel import fs
@@ -105,9 +103,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, state_dir: str, iterations:
                    .repartition(partitions, "src")
                    .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            mass = None
             for i in range(last + 1, target + 1):
-                mass = _one_round(spark, weights, state_dir, i, n, damping, mode, mass)
+                _one_round(spark, weights, state_dir, i, n, damping, mode)
         finally:
             weights.unpersist()
         last = target
@@ -115,15 +112,13 @@ def pagerank(vertices: DataFrame, edges: DataFrame, state_dir: str, iterations:
 
 
 def _one_round(spark: SparkSession, weights: DataFrame, state_dir: str, i: int, n: int,
-               damping: float, mode: str, dangling_mass: float | None) -> float:
-    """Compute and store round ``i``; return the rank its dangling vertices
-    hold, observed while the round is written, for the next round.  When
-    the previous round's mass is unknown (the first round after a restart)
-    it is summed from the stored ranks."""
+               damping: float, mode: str) -> None:
+    """Compute and store round ``i`` from the stored round ``i - 1``."""
     prev = spark.read.parquet(_round_path(state_dir, i - 1))
     if mode == DROP:
         dangling_mass = 0.0
-    elif dangling_mass is None:
+    else:
+        # one small aggregate over the stored ranks
         dangling_mass = prev.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     share = damping * dangling_mass / (n * n) if mode == SPREAD_EXTRA else 0.0
     base = (1.0 - damping) / n + (damping * dangling_mass / n if mode != DROP else 0.0)
@@ -136,11 +131,7 @@ def _one_round(spark: SparkSession, weights: DataFrame, state_dir: str, i: int,
            .select("page",
                    (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
                    "dangling"))
-    observed = Observation(f"dangling_mass_{i}_{uuid.uuid4().hex}")
-    mass = F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))
-    new.observe(observed, mass.alias("mass")).write.mode("overwrite").parquet(
-        _round_path(state_dir, i))
-    return float(observed.get["mass"])
+    new.write.mode("overwrite").parquet(_round_path(state_dir, i))
 
 
 def read_rank_snapshot(spark: SparkSession, state_dir: str, i: int) -> DataFrame:
