@@ -260,9 +260,9 @@ def graph_totals(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                .select(F.col("out").isNull().alias("dangling")))
     counts = flagged.agg(F.count(F.lit(1)).alias("n_pages"),
                          F.count_if("dangling").alias("n_dangling"))
-    n_edges = edges.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_edges"))
-    return (counts.crossJoin(n_edges)
-            .select("n_pages", "n_edges", "n_dangling",
+    n_edges = edges.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long")).scalar()
+    return (counts
+            .select("n_pages", n_edges.alias("n_edges"), "n_dangling",
                     F.try_divide(F.col("n_dangling").cast("double"),
                                  F.col("n_pages").cast("double")).alias("dangling_mass")))
 
@@ -279,10 +279,9 @@ def edge_weights(edges: DataFrame) -> DataFrame:
 
 def rank_contributions(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """First-round flow per distinct edge at the uniform start 1/N."""
-    n = vertices.agg(F.count(F.lit(1)).alias("n_vertices"))
-    return (edge_weights(edges).crossJoin(F.broadcast(n))
-            .select("src", "dst", "n",
-                    (F.col("weight") / F.col("n_vertices")).alias("contribution")))
+    n_vertices = vertices.agg(F.count(F.lit(1))).scalar()
+    return (edge_weights(edges)
+            .select("src", "dst", "n", (F.col("weight") / n_vertices).alias("contribution")))
 
 
 def page_inflow(vertices: DataFrame, edges: DataFrame) -> DataFrame:

@@ -28,9 +28,9 @@ def _with_width(lines: DataFrame) -> DataFrame:
     non_blank = parsed.where(strip_blanks(F.col("line")) != "")
     widths = non_blank.groupBy(F.size("fields").alias("width")).agg(
         F.count(F.lit(1)).alias("lines"))
-    # One row even when there are no lines (width is then null).
-    width = widths.agg(F.max_by("width", F.struct("lines", "width")).alias("width"))
-    return parsed.crossJoin(F.broadcast(width))
+    # A scalar subquery: null when there are no lines.
+    width = widths.agg(F.max_by("width", F.struct("lines", "width"))).scalar()
+    return parsed.withColumn("width", width)
 
 
 def _head(fields: Column, width: Column) -> Column:

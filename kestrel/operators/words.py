@@ -85,9 +85,8 @@ def frequent_words(lines: DataFrame, col: str = "line", epsilon: float = 0.001)
     summaries = token_rows(lines, col).mapInArrow(_misra_gries(capacity),
                                                   "word string, n_est long")
     merged = summaries.groupBy("word").agg(F.sum("n_est").alias("n_est"))
-    total = merged.where(F.col("word").isNull()).select(F.col("n_est").alias("total"))
-    candidates = merged.where(F.col("word").isNotNull())
-    # ``total`` is a single row, so the cross join is a one-row broadcast.
-    return (candidates.crossJoin(F.broadcast(total))
-            .where(F.col("n_est") >= F.lit(epsilon) * F.col("total"))
+    # The token total, as a scalar subquery counted in the JVM.
+    total = token_rows(lines, col).agg(F.count(F.lit(1))).scalar()
+    return (merged.where(F.col("word").isNotNull())
+            .where(F.col("n_est") >= F.lit(epsilon) * total)
             .select("word", "n_est"))

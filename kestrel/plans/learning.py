@@ -114,8 +114,9 @@ def _holdout_job(spark: SparkSession, folder: str, learner: str, job: str) -> Da
     scored = model.transform(en.with_vector(test))
     correct = F.count_if(F.col("prediction") == F.col("label"))
     metrics = scored.agg(F.count(F.lit(1)).alias("n_test"), correct.alias("correct"))
-    return (metrics.crossJoin(train.agg(F.count(F.lit(1)).alias("n_train")))
-            .select("n_train", "n_test",
+    n_train = train.agg(F.count(F.lit(1))).scalar()
+    return (metrics
+            .select(n_train.alias("n_train"), "n_test",
                     F.try_divide(F.col("correct").cast("double"),
                                  F.col("n_test").cast("double")).alias("accuracy")))
 
