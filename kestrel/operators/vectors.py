@@ -3,7 +3,7 @@
 A line is split at commas with trailing empty fields dropped.  The expected
 width W is the field count shared by the most non-blank lines (ties go to the
 larger count); it is found by one small aggregate and attached to every line
-as a one-row broadcast, so parsing stays a single distributed pass.  Lines of
+as a scalar subquery, so parsing stays a single distributed pass.  Lines of
 another width or with a non-numeric field are returned apart, never dropped.
 """
 
