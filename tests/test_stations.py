@@ -125,3 +125,23 @@ def test_quantiles_within_rank_bounds(spark, request, which):
             assert lo <= hi, "value not among the station's values"
             slack = 0.01 * n + 1
             assert lo <= q * n + slack and hi >= q * n - slack
+
+
+def test_station_reports_round_trip(spark, sf001, scratch):
+    means = plan.station_means(spark, sf001)
+    sinks.write_station_means(means, scratch + "/means")
+    back = {}
+    for r in spark.read.text(scratch + "/means").collect():
+        station, rest = r.value.split("\t", 1)
+        assert rest.startswith(", ")
+        low, high = rest[2:].split(", ")
+        back[station] = (None if low == "NaN" else float(low), None if high == "NaN" else float(high))
+    assert back == {r.station_id: (r.mean_tmin, r.mean_tmax) for r in means.collect()}
+    series = plan.station_series(spark, sf001)
+    sinks.write_station_series(series, scratch + "/series")
+    lines = {r.value.split("\t", 1)[0]: r.value for r in spark.read.text(scratch + "/series").collect()}
+    for r in series.collect():
+        text = lines[r.station_id]
+        assert text.endswith(", ]") and text.count("(") == len(r.series)
+        years = [int(e.split(",")[0]) for e in text.split(" - [", 1)[1].split("(")[1:]]
+        assert years == sorted(years) == [e.year for e in r.series]

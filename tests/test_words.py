@@ -1,5 +1,7 @@
 import duckdb
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from kestrel.operators import words
 from kestrel.plans import words as plan
@@ -67,3 +69,31 @@ def test_distinct_words_estimate(spark, request, which):
     row = plan.approx_distinct_words(spark, folder).first()
     assert row.n_tokens == exact[1]
     assert abs(row.n_distinct - exact[0]) <= 0.03 * exact[0]
+
+
+def python_tokens(line):
+    import re
+    return [t for t in re.split(r"[ \t\n\r\f]+", line) if t]
+
+
+ALPHABET = st.sampled_from(list("ab,.A \t\r\n\f 　éα中\u000b"))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.text(ALPHABET, max_size=30), min_size=1, max_size=60))
+def test_tokenizer_matches_python_split(spark, lines):
+    from collections import Counter
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {r.word: r.n for r in words.word_count(df).collect()}
+    want = Counter(t for x in lines for t in python_tokens(x))
+    assert got == dict(want)
+
+
+def test_word_report_round_trip(spark, sf001, scratch):
+    counts = plan.word_count(spark, sf001)
+    sinks.write_word_counts(counts, scratch + "/wc")
+    back = {}
+    for r in spark.read.text(scratch + "/wc").collect():
+        word, n = r.value.rsplit("\t", 1)
+        back[word] = int(n)
+    assert back == {r.word: r.n for r in counts.collect()}
