@@ -145,3 +145,23 @@ def test_station_reports_round_trip(spark, sf001, scratch):
         assert text.endswith(", ]") and text.count("(") == len(r.series)
         years = [int(e.split(",")[0]) for e in text.split(" - [", 1)[1].split("(")[1:]]
         assert years == sorted(years) == [e.year for e in r.series]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_sorted_layout_in_written_files(spark, request, which):
+    import pyarrow.parquet as pq
+    folder = request.getfixturevalue(which)
+    out = plan.readings_sorted_by_station_year(spark, folder)
+    home = {}
+    total = 0
+    for path in out.inputFiles():
+        table = pq.read_table(path.replace("file://", "").replace("file:", ""))
+        stations, years = table.column("station_id").to_pylist(), table.column("year").to_pylist()
+        total += len(stations)
+        for i, s in enumerate(stations):
+            if s in home:
+                assert home[s] == path and stations[i - 1] == s, "station split or not contiguous"
+                assert years[i - 1] <= years[i]
+            home[s] = path
+    from tests.compare import duckdb_rows
+    assert total == duckdb_rows(folder, f"SELECT count(*) FROM ({plan.TEMPERATURE_ROWS_SQL}) t")[0][0]
