@@ -123,16 +123,17 @@ def late_restatements(observations: DataFrame) -> DataFrame:
     element) present in the main files, how many of those repeat one of the
     main values and how many change it, and how many are new keys.
 
-    Main files are those whose name has no ``-update-NN`` part.  Two
-    semi-joins against the main rows' distinct keys and (key, value) pairs
-    flag each late row; the late rows are a small share of the table.
+    Main files are those whose name has no ``-update-NN`` part.  Late rows
+    are a small share of the table, so the main rows are first cut down to
+    the keys that late rows touch (a semi-join whose small side adaptive
+    execution can broadcast); only those are de-duplicated and joined back.
     """
     keys = ["station_id", "obs_date", "element"]
     is_late = F.col("source_file").rlike(UPDATE_SUFFIX)
-    main = observations.where(~is_late)
     late = observations.where(is_late).select(*keys, "value_num", "source_file")
-    main_keys = main.select(*keys).distinct().withColumn("restates", F.lit(True))
-    main_values = (main.select(*keys, "value_num").distinct()
+    touched = observations.where(~is_late).join(late.select(*keys).distinct(), keys, "left_semi")
+    main_keys = touched.select(*keys).distinct().withColumn("restates", F.lit(True))
+    main_values = (touched.select(*keys, "value_num").distinct()
                    .withColumn("same_value", F.lit(True)))
     flagged = (late.join(main_keys, keys, "left")
                .join(main_values, keys + ["value_num"], "left"))
