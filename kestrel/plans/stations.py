@@ -282,3 +282,26 @@ SELECT station_id, obs_date, {_YEAR} AS year, element, {_NUMBER} AS value_num, q
 FROM readings
 WHERE element IS NOT NULL AND value IS NOT NULL AND {_NUMERIC}
 """
+
+
+def station_year_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each station-year's temperature means stand from the
+    station's overall means."""
+    return st.station_year_anomalies(_temperatures(spark, folder))
+
+
+STATION_YEAR_ANOMALIES_SQL = f"""
+WITH y AS (
+  SELECT station_id, year,
+         avg(value) FILTER (WHERE element = 'TMIN') AS mean_tmin,
+         avg(value) FILTER (WHERE element = 'TMAX') AS mean_tmax
+  FROM ({TEMPERATURE_ROWS_SQL}) t GROUP BY station_id, year),
+s AS (
+  SELECT station_id,
+         avg(value) FILTER (WHERE element = 'TMIN') AS all_tmin,
+         avg(value) FILTER (WHERE element = 'TMAX') AS all_tmax
+  FROM ({TEMPERATURE_ROWS_SQL}) t GROUP BY station_id)
+SELECT y.station_id, y.year, y.mean_tmin, y.mean_tmax,
+       y.mean_tmin - s.all_tmin AS tmin_anomaly, y.mean_tmax - s.all_tmax AS tmax_anomaly
+FROM y JOIN s USING (station_id)
+"""

@@ -20,6 +20,7 @@ ORACLES = [
     ("station_means_report", plan.STATION_MEANS_SQL),
     ("station_yearly_series_report", plan.STATION_SERIES_SQL),
     ("station_coverage", plan.STATION_COVERAGE_SQL),
+    ("station_year_anomalies", plan.STATION_YEAR_ANOMALIES_SQL),
     ("readings_parse_validate", plan.READINGS_PARSE_VALIDATE_SQL),
     ("readings_late_restatements", plan.READINGS_LATE_RESTATEMENTS_SQL),
 ]
