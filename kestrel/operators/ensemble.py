@@ -198,6 +198,21 @@ def ratios(counts: DataFrame) -> DataFrame:
                      (F.col("n_pos") + F.col("n_neg")).cast("double")).alias("accuracy"))
 
 
+def feature_importances(spark: SparkSession, models: list) -> DataFrame:
+    """``(feature, importance, rank)``: each feature's tree importance
+    averaged over the members (features count from 1; rank 1 is the most
+    important).  Only tree members carry importances."""
+    vectors = [m.featureImportances.toArray() for m in models
+               if hasattr(m, "featureImportances")]
+    if not vectors:
+        raise ValueError("no member has feature importances")
+    width = len(vectors[0])
+    average = [float(sum(v[i] for v in vectors) / len(vectors)) for i in range(width)]
+    order = sorted(range(width), key=lambda i: (-average[i], i))
+    rows = [(i + 1, average[i], order.index(i) + 1) for i in range(width)]
+    return spark.createDataFrame(rows, "feature int, importance double, rank int")
+
+
 def save_ensemble(spark: SparkSession, models: list, path: str, learner: str,
                   n_features: int, seed: int) -> None:
     """Each member in ``path/member-<m>`` and a ``manifest.json`` naming the

@@ -181,6 +181,13 @@ def saved_ensemble(spark: SparkSession, folder: str, learner: str = en.FOREST):
     return en.load_ensemble(spark, home)
 
 
+def ensemble_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Which inputs drive the saved forest ensemble: each feature's importance
+    averaged over the five members."""
+    models, _ = saved_ensemble(spark, folder)
+    return en.feature_importances(spark, models)
+
+
 def member_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every member's 0/1 prediction for each valid unlabeled row."""
     models, manifest = saved_ensemble(spark, folder)

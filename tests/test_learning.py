@@ -203,3 +203,13 @@ def test_bootstrap_job_laws(spark, sf001):
     for m in range(5):
         assert abs(totals[m] - 0.5 * b) <= 4 * math.sqrt(0.5 * b) + 1
         assert abs(drawn[m] / b - 0.3935) <= 4 / math.sqrt(b) + 0.01
+
+
+def test_feature_importances(spark, sf001):
+    rows = plan.ensemble_feature_importance(spark, sf001).collect()
+    assert [r.feature for r in rows] == list(range(1, len(rows) + 1))
+    assert all(r.importance >= 0 for r in rows)
+    assert abs(sum(r.importance for r in rows) - 1.0) < 1e-9
+    assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
+    best = min(rows, key=lambda r: r.rank)
+    assert best.importance == max(r.importance for r in rows)

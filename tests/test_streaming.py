@@ -69,6 +69,7 @@ def run_in_steps(spark, files, source, state, start, schema):
 def test_word_counts_survive_restarts_and_replays(spark, odd, stream_dirs):
     source, state = stream_dirs
     files = split_table(spark, odd, "corpus_lines", 7)
+
     def start(stream, st):
         return jobs.stream_word_counts(stream, st, compact_every=2)
     run_in_steps(spark, files, source, state, start, SCHEMAS["corpus_lines"])
@@ -79,6 +80,7 @@ def test_word_counts_survive_restarts_and_replays(spark, odd, stream_dirs):
 def test_station_means_survive_restarts_and_replays(spark, odd, stream_dirs):
     source, state = stream_dirs
     files = split_table(spark, odd, "readings", 6)
+
     def start(stream, st):
         return jobs.stream_station_means(stream, st, compact_every=3)
     run_in_steps(spark, files, source, state, start, SCHEMAS["readings"])
