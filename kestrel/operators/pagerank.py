@@ -116,20 +116,24 @@ def _one_round(spark: SparkSession, weights: DataFrame, state_dir: str, i: int,
     """Compute and store round ``i`` from the stored round ``i - 1``."""
     prev = spark.read.parquet(_round_path(state_dir, i - 1))
     if mode == DROP:
-        dangling_mass = 0.0
+        dangling_mass = F.lit(0.0)
     else:
-        # one small aggregate over the stored ranks
-        dangling_mass = prev.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    share = damping * dangling_mass / (n * n) if mode == SPREAD_EXTRA else 0.0
-    base = (1.0 - damping) / n + (damping * dangling_mass / n if mode != DROP else 0.0)
+        # the rank held by dangling vertices, as a scalar subquery of this round
+        dangling_mass = F.coalesce(prev.where("dangling").agg(F.sum("rank")).scalar(),
+                                   F.lit(0.0))
+    share = (F.lit(damping / (n * n)) * dangling_mass if mode == SPREAD_EXTRA
+             else F.lit(0.0))
+    base = F.lit((1.0 - damping) / n)
+    if mode != DROP:
+        base = base + F.lit(damping / n) * dangling_mass
 
     sent = (weights.join(prev.select(F.col("page").alias("src"), "rank"), "src")
-            .select("dst", (F.col("weight") * (F.col("rank") + F.lit(share))).alias("flow")))
+            .select("dst", (F.col("weight") * (F.col("rank") + share)).alias("flow")))
     inflow = sent.groupBy("dst").agg(F.sum("flow").alias("inflow"))
     new = (prev.select("page", "dangling")
            .join(inflow, F.col("page") == F.col("dst"), "left")
            .select("page",
-                   (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+                   (base + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
                    "dangling"))
     new.write.mode("overwrite").parquet(_round_path(state_dir, i))
 
