@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from kestrel.llm.texts import small_batches
+
 #: Bits of the hash that are zero at a cut: one cut in 32 bytes.
 CUT_BITS = 5
 #: A random 16-bit number for each byte value.
@@ -98,7 +100,7 @@ def drop_shared_passages(docs: DataFrame, min_words: int = 20, id_col: str = "do
                 [batch.column("id").take(pa.array(places)), pa.array(np.concatenate(own))],
                 ["id", "chunk"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
+    texts = small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
     found = texts.mapInArrow(chunks, StructType([texts.schema["id"], StructField("chunk", LongType())]))
     repeated = (found.groupBy("chunk").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                 .where("first < last").select("chunk", "first"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.texts import LOWER
+from kestrel.llm.texts import LOWER, small_batches
 from kestrel.session import ensure_checkpoint_dir
 
 #: Words in one automaton, which then takes about 50 MB in each Python worker.
@@ -152,7 +152,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text_col:
     Null and empty texts have no words.  Items without words or id are never
     found; rows that repeat an item count once.
     """
-    spark = docs.sparkSession
+    spark = small_batches(docs).sparkSession
     found = docs.select(F.struct("*").alias("doc"), F.lit(0).cast("long").alias("n_words"),
                         F.expr("cast(array() as array<struct<start: bigint, end: bigint>>)").alias("spans"),
                         F.expr("cast(array() as array<string>)").alias("items"))

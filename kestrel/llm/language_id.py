@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from kestrel.llm.texts import map_texts
+from kestrel.llm.texts import map_texts, small_batches
 
 WORDS, GRAMS, LONGEST = 20_000, 20_000, 4
 UNKNOWN = "und"
-#: Scored words that a task remembers.
+#: Words that a task remembers at a time.
 _REMEMBERED = 300_000
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -91,23 +91,29 @@ def _frequencies(rows: list, languages: list[str]) -> dict[str, np.ndarray]:
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """A model of all rows that have a text and a language."""
 
+    def counts(words: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for lang, own in words.items():
+            grams: Counter = Counter()
+            for word, n in own.items():
+                for gram in _grams(word):
+                    grams[gram] += n
+            for is_word, pieces in ((True, own), (False, grams)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(pieces), pa.string()), pa.array([is_word] * len(pieces)),
+                     pa.array(pieces.keys(), pa.string()), pa.array(pieces.values(), pa.int64())],
+                    ["lang", "is_word", "piece", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: dict[str, Counter] = {}
         for batch in batches:
-            words: dict[str, Counter] = {}
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
                 words.setdefault(lang, Counter()).update(_WORD.findall(text.lower()))
-            for lang, own in words.items():
-                grams: Counter = Counter()
-                for word, n in own.items():
-                    for gram in _grams(word):
-                        grams[gram] += n
-                for is_word, pieces in ((True, own), (False, grams)):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(pieces), pa.string()), pa.array([is_word] * len(pieces)),
-                         pa.array(pieces.keys(), pa.string()), pa.array(pieces.values(), pa.int64())],
-                        ["lang", "is_word", "piece", "n"])
-
-    counted = (docs.select(lang_col, text_col).dropna()
+            if sum(map(len, words.values())) > _REMEMBERED:
+                yield from counts(words)
+                words = {}
+        yield from counts(words)
+
+    counted = (small_batches(docs).select(lang_col, text_col).dropna()
                .mapInArrow(count, "lang string, is_word boolean, piece string, n long")
                .groupBy("lang", "is_word", "piece").agg(F.sum("n").alias("n")))
     best = Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "piece")

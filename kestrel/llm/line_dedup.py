@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from kestrel.llm.texts import LOWER, map_texts, texts_of
+from kestrel.llm.texts import LOWER, map_texts, small_batches, texts_of
 
 FAN_IN = 4
 
@@ -48,7 +48,7 @@ def line_hashes(docs: DataFrame, text_col: str, min_chars: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])],
                                              ["h1", "h2"])
 
-    return docs.select(text_col).mapInArrow(run, "h1 long, h2 long")
+    return small_batches(docs).select(text_col).mapInArrow(run, "h1 long, h2 long")
 
 
 def file_batches(docs: DataFrame, most: int = 6) -> list[DataFrame]:

@@ -149,22 +149,20 @@ def draw_mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: flo
               .join(offsets, ["source_no", "run"])
               .withColumn("at", F.col("ahead") + F.col("offset")))
 
-    @F.pandas_udf("int")
-    def shard_of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.pandas_udf("array<int>")
+    def shards_of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         tree = SplittingTree(quotas, shards, seed)
-        for source, block in batches:
-            yield pd.Series([tree.shard(s, b) if b >= 0 else -1 for s, b in zip(source, block)],
-                            dtype="int32")
-
-    for turn in range(most_repeats):
-        at = F.col("at") + F.col("source_size") * turn
-        words = F.greatest(F.lit(0), F.least(F.col("size"), F.col("quota") - at))
-        placed = (placed.withColumn(f"words_{turn}", words)
-                  .withColumn(f"shard_{turn}", shard_of("source_no", F.when(
-                      F.col(f"words_{turn}") > 0, F.floor(at / BLOCK_WORDS)).otherwise(-1))))
-    draws = F.array(*[F.struct(F.col(f"shard_{t}").alias("shard"),
-                               F.xxhash64("order", F.lit(t)).alias("place"),
-                               F.col(f"words_{t}").alias("words")) for t in range(most_repeats)])
+        for source, blocks in batches:
+            yield pd.Series([[tree.shard(s, b) if b >= 0 else -1 for b in own.tolist()]
+                             for s, own in zip(source, blocks)])
+
+    starts = [F.col("at") + F.col("source_size") * turn for turn in range(most_repeats)]
+    words = [F.greatest(F.lit(0), F.least(F.col("size"), F.col("quota") - at)) for at in starts]
+    placed = placed.withColumn("shards", shards_of("source_no", F.array(
+        *[F.when(w > 0, F.floor(at / BLOCK_WORDS)).otherwise(-1) for at, w in zip(starts, words)])))
+    draws = F.array(*[F.struct(F.col("shards")[turn].alias("shard"),
+                               F.xxhash64("order", F.lit(turn)).alias("place"), w.alias("words"))
+                      for turn, w in enumerate(words)])
     return placed.select("doc", "size", "source_size", "target",
                          F.filter(draws, lambda d: d["words"] > 0).alias("draws"))
 

@@ -13,6 +13,13 @@ from pyspark.sql.types import StructField, StructType
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, in a session that hands texts to Python in batches of a few
+    megabytes, as ten thousand long texts would not fit a worker's memory."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return docs
+
+
 def texts_of(batch: pa.RecordBatch, column: str) -> list[bytes | None]:
     """A string column as UTF-8 bytes, nulls as None."""
     return batch.column(column).cast(pa.binary()).to_pylist()
@@ -27,7 +34,7 @@ def map_texts(docs: DataFrame, text_col: str, keep: Sequence[str], fields: Struc
     to one list of values per field.
     """
     inside = text_col in keep
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"),
+    packed = small_batches(docs).select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"),
                          *([] if inside else [F.col(text_col).alias("text")]))
     schema = StructType([StructField("doc", packed.schema["doc"].dataType), *fields])
 

@@ -16,7 +16,9 @@ task retries cannot leave half a page behind.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, StructField,
                                StructType)
 
+from kestrel.llm.texts import small_batches
+
 BLOCK = 256
 #: Ids after which a page is closed.
 PAGE_IDS = 262_144
 _PERCENTILE = 90
 #: Distinct words whose ids a task remembers, and the longest of them in bytes.
 _KNOWN_WORDS, _KNOWN_BYTES = 400_000, 64
+#: Texts whose new words are encoded together.
+_TEXTS_AT_ONCE = 256
+#: Marks that close a word, which the tokenizer splits off.
+_CLOSING = re.compile(rb"(?<=[a-z0-9])([.,!?:;]+)(?=[ \n]|\Z)")
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -81,28 +89,43 @@ def unpack(page: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
     return ids.reshape(-1)[start - first * BLOCK:stop - first * BLOCK]
 
 
-def word_encoder(tokenizer_file: str) -> Callable[[bytes], bytes]:
-    """A function from a text to its ids as little-endian 32-bit integers.
+def word_encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
+    """A function from texts to their ids as little-endian 32-bit integers.
 
-    For tokenizers that drop white space and never join words across it, a
-    text's ids are those of its words, so each distinct word is encoded once.
+    For tokenizers that ignore case, drop white space and never join letters
+    with what stands around them: a text's ids are those of its words and
+    closing marks, so each distinct one is encoded once.  Words of letters
+    only are encoded in one string and told apart by their last tokens.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    closes = np.zeros(tokenizer.get_vocab_size(), bool)
+    closes[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
     known: dict[bytes, bytes] = {}
 
-    def encode(text: bytes) -> bytes:
-        words = text.split()
-        new = [w for w in set(words) if w not in known]
-        if len(known) + len(new) > _KNOWN_WORDS:
+    def learn(words: list[bytes]) -> None:
+        plain, other = [], []
+        for word in words:
+            text = normalize("NFC", word.decode()).lower()  # may turn a letter into several signs
+            (plain if text.isalpha() else other).append((word, word.decode()))
+        ids = np.array(tokenizer.encode(" ".join(t for _, t in plain), add_special_tokens=False).ids,
+                       "<u4")
+        data, ends = ids.tobytes(), (4 * (np.flatnonzero(closes[ids]) + 1)).tolist()
+        known.update((w, data[a:b]) for (w, _), a, b in zip(plain, [0, *ends], ends, strict=False))
+        made = tokenizer.encode_batch([t for _, t in other], add_special_tokens=False)
+        known.update((w, np.array(e.ids, "<u4").tobytes()) for (w, _), e in zip(other, made))
+
+    def encode(texts: list[bytes]) -> list[bytes]:
+        # "<|" may begin a special token, which is matched letter by letter.
+        split = [(t if b"<|" in t else _CLOSING.sub(rb" \1", t.lower())).split() for t in texts]
+        words = set().union(*split)
+        if len(known) + len(words) > _KNOWN_WORDS:
             known.clear()
-            new = list(set(words))
-        made = tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, made))
-        ids = b"".join(map(known.__getitem__, words))
-        for word in new:
+        learn([w for w in words if w not in known])
+        ids = [b"".join(map(known.__getitem__, own)) for own in split]
+        for word in words:
             if len(word) > _KNOWN_BYTES:
                 del known[word]
         return ids
@@ -117,7 +140,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     Documents come in ascending id order, null ids first, rows that repeat an
     id by a hash of their text.  A null or empty text has the end id only.
     """
-    ordered = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    ordered = (small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
                .orderBy("id", F.xxhash64("text")))
     schema = StructType([
         StructField("shard", IntegerType()), StructField("start", LongType()),
@@ -139,15 +162,17 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
         for batch in batches:
             kind = batch.column("id").type
-            texts = batch.column("text").cast(pa.binary())
-            for name, text in zip(batch.column("id").to_pylist(), texts):
-                parts.append(encode(text.as_py() or b"") + end)
-                names.append(name)
-                size += len(parts[-1]) // 4
-                if size >= PAGE_IDS:
-                    yield page()
-                    start += size
-                    names, parts, size = [], [], 0
+            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                rows = batch.slice(at, _TEXTS_AT_ONCE)
+                texts = rows.column("text").cast(pa.binary()).to_pylist()
+                for name, ids in zip(rows.column("id").to_pylist(), encode([t or b"" for t in texts])):
+                    parts.append(ids + end)
+                    names.append(name)
+                    size += len(parts[-1]) // 4
+                    if size >= PAGE_IDS:
+                        yield page()
+                        start += size
+                        names, parts, size = [], [], 0
         if parts:
             yield page()
 
