@@ -27,7 +27,7 @@ from pyspark.sql.types import (ArrayType, ByteType, DoubleType, FloatType, Integ
 
 from kestrel.llm.texts import LOWER, map_texts
 
-SAMPLE = 12_000
+SAMPLE = 5_000
 #: Badness above which a document is rejected.
 THRESHOLD = 0.5
 BUCKETS = 1 << 18
