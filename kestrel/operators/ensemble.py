@@ -56,8 +56,10 @@ def balance_classes(vectors: DataFrame) -> DataFrame:
 def _poisson_thresholds(mean: float, tail: float = 1e-17) -> list[float]:
     """Cumulative Poisson probabilities P(X <= k) for k = 0, 1, ... until the
     remaining mass is below ``tail``."""
+    if not 0 < mean <= 50:
+        raise ValueError("a bootstrap fraction lies above 0 and is at most 50")
     cdf, term, k, out = 0.0, math.exp(-mean), 0, []
-    while 1.0 - cdf > tail and k < 200:
+    while 1.0 - cdf > tail and (k <= mean or term > tail):
         cdf += term
         out.append(cdf)
         k += 1
@@ -117,15 +119,25 @@ MODEL_CLASSES = {FOREST: RandomForestClassificationModel, BOOSTED: GBTClassifica
                  LOGISTIC: LogisticRegressionModel}
 
 
-def fit(rows: DataFrame, learner: str = FOREST, seed: int = 42):
-    """One model trained on ``(features, label)`` rows."""
-    return estimator(learner, seed).fit(with_vector(rows))
+#: Rows in one partition of a training set.
+FIT_ROWS = 500_000
+
 
+def fit(rows: DataFrame, learner: str = FOREST, seed: int = 42):
+    """One model trained on ``(row_id, features, label)`` rows; a column
+    ``copies`` counts a row as often as it says.
 
-def expand_copies(samples: DataFrame) -> DataFrame:
-    """One training row per drawn copy."""
-    return samples.select(F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_c"),
-                          "features", "label").drop("_c")
+    Tree learners draw per partition, so rows are dealt out and ordered by
+    their content: the same rows and seed give the same model however the
+    input was laid out.
+    """
+    parts = max(8, -(-rows.count() // FIT_ROWS))
+    dealt = rows.repartition(parts, "row_id").sortWithinPartitions("row_id", "features", "label")
+    learns = estimator(learner, seed)
+    if "copies" in rows.columns:
+        dealt = dealt.withColumn("copies", F.col("copies").cast("double"))
+        learns = learns.setWeightCol("copies")
+    return learns.fit(with_vector(dealt))
 
 
 def train_members(samples: DataFrame, learner: str = FOREST, members: int = 5,
@@ -133,8 +145,7 @@ def train_members(samples: DataFrame, learner: str = FOREST, members: int = 5,
     """Fit one model per member on its resample.  The fits are submitted
     together so their many small jobs share the cluster."""
     def one(m: int):
-        rows = expand_copies(samples.where(F.col("member") == m))
-        return fit(rows, learner, seed + m)
+        return fit(samples.where(F.col("member") == m), learner, seed + m)
 
     with ThreadPoolExecutor(max_workers=members) as pool:
         return list(pool.map(one, range(members)))

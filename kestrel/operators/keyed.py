@@ -20,14 +20,14 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kestrel import fs
 from kestrel.operators.readings import latest_per_key
 
 KEYS = ("station_id", "obs_date", "element")
 COLUMNS = (*KEYS, "value_num", "received_at", "source_file")
-PARTITION = "obs_year"
+SCHEMA = ("station_id string, obs_date string, element string, value_num double, "
+          "received_at timestamp, source_file string")
 
 
 def _manifests(spark: SparkSession, table: str) -> list[int]:
@@ -52,7 +52,7 @@ def _fold(spark: SparkSession, table: str, manifest: dict) -> DataFrame | None:
         [f"{table}/{d}" for d in manifest["deltas"]]
     if not parts:
         return None
-    rows = spark.read.parquet(*parts).select(*COLUMNS)
+    rows = spark.read.schema(SCHEMA).parquet(*parts)
     if not manifest["deltas"]:
         return rows
     return latest_per_key(rows, KEYS).select(*COLUMNS)
@@ -73,8 +73,7 @@ def merge_latest(observations: DataFrame, table: str, max_deltas: int = 8) -> No
 
 def _compact(spark: SparkSession, table: str, manifest: dict) -> dict:
     base = f"base-{uuid.uuid4().hex}"
-    (_fold(spark, table, manifest).withColumn(PARTITION, F.substring("obs_date", 1, 4))
-     .write.partitionBy(PARTITION).parquet(f"{table}/{base}"))
+    _fold(spark, table, manifest).write.parquet(f"{table}/{base}")
     return {"base": base, "deltas": []}
 
 
@@ -90,7 +89,5 @@ def read_keyed(spark: SparkSession, table: str) -> DataFrame:
     _, manifest = _current(spark, table)
     folded = _fold(spark, table, manifest)
     if folded is None:
-        return spark.createDataFrame(
-            [], "station_id string, obs_date string, element string, value_num double, "
-                "received_at timestamp, source_file string")
+        return spark.createDataFrame([], SCHEMA)
     return folded

@@ -98,10 +98,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, state_dir: str, iterations:
     target = iterations if max_new_rounds is None else min(iterations, last + max_new_rounds)
 
     if last < target:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        weights = (spark.read.parquet(f"{state_dir}/weights")
-                   .repartition(partitions, "src")
-                   .persist(StorageLevel.MEMORY_AND_DISK))
+        # Not dealt out by source here: adaptive execution can split the join's
+        # partitions when one page holds a large share of all links.
+        weights = spark.read.parquet(f"{state_dir}/weights").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for i in range(last + 1, target + 1):
                 _one_round(spark, weights, state_dir, i, n, damping, mode)

@@ -18,7 +18,7 @@ from kestrel.functions import is_decimal, strip_blanks
 def fields_of(line: Column) -> Column:
     """Comma-separated fields with trailing empty fields removed
     (``'1.5,2,1,'`` has three fields, ``',,'`` none)."""
-    stripped = F.regexp_replace(line, ",+$", "")
+    stripped = F.regexp_replace(line, r",+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",", -1))
 

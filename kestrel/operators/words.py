@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import tokens
@@ -85,8 +85,9 @@ def frequent_words(lines: DataFrame, col: str = "line", epsilon: float = 0.001)
     summaries = token_rows(lines, col).mapInArrow(_misra_gries(capacity),
                                                   "word string, n_est long")
     merged = summaries.groupBy("word").agg(F.sum("n_est").alias("n_est"))
-    # The token total, as a scalar subquery counted in the JVM.
-    total = token_rows(lines, col).agg(F.count(F.lit(1))).scalar()
-    return (merged.where(F.col("word").isNotNull())
-            .where(F.col("n_est") >= F.lit(epsilon) * total)
+    # The rows without a word hold the partitions' token totals.  What is left
+    # by now is at most ``capacity`` rows per partition.
+    total = F.max(F.when(F.col("word").isNull(), F.col("n_est"))).over(Window.partitionBy())
+    return (merged.withColumn("total", total).where(F.col("word").isNotNull())
+            .where(F.col("n_est") >= F.lit(epsilon) * F.col("total"))
             .select("word", "n_est"))

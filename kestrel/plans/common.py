@@ -13,11 +13,12 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return run_dir(spark, job)
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` and return the table.
 
     Later steps and the caller read the written rows instead of re-running
     the plan, and the lineage is cut at a file every executor can reach.
+    ``by`` names columns to partition the files by.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*by).parquet(path)
     return df.sparkSession.read.parquet(path)

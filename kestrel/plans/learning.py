@@ -151,7 +151,7 @@ def train_ensemble(spark: SparkSession, folder: str, learner: str = en.FOREST,
     models_dir = models_dir or ensemble_home(spark, folder, learner)
     rows = materialize(_labeled(spark, folder, out), f"{out}/vectors")
     samples = materialize(en.bootstrap(en.balance_classes(rows), MEMBERS, FRACTION, seed),
-                          f"{out}/samples")
+                          f"{out}/samples", by=("member",))
     models = en.train_members(samples, learner, MEMBERS, seed)
     width = models[0].numFeatures + 1
     en.save_ensemble(spark, models, models_dir, learner, width, seed)
@@ -172,11 +172,15 @@ def ensemble_logistic_members(spark: SparkSession, folder: str) -> DataFrame:
     return train_ensemble(spark, folder, en.LOGISTIC)
 
 
-def saved_ensemble(spark: SparkSession, folder: str, learner: str = en.FOREST):
-    """The saved ensemble for ``folder``'s training rows, trained first when
-    none is saved yet."""
-    home = ensemble_home(spark, folder, learner)
+def saved_ensemble(spark: SparkSession, folder: str, learner: str = en.FOREST,
+                   models_dir: str | None = None):
+    """The ensemble saved at ``models_dir``, which must exist.  Without one,
+    the ensemble kept for the folder's training rows; it is trained if none
+    is kept yet."""
+    home = models_dir or ensemble_home(spark, folder, learner)
     if not fs.exists(spark, f"{home}/manifest.json"):
+        if models_dir:
+            raise FileNotFoundError(f"no saved ensemble at {models_dir}")
         train_ensemble(spark, folder, learner, home).collect()
     return en.load_ensemble(spark, home)
 
@@ -188,9 +192,10 @@ def ensemble_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return en.feature_importances(spark, models)
 
 
-def member_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def member_predictions(spark: SparkSession, folder: str,
+                       models_dir: str | None = None) -> DataFrame:
     """Every member's 0/1 prediction for each valid unlabeled row."""
-    models, manifest = saved_ensemble(spark, folder)
+    models, manifest = saved_ensemble(spark, folder, models_dir=models_dir)
     rows = _unlabeled(spark, folder, width=manifest["n_features"])
     return en.member_votes(rows, models).select(F.col("row_id").alias("line_no"), "votes")
 
@@ -201,12 +206,13 @@ def predict(rows: DataFrame, models: list) -> DataFrame:
         F.col("row_id").alias("line_no"), en.majority(F.col("votes")).alias("prediction"))
 
 
-def ensemble_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def ensemble_prediction(spark: SparkSession, folder: str,
+                        models_dir: str | None = None) -> DataFrame:
     """Whole prediction job: load the saved ensemble, quarantine bad lines,
     predict every valid row and write one ``0``/``1`` line per row in line
     order to a single file."""
     out = job_dir(spark, "ensemble_prediction")
-    models, manifest = saved_ensemble(spark, folder)
+    models, manifest = saved_ensemble(spark, folder, models_dir=models_dir)
     rows = _unlabeled(spark, folder, out, width=manifest["n_features"])
     predictions = materialize(predict(rows, models), f"{out}/predictions")
     sinks.write_predictions(predictions, f"{out}/predictions_text", single_file=True)
@@ -218,7 +224,7 @@ def ensemble_save_load(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "ensemble_save_load")
     rows = materialize(_labeled(spark, folder, out), f"{out}/vectors")
     samples = materialize(en.bootstrap(en.balance_classes(rows), MEMBERS, FRACTION, SEED),
-                          f"{out}/samples")
+                          f"{out}/samples", by=("member",))
     models = en.train_members(samples, en.FOREST, MEMBERS, SEED)
     width = models[0].numFeatures + 1
     unlabeled = materialize(_unlabeled(spark, folder, out, width=width), f"{out}/unlabeled")

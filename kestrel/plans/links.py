@@ -193,6 +193,11 @@ def pagerank_resume_from_snapshot(spark: SparkSession, folder: str) -> DataFrame
     return resumable_ranks(spark, folder)
 
 
+#: Declared, as a file without articles leaves no rows to take them from.
+EDGE_PARTS = "src string, dst string, n long, dump_file string"
+VERTEX_PARTS = "page string, is_page boolean, dump_file string"
+
+
 def merge_dump_file(dump: DataFrame, dump_file: str, graph_dir: str) -> bool:
     """Merge one delivered dump file into the graph stored at ``graph_dir``.
 
@@ -207,10 +212,11 @@ def merge_dump_file(dump: DataFrame, dump_file: str, graph_dir: str) -> bool:
     if fs.exists(spark, log) and spark.read.parquet(log).where(
             F.col("dump_file") == dump_file).limit(1).count() > 0:
         return False
-    (lk.parse_dump(dump.where(F.col("dump_file") == dump_file)).write.mode("overwrite")
+    found = lk.parse_dump(dump.where(F.col("dump_file") == dump_file))
+    (found.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("dump_file")
      .parquet(f"{graph_dir}/parsed"))
-    parsed = spark.read.parquet(f"{graph_dir}/parsed").where(F.col("dump_file") == dump_file)
+    parsed = spark.read.schema(found.schema).parquet(f"{graph_dir}/parsed").where(F.col("dump_file") == dump_file)
     vertices, edges = lk.graph_from_parsed(parsed)
     tag = F.lit(dump_file).alias("dump_file")
     for name, df in (("edge_parts", edges), ("vertex_parts", vertices)):
@@ -226,9 +232,9 @@ def merge_dump_file(dump: DataFrame, dump_file: str, graph_dir: str) -> bool:
 def merged_graph(spark: SparkSession, graph_dir: str) -> tuple[DataFrame, DataFrame]:
     """The current graph: per-file partial counts summed per edge, and
     vertices flagged as pages when any file holds them as a page."""
-    edges = (spark.read.parquet(f"{graph_dir}/edge_parts").groupBy("src", "dst")
+    edges = (spark.read.schema(EDGE_PARTS).parquet(f"{graph_dir}/edge_parts").groupBy("src", "dst")
              .agg(F.sum("n").cast("long").alias("n")))
-    vertices = (spark.read.parquet(f"{graph_dir}/vertex_parts").groupBy("page")
+    vertices = (spark.read.schema(VERTEX_PARTS).parquet(f"{graph_dir}/vertex_parts").groupBy("page")
                 .agg(F.max("is_page").alias("is_page")))
     return vertices, edges
 

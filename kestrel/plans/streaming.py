@@ -18,29 +18,33 @@ from kestrel.plans.words import WORD_COUNT_SQL
 from kestrel.streaming import jobs
 from kestrel.streaming.sources import table_stream
 
+#: Files that one micro-batch reads at most.
+FILES_PER_BATCH = 100
+
 
 def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
     state = job_dir(spark, "streaming_word_count")
-    jobs.stream_word_counts(table_stream(spark, folder, "corpus_lines"), state)
+    jobs.stream_word_counts(table_stream(spark, folder, "corpus_lines", FILES_PER_BATCH), state)
     return jobs.current_word_counts(spark, state)
 
 
 def streaming_station_means(spark: SparkSession, folder: str) -> DataFrame:
     state = job_dir(spark, "streaming_station_means")
-    jobs.stream_station_means(table_stream(spark, folder, "readings"), state)
+    jobs.stream_station_means(table_stream(spark, folder, "readings", FILES_PER_BATCH), state)
     return jobs.current_station_means(spark, state)
 
 
 def streaming_readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
     state = job_dir(spark, "streaming_readings_ingest")
-    jobs.stream_readings_ingest(table_stream(spark, folder, "readings"), state)
+    jobs.stream_readings_ingest(table_stream(spark, folder, "readings", FILES_PER_BATCH), state)
     return jobs.current_clean_readings(spark, state)
 
 
-def streaming_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    models, manifest = saved_ensemble(spark, folder)
+def streaming_prediction(spark: SparkSession, folder: str,
+                         models_dir: str | None = None) -> DataFrame:
+    models, manifest = saved_ensemble(spark, folder, models_dir=models_dir)
     state = job_dir(spark, "streaming_prediction")
-    jobs.stream_predictions(table_stream(spark, folder, "unlabeled_rows"), models,
+    jobs.stream_predictions(table_stream(spark, folder, "unlabeled_rows", FILES_PER_BATCH), models,
                             manifest["n_features"], state)
     return jobs.current_predictions(spark, state)
 

@@ -43,17 +43,23 @@ def _snapshots(spark, state_dir: str) -> list[int]:
     return sorted(marks)
 
 
-def read_totals(spark, state_dir: str, keys: list[str], values: list[str]):
+def read_batches(spark, path: str, schema: str):
+    """Rows written by ``write_batch``.  The schema is declared, as batches
+    without rows leave no file to take it from."""
+    return spark.read.schema(f"{schema}, {BATCH_COL} long").parquet(path)
+
+
+def read_totals(spark, state_dir: str, keys: list[str], values: list[str], schema: str):
     """Running totals: the newest complete snapshot plus the partials of the
     batches after it, summed per key.  None when nothing was written."""
     from kestrel import fs
     marks = _snapshots(spark, state_dir)
     parts = []
     if marks:
-        parts.append(spark.read.parquet(f"{state_dir}/snapshots/upto={marks[-1]}")
+        parts.append(spark.read.schema(schema).parquet(f"{state_dir}/snapshots/upto={marks[-1]}")
                      .select(*keys, *values))
     if fs.exists(spark, f"{state_dir}/partials"):
-        later = spark.read.parquet(f"{state_dir}/partials")
+        later = read_batches(spark, f"{state_dir}/partials", schema)
         if marks:
             later = later.where(F.col(BATCH_COL) > marks[-1])
         parts.append(later.select(*keys, *values))
@@ -65,7 +71,8 @@ def read_totals(spark, state_dir: str, keys: list[str], values: list[str]):
     return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
-def compact(spark, state_dir: str, keys: list[str], values: list[str], upto: int) -> None:
+def compact(spark, state_dir: str, keys: list[str], values: list[str], schema: str,
+            upto: int) -> None:
     """Fold every partial up to batch ``upto`` into a snapshot.  Snapshots
     are written beside the partials; readers switch to one once it is
     complete, so nothing is deleted and a repeated compaction is skipped."""
@@ -74,11 +81,11 @@ def compact(spark, state_dir: str, keys: list[str], values: list[str], upto: int
     last = marks[-1] if marks else -1
     if last >= upto or not fs.exists(spark, f"{state_dir}/partials"):
         return
-    rows = (spark.read.parquet(f"{state_dir}/partials")
+    rows = (read_batches(spark, f"{state_dir}/partials", schema)
             .where((F.col(BATCH_COL) > last) & (F.col(BATCH_COL) <= upto))
             .select(*keys, *values))
     if marks:
         rows = rows.unionByName(
-            spark.read.parquet(f"{state_dir}/snapshots/upto={last}").select(*keys, *values))
+            spark.read.schema(schema).parquet(f"{state_dir}/snapshots/upto={last}").select(*keys, *values))
     (rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
      .write.mode("overwrite").parquet(f"{state_dir}/snapshots/upto={upto}"))

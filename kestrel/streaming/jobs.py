@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 from kestrel import fs
 from kestrel.functions import decimal_or_null, is_decimal
@@ -26,17 +27,13 @@ from kestrel.operators import readings as rd
 from kestrel.operators import stations as st
 from kestrel.operators import vectors as vec
 from kestrel.operators import words
-from kestrel.sources.tables import READING_COLUMNS
-from kestrel.streaming.batches import compact, read_totals, run_stream, write_batch
-
-
-def _partials(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if fs.exists(spark, path) else None
+from kestrel.sources.tables import READING_COLUMNS, READINGS_SCHEMA
+from kestrel.streaming.batches import compact, read_batches, read_totals, run_stream, write_batch
 
 
 # ------------------------------------------------------------ token counts
 
-WORD_KEYS, WORD_VALUES = ["word"], ["n"]
+WORD_KEYS, WORD_VALUES, WORD_SCHEMA = ["word"], ["n"], "word string, n long"
 
 
 def stream_word_counts(lines: DataFrame, state_dir: str, once: bool = True,
@@ -46,13 +43,14 @@ def stream_word_counts(lines: DataFrame, state_dir: str, once: bool = True,
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(words.word_count(batch), f"{state_dir}/partials", batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, state_dir, WORD_KEYS, WORD_VALUES, batch_id)
+            compact(batch.sparkSession, state_dir, WORD_KEYS, WORD_VALUES, WORD_SCHEMA,
+                    batch_id)
     return run_stream(lines.select("line"), handle, f"{state_dir}/checkpoint",
                       "word_counts", once)
 
 
 def current_word_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    totals = read_totals(spark, state_dir, WORD_KEYS, WORD_VALUES)
+    totals = read_totals(spark, state_dir, WORD_KEYS, WORD_VALUES, WORD_SCHEMA)
     if totals is None:
         return spark.createDataFrame([], "word string, n long")
     return totals.select("word", F.col("n").cast("long").alias("n"))
@@ -62,6 +60,7 @@ def current_word_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 STATION_KEYS = ["station_id"]
 STATION_VALUES = ["sum_tmin", "n_tmin", "sum_tmax", "n_tmax"]
+STATION_SCHEMA = "station_id string, sum_tmin double, n_tmin long, sum_tmax double, n_tmax long"
 
 
 def stream_station_means(readings: DataFrame, state_dir: str, once: bool = True,
@@ -72,12 +71,13 @@ def stream_station_means(readings: DataFrame, state_dir: str, once: bool = True,
         sums = st.station_counts_and_sums(rd.select_elements(batch))
         write_batch(sums, f"{state_dir}/partials", batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, state_dir, STATION_KEYS, STATION_VALUES, batch_id)
+            compact(batch.sparkSession, state_dir, STATION_KEYS, STATION_VALUES,
+                    STATION_SCHEMA, batch_id)
     return run_stream(readings, handle, f"{state_dir}/checkpoint", "station_means", once)
 
 
 def current_station_means(spark: SparkSession, state_dir: str) -> DataFrame:
-    totals = read_totals(spark, state_dir, STATION_KEYS, STATION_VALUES)
+    totals = read_totals(spark, state_dir, STATION_KEYS, STATION_VALUES, STATION_SCHEMA)
     if totals is None:
         return spark.createDataFrame(
             [], "station_id string, mean_tmin double, mean_tmax double, n_tmin long, n_tmax long")
@@ -92,6 +92,9 @@ def current_station_means(spark: SparkSession, state_dir: str) -> DataFrame:
 # -------------------------------------------------------- readings ingest
 
 CLEAN_COLUMNS = READING_COLUMNS[:4] + ["value_num"] + READING_COLUMNS[4:]
+#: Declared, as a first batch without a valid row leaves no file to take it from.
+CLEAN_SCHEMA = StructType([*READINGS_SCHEMA.fields, StructField("value_num", DoubleType()),
+                           StructField("received_date", DateType())])
 
 
 def stream_readings_ingest(readings: DataFrame, state_dir: str, once: bool = True):
@@ -118,7 +121,7 @@ def stream_readings_ingest(readings: DataFrame, state_dir: str, once: bool = Tru
             spark = batch.sparkSession
             if fs.exists(spark, clean_path):
                 days = [r[0] for r in fresh.select("received_date").distinct().collect()]
-                seen = (spark.read.parquet(clean_path)
+                seen = (spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
                         .where(F.col("received_date").isin(days)).select(*READING_COLUMNS))
                 cond = [F.col(f"b.{c}").eqNullSafe(F.col(f"s.{c}")) for c in READING_COLUMNS]
                 fresh = fresh.alias("b").join(seen.alias("s"), cond, "left_anti")
@@ -134,11 +137,8 @@ def stream_readings_ingest(readings: DataFrame, state_dir: str, once: bool = Tru
 def current_clean_readings(spark: SparkSession, state_dir: str) -> DataFrame:
     path = f"{state_dir}/clean"
     if not fs.exists(spark, path):
-        from kestrel.sources.tables import READINGS_SCHEMA
-        empty = spark.createDataFrame([], READINGS_SCHEMA)
-        return empty.select(*READING_COLUMNS[:4], F.lit(None).cast("double").alias("value_num"),
-                            *READING_COLUMNS[4:])
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+        return spark.createDataFrame([], CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
 
 
 # -------------------------------------------------------------- prediction
@@ -158,7 +158,7 @@ def stream_predictions(lines: DataFrame, models: list, width: int, state_dir: st
 
 
 def current_predictions(spark: SparkSession, state_dir: str) -> DataFrame:
-    parts = _partials(spark, f"{state_dir}/predictions")
-    if parts is None:
-        return spark.createDataFrame([], "line_no long, prediction int")
-    return parts.select("line_no", "prediction")
+    path, schema = f"{state_dir}/predictions", "line_no long, prediction int"
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return read_batches(spark, path, schema).select("line_no", "prediction")

@@ -66,3 +66,10 @@ def test_prediction_lines_in_order(spark, scratch):
     sinks.write_predictions(preds, scratch + "/p")
     lines = [r.value for r in spark.read.text(scratch + "/p").collect()]
     assert lines == [str(i % 2) for i in range(1, 51)]
+
+
+def test_large_means_keep_their_value(spark):
+    from kestrel.functions.numbers import round_half_up
+
+    row = spark.range(1).select(round_half_up(F.lit(1e20)), round_half_up(F.lit(-86.125))).first()
+    assert tuple(row) == (1e20, -86.12)

@@ -1,4 +1,5 @@
 import math
+import os
 import uuid
 
 import pytest
@@ -213,3 +214,25 @@ def test_feature_importances(spark, sf001):
     assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
     best = min(rows, key=lambda r: r.rank)
     assert best.importance == max(r.importance for r in rows)
+
+
+def test_same_rows_in_another_layout_give_the_same_forest(spark):
+    rows = spark.range(600).selectExpr(
+        "id as row_id", "array(sin(id * 7.1), cos(id * 3.3), id % 5 * 1.0) as features",
+        "cast(sin(id * 7.1) + id % 3 > 1 as double) as label", "1 + id % 2 as copies")
+    first, second = (en.fit(r, en.FOREST, 9) for r in
+                     (rows.repartition(3), rows.repartition(17).orderBy(F.desc("row_id"))))
+    trees = [m.toDebugString.split("\n", 1)[1] for m in (first, second)]  # without their ids
+    assert trees[0] == trees[1]
+
+
+def test_prediction_with_a_saved_model(spark, sf001, scratch):
+    import shutil
+
+    models = f"{scratch}/models"
+    plan.train_ensemble(spark, sf001, en.FOREST, models).collect()
+    source = f"{sf001}/unlabeled_rows.parquet"
+    (shutil.copytree if os.path.isdir(source) else shutil.copy)(source, f"{scratch}/unlabeled_rows.parquet")
+    assert plan.ensemble_prediction(spark, scratch, models).count() > 0
+    with pytest.raises(FileNotFoundError):
+        plan.member_predictions(spark, scratch, f"{scratch}/none")

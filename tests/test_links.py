@@ -8,6 +8,7 @@ import pytest
 
 from kestrel.operators import links as lk
 from kestrel.operators import pagerank as pr
+from kestrel.operators.components import component_roots
 from kestrel.plans import links as plan
 from kestrel.session import shared_dir
 
@@ -424,3 +425,21 @@ def test_rank_snapshots_and_dead_link_filter(spark):
         pr.read_rank_snapshot(spark, state, 11)
     kept = lk.drop_dead_links(lk.rank_contributions(v, e), v)
     assert {r.dst for r in kept.collect()} == {"A", "B", "C", "E"}
+
+
+def test_merging_first_a_file_without_articles(spark):
+    graph = f"{shared_scratch(spark)}/graph"
+    page = '<html><div id="bodyContent"><a href="../../../../articles/b/b/b/B.html">b</a></div></html>'
+    empty, full = dump_of(spark, ["no colon here"], "a.bz2"), dump_of(spark, [f"A:{page}"], "b.bz2")
+    plan.merge_dump_file(empty, "a.bz2", graph)
+    assert plan.merged_graph(spark, graph)[1].count() == 0
+    plan.merge_dump_file(full, "b.bz2", graph)
+    assert edge_set(plan.merged_graph(spark, graph)[1]) == {("A", "B", 1)}
+
+
+def test_components_of_a_long_path(spark):
+    state = f"{shared_scratch(spark)}/path"
+    path = spark.range(20_000).selectExpr("id as a", "id + 1 as b")
+    roots = component_roots(path.where("a != 9999"), state)
+    assert {tuple(r) for r in roots.groupBy("root").count().collect()} == {(0, 9999), (10_000, 10_000)}
+    assert len(os.listdir(state.removeprefix("file:"))) < 40

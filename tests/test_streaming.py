@@ -141,3 +141,42 @@ def test_latest_per_key_prefers_later_then_larger(spark):
     df = df.withColumn("received_at", F.to_timestamp("received_at"))
     got = {r.element: r.value_num for r in rd.latest_per_key(df).collect()}
     assert got == {"TMAX": 5.0, "TMIN": 3.0}
+
+
+def test_keyed_table_survives_compactions(spark, sf001):
+    columns = list(keyed.COLUMNS)
+    rows = (read_table(spark, sf001, "readings").where("element = 'TMAX'").limit(3000)
+            .withColumn("value_num", F.col("value").try_cast("double"))
+            .where("value_num is not null").select(*columns).persist())
+    parts = [rows.where(F.abs(F.xxhash64("source_file", "obs_date")) % 7 == i) for i in range(7)]
+    expected = normalized(rd.latest_per_key(rows, keyed.KEYS).select(*columns).collect())
+    for order in (parts, parts[::-1]):
+        table = tempfile.mkdtemp(prefix="kestrel-keyed-") + "/table"
+        for part in order:
+            keyed.merge_latest(part, table, max_deltas=2)
+            assert keyed.read_keyed(spark, table).count() > 0
+        assert normalized(keyed.read_keyed(spark, table).select(*columns).collect()) == expected
+
+
+def test_streams_whose_first_batch_has_no_usable_row(spark, sf001, stream_dirs):
+    source, state = stream_dirs
+    good = read_table(spark, sf001, "readings").limit(50)
+    bad = good.withColumn("value", F.lit("abc"))
+    # A value that ends in a line separator is no number either.
+    odd = good.withColumn("value", F.lit("12\u0085"))
+    for i, rows in enumerate((bad, odd, good)):
+        rows.coalesce(1).write.mode("append").parquet(source)
+        stream = file_stream(spark, source, SCHEMAS["readings"])
+        jobs.stream_readings_ingest(stream, f"{state}/ingest")
+        jobs.stream_station_means(stream, f"{state}/means")
+        found = jobs.current_clean_readings(spark, f"{state}/ingest").count()
+        jobs.current_station_means(spark, f"{state}/means").count()
+        assert (found > 0) == (i == 2)
+
+
+def test_word_counts_after_blank_lines_only(spark, stream_dirs):
+    source, state = stream_dirs
+    lines = spark.createDataFrame([("f", 0, ""), ("f", 1, "  ")], SCHEMAS["corpus_lines"])
+    lines.write.parquet(source)
+    jobs.stream_word_counts(file_stream(spark, source, SCHEMAS["corpus_lines"]), state)
+    assert jobs.current_word_counts(spark, state).count() == 0
