@@ -1,8 +1,8 @@
 """Language identification: words first, character n-grams for the rest.
 
 A known word adds its log frequency in each language.  An unseen word is
-scored by its character n-grams: at each place the longest n-gram that any
-language knows, down to single characters.  The language with the highest
+scored by its character n-grams: the longest that any language knows, down to
+single characters, one after the other.  The language with the highest
 total wins.
 
 Frequencies are counted by Spark over all training texts.  The model keeps
@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from kestrel.llm.texts import map_texts, small_batches
 
 WORDS, GRAMS, LONGEST = 20_000, 20_000, 4
 UNKNOWN = "und"
-#: Words that a task remembers at a time.
+#: Different words that a task counts before it hands them on.
 _REMEMBERED = 300_000
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -41,25 +41,25 @@ def _grams(word: str) -> Iterator[str]:
 
 @dataclass
 class LanguageModel:
-    """Counts per language; ``words`` and ``grams`` map a piece to its log
+    """``words`` and ``grams`` map a piece to its row of ``scores``, the log
     frequencies in the order of ``languages``."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-    _seen: dict[str, np.ndarray] = field(default_factory=dict)
-
-    def word_score(self, word: str) -> np.ndarray:
-        if (known := self.words.get(word)) is not None:
-            return known
-        marked, total, places = f" {word} ", np.zeros(len(self.languages)), 0
-        for i in range(len(marked) - 1):
-            for n in range(min(LONGEST, len(marked) - i), 0, -1):
-                if (score := self.grams.get(marked[i:i + n])) is not None:
-                    total += score
-                    places += 1
+    words: dict[str, int]
+    grams: dict[str, int]
+    scores: np.ndarray
+
+    def pieces(self, word: str) -> list[int]:
+        """Rows of an unseen word's n-grams: from its start, the longest one
+        that is known, then the same for the rest."""
+        marked, grams, found, at = f" {word} ", self.grams, [], 0
+        while at < len(marked):
+            for n in range(LONGEST, 0, -1):
+                if (row := grams.get(marked[at:at + n])) is not None:
+                    found.append(row)
                     break
-        return total / max(places, 1)
+            at += n
+        return found
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language and its share of the likelihood; ``und`` and 0 for a
@@ -67,25 +67,28 @@ class LanguageModel:
         words = Counter(_WORD.findall(text.lower()))
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        if len(self._seen) > _REMEMBERED:
-            self._seen.clear()
-        for word in words.keys() - self._seen.keys():
-            self._seen[word] = self.word_score(word)
-        total = np.fromiter(words.values(), float, len(words)) @ np.array(
-            [self._seen[w] for w in words])
+        rows, weights = [], []
+        for word, n in words.items():
+            if (row := self.words.get(word)) is not None:
+                rows.append(row)
+                weights.append(n)
+            elif own := self.pieces(word):
+                rows += own
+                weights += [n / len(own)] * len(own)
+        total = np.array(weights, float) @ self.scores[np.array(rows, int)]
         likelihood = np.exp(total - total.max())
         best = int(likelihood.argmax())
         return self.languages[best], float(likelihood[best] / likelihood.sum())
 
 
-def _frequencies(rows: list, languages: list[str]) -> dict[str, np.ndarray]:
-    """Smoothed log frequencies from ``(lang, piece, n)`` rows."""
+def _frequencies(rows: list, languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """Pieces and their smoothed log frequencies from ``(lang, piece, n)`` rows."""
     place = {lang: i for i, lang in enumerate(languages)}
-    counts: dict[str, np.ndarray] = {}
+    names = {piece: i for i, piece in enumerate(dict.fromkeys(r.piece for r in rows))}
+    counts = np.full((len(names), len(languages)), 0.5)
     for row in rows:
-        counts.setdefault(row.piece, np.zeros(len(languages)))[place[row.lang]] += row.n
-    totals = sum(counts.values(), np.zeros(len(languages)))
-    return {piece: np.log((n + 0.5) / (totals + 0.5 * len(counts))) for piece, n in counts.items()}
+        counts[names[row.piece], place[row.lang]] += row.n
+    return list(names), np.log(counts / counts.sum(axis=0))
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -121,8 +124,11 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
            .where(F.col("place") <= F.when(F.col("is_word"), WORDS).otherwise(GRAMS))
            .where(F.col("place") <= max(WORDS, GRAMS)).collect())
     languages = sorted({r.lang for r in top})
-    return LanguageModel(languages, *(_frequencies([r for r in top if r.is_word == w], languages)
-                                      for w in (True, False)))
+    (words, word_scores), (grams, gram_scores) = (
+        _frequencies([r for r in top if r.is_word == w], languages) for w in (True, False))
+    return LanguageModel(languages, {w: i for i, w in enumerate(words)},
+                         {g: len(words) + i for i, g in enumerate(grams)},
+                         np.vstack([word_scores, gram_scores]))
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text_col: str = "text") -> DataFrame:
