@@ -16,10 +16,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, ByteType, DoubleType, FloatType, IntegerType, StructField,
@@ -27,7 +29,7 @@ from pyspark.sql.types import (ArrayType, ByteType, DoubleType, FloatType, Integ
 
 from kestrel.llm.texts import LOWER, map_texts
 
-SAMPLE = 5_000
+SAMPLE = 12_000
 #: Badness above which a document is rejected.
 THRESHOLD = 0.5
 BUCKETS = 1 << 18
@@ -137,6 +139,20 @@ class LinearScorer:
         return 1 / (1 + math.exp(-min(30.0, max(-30.0, total))))
 
 
+def common_features(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each row's ``buckets`` and their ``amounts``, without buckets that few
+    rows have.  Works row by row, so that only what stays is copied."""
+    def rows(name: str) -> Iterator[np.ndarray]:
+        return (row.values.to_numpy() for row in table[name])
+
+    seen = np.zeros(BUCKETS, np.int32)
+    for buckets in rows("buckets"):
+        np.add.at(seen, buckets, 1)
+    return [(buckets[kept], amounts[kept])
+            for buckets, amounts in zip(rows("buckets"), rows("amounts"), strict=True)
+            for kept in [seen[buckets] >= _MIN_DOCS]]
+
+
 def fit_scorer(rows: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, epochs: int = 20,
                rate: float = 0.1, shrink: float = 1e-3) -> LinearScorer:
     """Logistic regression on probabilities as targets, by Adagrad, with
@@ -145,8 +161,6 @@ def fit_scorer(rows: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, ep
     weights, bias, random = np.zeros(BUCKETS), 0.0, np.random.default_rng(5)
     if not rows:
         return LinearScorer(weights, -1.0)
-    seen = np.bincount(np.concatenate([b for b, _ in rows]), minlength=BUCKETS)
-    rows = [(b[k], v[k]) for b, v in rows for k in [seen[b] >= _MIN_DOCS]]
     squares, bias_square = np.full(BUCKETS, 1e-6), 1e-6
     for _ in range(epochs):
         for batch in np.array_split(random.permutation(len(rows)), -(-len(rows) // 64)):
@@ -217,8 +231,9 @@ def train(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_i
                      for name, bad in (("quality", 0), ("toxic", 1)))
     fine = ((1 - label_model(np.column_stack([votes[:, BROKEN], broken])))
             * (1 - label_model(np.column_stack([votes[:, ABUSE], toxic]))))
-    return fit_scorer([(b.values.to_numpy(), v.values.to_numpy())
-                       for b, v in zip(table["buckets"], table["amounts"])], 1 - fine)
+    rows = common_features(table)
+    del table  # not needed while the scorer is fitted
+    return fit_scorer(rows, 1 - fine)
 
 
 def judge(docs: DataFrame, scorer: LinearScorer, keep: list[str], text_col: str = "text") -> DataFrame:
