@@ -16,16 +16,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, ByteType, DoubleType, FloatType, IntegerType, StructField,
-                               StructType)
+from pyspark.sql.types import ArrayType, BinaryType, ByteType, DoubleType, StructField, StructType
 
 from kestrel.llm.texts import LOWER, map_texts
 
@@ -93,9 +91,9 @@ def shape_buckets(shape: list[float]) -> list[int]:
             for step in range(1, min(20, int(50 * x)) + 1)]
 
 
-def scale(count: Counter) -> float:
+def scale(different: Collection[bytes]) -> float:
     """What a word adds, so that long texts are not judged by their length."""
-    return 10 / math.sqrt(len(count) + 10)
+    return 10 / math.sqrt(len(different) + 10)
 
 
 def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -139,28 +137,20 @@ class LinearScorer:
         return 1 / (1 + math.exp(-min(30.0, max(-30.0, total))))
 
 
-def common_features(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each row's ``buckets`` and their ``amounts``, without buckets that few
-    rows have.  Works row by row, so that only what stays is copied."""
-    def rows(name: str) -> Iterator[np.ndarray]:
-        return (row.values.to_numpy() for row in table[name])
-
-    seen = np.zeros(BUCKETS, np.int32)
-    for buckets in rows("buckets"):
-        np.add.at(seen, buckets, 1)
-    return [(buckets[kept], amounts[kept])
-            for buckets, amounts in zip(rows("buckets"), rows("amounts"), strict=True)
-            for kept in [seen[buckets] >= _MIN_DOCS]]
-
-
 def fit_scorer(rows: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, epochs: int = 20,
                rate: float = 0.1, shrink: float = 1e-3) -> LinearScorer:
     """Logistic regression on probabilities as targets, by Adagrad, with
     weights pulled to zero so that rare words count for nothing.  ``rows``
-    hold each document's buckets and their values."""
+    hold each document's buckets and their values, and lose the rare ones."""
     weights, bias, random = np.zeros(BUCKETS), 0.0, np.random.default_rng(5)
     if not rows:
         return LinearScorer(weights, -1.0)
+    seen = np.zeros(BUCKETS, np.int32)
+    for buckets, _ in rows:
+        np.add.at(seen, buckets, 1)
+    for i, (buckets, values) in enumerate(rows):  # in place, as the rows take most of the memory
+        kept = seen[buckets] >= _MIN_DOCS
+        rows[i] = buckets[kept], values[kept]
     squares, bias_square = np.full(BUCKETS, 1e-6), 1e-6
     for _ in range(epochs):
         for batch in np.array_split(random.permutation(len(rows)), -(-len(rows) // 64)):
@@ -179,13 +169,13 @@ def fit_scorer(rows: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, ep
     return LinearScorer(weights, bias)
 
 
-def features(count: Counter, shape: list[float]) -> tuple[np.ndarray, np.ndarray]:
-    """A document's buckets and their values."""
-    words, times = np.unique(np.array([b for w in count for b in word_buckets(w)], np.int32),
+def features(different: list[bytes], shape: list[float]) -> tuple[np.ndarray, np.ndarray]:
+    """A document's buckets and their values, from its different words."""
+    words, times = np.unique(np.array([b for w in different for b in word_buckets(w)], np.int32),
                              return_counts=True)
     own = np.array(shape_buckets(shape), np.int32)
     return (np.concatenate([words, own]),
-            np.concatenate([times * scale(count), np.ones(len(own))]).astype(np.float32))
+            np.concatenate([times * scale(different), np.ones(len(own))]).astype(np.float32))
 
 
 def train(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id",
@@ -204,25 +194,23 @@ def train(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_i
 
     def start():
         def work(texts: list[bytes | None]) -> list:
-            votes, rows = [], []
-            for text in texts:
-                count, shape = read_text(text)
-                votes.append(votes_on(count, shape))
-                rows.append(features(count, shape))
-            return [votes, [b for b, _ in rows], [v for _, v in rows]]
+            read = [read_text(t) for t in texts]
+            return [[votes_on(*r) for r in read], [b" ".join(count) for count, _ in read],
+                    [shape for _, shape in read]]
         return work
 
+    # The driver gets different words, which take less room than their buckets.
     rows = map_texts(sample, "text", ["id"], StructType(
-        [StructField("votes", ArrayType(ByteType())), StructField("buckets", ArrayType(IntegerType())),
-         StructField("amounts", ArrayType(FloatType()))]), start)
-    rows = rows.select("doc.id", "votes", "buckets", "amounts")
+        [StructField("votes", ArrayType(ByteType())), StructField("words", BinaryType()),
+         StructField("shape", ArrayType(DoubleType()))]), start)
+    rows = rows.select("doc.id", "votes", "words", "shape")
     if labels is None:
         rows = rows.withColumns({"quality": F.lit(None).cast("int"), "toxic": F.lit(None).cast("int")})
     else:
         judged = labels.groupBy(F.col(id_col).alias("id")).agg(F.min("quality").alias("quality"),
                                                                F.max("toxic").alias("toxic"))
         rows = rows.join(judged, "id", "left")
-    table = rows.orderBy("id", F.xxhash64("buckets")).toArrow()
+    table = rows.orderBy("id", F.xxhash64("words")).toArrow()
     if not table.num_rows:
         return fit_scorer([], np.zeros(0))
     votes = np.array(table["votes"].to_pylist(), np.int8)
@@ -231,9 +219,8 @@ def train(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_i
                      for name, bad in (("quality", 0), ("toxic", 1)))
     fine = ((1 - label_model(np.column_stack([votes[:, BROKEN], broken])))
             * (1 - label_model(np.column_stack([votes[:, ABUSE], toxic]))))
-    rows = common_features(table)
-    del table  # not needed while the scorer is fitted
-    return fit_scorer(rows, 1 - fine)
+    return fit_scorer([features(words.as_py().split(), shape.as_py())
+                       for words, shape in zip(table["words"], table["shape"])], 1 - fine)
 
 
 def judge(docs: DataFrame, scorer: LinearScorer, keep: list[str], text_col: str = "text") -> DataFrame:
