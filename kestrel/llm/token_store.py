@@ -16,7 +16,7 @@ task retries cannot leave half a page behind.
 from __future__ import annotations
 
 import os
-import re
+import struct
 from collections.abc import Callable, Iterator
 from unicodedata import normalize
 
@@ -36,10 +36,10 @@ PAGE_IDS = 262_144
 _PERCENTILE = 90
 #: Distinct words whose ids a task remembers, and the longest of them in bytes.
 _KNOWN_WORDS, _KNOWN_BYTES = 400_000, 64
-#: Texts whose new words are encoded together.
-_TEXTS_AT_ONCE = 256
-#: Marks that close a word, which the tokenizer splits off.
-_CLOSING = re.compile(rb"(?<=[a-z0-9])([.,!?:;]+)(?=[ \n]|\Z)")
+#: ASCII signs that stand together after a word; an apostrophe may begin an ending such as "'s".
+_SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: How byte-level vocabularies write bytes: printable ones as themselves, the rest from U+0100 on.
+_BYTE_SIGNS = {b: 256 + n for n, b in enumerate((*range(33), *range(127, 161), 173))}
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -89,46 +89,58 @@ def unpack(page: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
     return ids.reshape(-1)[start - first * BLOCK:stop - first * BLOCK]
 
 
-def word_encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
-    """A function from texts to their ids as little-endian 32-bit integers.
+def _id_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
-    For tokenizers that ignore case, drop white space and never join letters
-    with what stands around them: a text's ids are those of its words and
-    closing marks, so each distinct one is encoded once.  Words of letters
-    only are encoded in one string and told apart by their last tokens.
+
+def _letters(word: bytes) -> str:
+    """The word as the tokenizer sees it, or nothing if it has more than letters."""
+    text = word.decode()
+    text = text.lower() if word.isascii() else "".join(map(str.lower, normalize("NFC", text)))
+    return text if text.isalpha() else ""
+
+
+class _WordIds(dict):
+    """The ids of words, as little-endian 32-bit integers, made when first asked for."""
+
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._model = self._tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        bare = word.rstrip(_SIGNS)
+        letters = _letters(bare)
+        if letters and len(bare) < len(word):
+            made = self[bare] + self[word[len(bare):]]
+        elif letters:  # one run, which the tokenizer would not split
+            run = letters if letters.isascii() else (
+                letters.encode().decode("latin-1").translate(_BYTE_SIGNS))
+            made = _id_bytes([token.id for token in self._model.tokenize(run)])
+        else:
+            made = _id_bytes(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        if len(word) <= _KNOWN_BYTES:
+            if len(self) >= _KNOWN_WORDS:
+                self.clear()
+            self[word] = made
+        return made
+
+
+def word_encoder(tokenizer_file: str) -> Callable[[bytes], bytes]:
+    """A function from a text to its ids as little-endian 32-bit integers.
+
+    For byte-level tokenizers that ignore case, drop white space and keep
+    letters apart from signs: a text's ids are those of its words, so each
+    distinct word is encoded once.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    closes = np.zeros(tokenizer.get_vocab_size(), bool)
-    closes[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-    known: dict[bytes, bytes] = {}
-
-    def learn(words: list[bytes]) -> None:
-        plain, other = [], []
-        for word in words:
-            text = normalize("NFC", word.decode()).lower()  # may turn a letter into several signs
-            (plain if text.isalpha() else other).append((word, word.decode()))
-        ids = np.array(tokenizer.encode(" ".join(t for _, t in plain), add_special_tokens=False).ids,
-                       "<u4")
-        data, ends = ids.tobytes(), (4 * (np.flatnonzero(closes[ids]) + 1)).tolist()
-        known.update((w, data[a:b]) for (w, _), a, b in zip(plain, [0, *ends], ends, strict=False))
-        made = tokenizer.encode_batch([t for _, t in other], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for (w, _), e in zip(other, made))
-
-    def encode(texts: list[bytes]) -> list[bytes]:
+    ids_of = _WordIds(tokenizer_file).__getitem__
+
+    def encode(text: bytes) -> bytes:
         # "<|" may begin a special token, which is matched letter by letter.
-        split = [(t if b"<|" in t else _CLOSING.sub(rb" \1", t.lower())).split() for t in texts]
-        words = set().union(*split)
-        if len(known) + len(words) > _KNOWN_WORDS:
-            known.clear()
-        learn([w for w in words if w not in known])
-        ids = [b"".join(map(known.__getitem__, own)) for own in split]
-        for word in words:
-            if len(word) > _KNOWN_BYTES:
-                del known[word]
-        return ids
+        return b"".join(map(ids_of, (text if b"<|" in text else text.lower()).split()))
 
     return encode
 
@@ -162,17 +174,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
         for batch in batches:
             kind = batch.column("id").type
-            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                rows = batch.slice(at, _TEXTS_AT_ONCE)
-                texts = rows.column("text").cast(pa.binary()).to_pylist()
-                for name, ids in zip(rows.column("id").to_pylist(), encode([t or b"" for t in texts])):
-                    parts.append(ids + end)
-                    names.append(name)
-                    size += len(parts[-1]) // 4
-                    if size >= PAGE_IDS:
-                        yield page()
-                        start += size
-                        names, parts, size = [], [], 0
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            for name, text in zip(batch.column("id").to_pylist(), texts, strict=True):
+                parts.append(encode(text or b"") + end)
+                names.append(name)
+                size += len(parts[-1]) // 4
+                if size >= PAGE_IDS:
+                    yield page()
+                    start += size
+                    names, parts, size = [], [], 0
         if parts:
             yield page()
 
