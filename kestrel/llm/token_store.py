@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from unicodedata import normalize
 
 import numpy as np
@@ -128,12 +129,14 @@ class _WordIds(dict):
         return made
 
 
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str) -> Callable[[bytes], bytes]:
     """A function from a text to its ids as little-endian 32-bit integers.
 
     For byte-level tokenizers that ignore case, drop white space and keep
     letters apart from signs: a text's ids are those of its words, so each
-    distinct word is encoded once.
+    distinct word is encoded once.  Tasks that follow each other in one Python
+    worker share what is known.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     ids_of = _WordIds(tokenizer_file).__getitem__
