@@ -15,7 +15,7 @@ import importlib
 
 from kestrel.session import build_session
 
-MODULES = ("stations", "words", "links", "learning", "streaming")
+MODULES = ("stations", "climate", "words", "links", "learning", "streaming")
 
 
 def find_job(name: str):

@@ -2,11 +2,11 @@
 ``pyspark.sql.functions`` so they stay inside whole-stage code generation."""
 
 from kestrel.functions.numbers import (
-    DECIMAL_PATTERN, decimal_or_null, is_decimal, round_half_up, strip_blanks, year_of)
+    DECIMAL_PATTERN, day_of, decimal_or_null, is_decimal, round_half_up, strip_blanks, year_of)
 from kestrel.functions.formatting import java_double_string
 from kestrel.functions.text import TOKEN_SEPARATORS, tokens
 
 __all__ = [
-    "DECIMAL_PATTERN", "decimal_or_null", "is_decimal", "round_half_up", "strip_blanks",
+    "DECIMAL_PATTERN", "day_of", "decimal_or_null", "is_decimal", "round_half_up", "strip_blanks",
     "year_of", "java_double_string", "TOKEN_SEPARATORS", "tokens",
 ]

@@ -36,6 +36,12 @@ def year_of(date_text: Column) -> Column:
     return F.when(head.rlike(r"\A[0-9]{4}\z"), head.cast("int"))
 
 
+def day_of(date_text: Column) -> Column:
+    """The day written as ``yyyymmdd``, null unless it is a real one from year 1 on."""
+    return F.when(date_text.rlike(r"\A[0-9]{8}\z") & ~date_text.startswith("0000"),
+                  F.try_to_date(date_text, "yyyyMMdd"))
+
+
 def round_half_up(c: Column, places: int = 2) -> Column:
     """Round with exact halves going toward positive infinity
     (0.125 -> 0.13, -86.125 -> -86.12), as ``floor(x * 10^p + 0.5) / 10^p``.

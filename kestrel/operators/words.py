@@ -28,6 +28,28 @@ def word_count(lines: DataFrame, col: str = "line") -> DataFrame:
     return token_rows(lines, col).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def adjacent_pairs(lines: DataFrame, col: str = "line") -> DataFrame:
+    """``(first_word, second_word, n)``: how often two tokens follow each other
+    in a line."""
+    words = lines.select(tokens(F.col(col)).alias("words")).where(F.size("words") > 1)
+    rest = F.size("words") - 1
+    pairs = F.arrays_zip(F.slice("words", F.lit(1), rest).alias("first_word"),
+                         F.slice("words", F.lit(2), rest).alias("second_word"))
+    return (words.select(F.inline(pairs).alias("first_word", "second_word"))
+            .groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")))
+
+
+def expected_pairs(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the count that chance would give each: its first word's
+    pairs times its second word's, divided by all pairs."""
+    first = pairs.groupBy("first_word").agg(F.sum("n").alias("as_first"))
+    second = pairs.groupBy("second_word").agg(F.sum("n").alias("as_second"))
+    total = pairs.agg(F.sum("n").cast("double")).scalar()
+    return (pairs.join(first, "first_word").join(second, "second_word")
+            .select("first_word", "second_word", "n",
+                    (F.col("as_first").cast("double") * F.col("as_second") / total).alias("expected")))
+
+
 def distinct_words_estimate(lines: DataFrame, col: str = "line",
                             rsd: float = 0.005) -> DataFrame:
     """One row: HyperLogLog++ estimate of distinct tokens (relative standard

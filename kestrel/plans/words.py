@@ -37,6 +37,14 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return words.distinct_words_estimate(read_corpus_lines(spark, folder))
 
 
+def adjacent_word_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words follow each other, how often, and how often chance alone
+    would bring them together."""
+    out = job_dir(spark, "adjacent_word_pairs")
+    return words.expected_pairs(materialize(words.adjacent_pairs(read_corpus_lines(spark, folder)),
+                                            f"{out}/pairs"))
+
+
 # Reference SQL (DuckDB dialect) stating what the exact token jobs return.
 
 WORD_COUNT_SQL = r"""
@@ -52,3 +60,16 @@ FROM ({WORD_COUNT_SQL}) c
 ORDER BY n DESC, word
 LIMIT 100
 """
+
+ADJACENT_WORD_PAIRS_SQL = r"""
+WITH words AS (
+    SELECT list_filter(regexp_split_to_array(line, '[ \t\n\r\f]+'), lambda x: x <> '') AS w FROM corpus_lines),
+pairs AS (
+    SELECT w[i] AS first_word, w[i + 1] AS second_word, count(*) AS n
+    FROM (SELECT w, unnest(range(1, len(w))) AS i FROM words) p
+    GROUP BY ALL)
+SELECT first_word, second_word, n,
+       CAST(sum(n) OVER (PARTITION BY first_word) AS DOUBLE) * sum(n) OVER (PARTITION BY second_word)
+           / sum(n) OVER () AS expected
+FROM pairs
+"""

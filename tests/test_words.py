@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows, duckdb_rows
     ("word_count", plan.WORD_COUNT_SQL),
     ("top_words", plan.TOP_WORDS_SQL),
     ("word_count_report", plan.WORD_COUNT_SQL),
+    ("adjacent_word_pairs", plan.ADJACENT_WORD_PAIRS_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_word_queries_match_sql(spark, request, which, name, sql):
@@ -97,3 +98,10 @@ def test_word_report_round_trip(spark, sf001, scratch):
         word, n = r.value.rsplit("\t", 1)
         back[word] = int(n)
     assert back == {r.word: r.n for r in counts.collect()}
+
+
+def test_pairs_follow_the_order_of_words_within_a_line(spark):
+    lines = spark.createDataFrame([("a a  a",), ("a\tb",), ("b",), ("",), (None,)], "line string")
+    pairs = words.expected_pairs(words.adjacent_pairs(lines))
+    got = {(r.first_word, r.second_word): (r.n, r.expected) for r in pairs.collect()}
+    assert got == {("a", "a"): (2, 2.0), ("a", "b"): (1, 1.0)}
