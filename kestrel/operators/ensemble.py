@@ -123,9 +123,10 @@ MODEL_CLASSES = {FOREST: RandomForestClassificationModel, BOOSTED: GBTClassifica
 FIT_ROWS = 500_000
 
 
-def fit(rows: DataFrame, learner: str = FOREST, seed: int = 42):
+def fit(rows: DataFrame, learner: str = FOREST, seed: int = 42, **settings):
     """One model trained on ``(row_id, features, label)`` rows; a column
-    ``copies`` counts a row as often as it says.
+    ``copies`` counts a row as often as it says.  ``settings`` replace the
+    learner's fixed ones.
 
     Tree learners draw per partition, so rows are dealt out and ordered by
     their content: the same rows and seed give the same model however the
@@ -133,13 +134,39 @@ def fit(rows: DataFrame, learner: str = FOREST, seed: int = 42):
     """
     parts = max(8, -(-rows.count() // FIT_ROWS))
     dealt = rows.repartition(parts, "row_id").sortWithinPartitions("row_id", "features", "label")
-    learns = estimator(learner, seed)
+    learns = estimator(learner, seed).setParams(**settings)
     if "copies" in rows.columns:
         dealt = dealt.withColumn("copies", F.col("copies").cast("double"))
         learns = learns.setWeightCol("copies")
     return learns.fit(with_vector(dealt))
 
 
+def cross_validate(rows: DataFrame, grid: list[dict], state_dir: str, folds: int = 5,
+                   learner: str = FOREST, seed: int = 42) -> DataFrame:
+    """Each setting of ``grid`` with ``n_test`` and ``accuracy`` over all folds.
+
+    Rows belong to the fold ``row_id`` modulo ``folds`` and are predicted by a
+    model trained on the other folds.  The settings share their parameters'
+    names, which become columns.
+    """
+    fold = F.pmod("row_id", F.lit(folds))
+
+    def one(i: int, k: int) -> None:
+        model = fit(rows.where(fold != k), learner, seed, **grid[i])
+        (model.transform(with_vector(rows.where(fold == k)))
+         .agg(F.count(F.lit(1)).alias("n_test"),
+              F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
+         .select(*[F.lit(v).alias(name) for name, v in grid[i].items()], "n_test", "correct")
+         .write.mode("overwrite").parquet(f"{state_dir}/setting={i}/fold={k}"))
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        list(pool.map(one, *zip(*((i, k) for i in range(len(grid)) for k in range(folds)))))
+    return (rows.sparkSession.read.parquet(state_dir).groupBy(*grid[0])
+            .agg(F.sum("n_test").alias("n_test"),
+                 F.try_divide(F.sum("correct").cast("double"), F.sum("n_test").cast("double"))
+                 .alias("accuracy")))
+
+
 def train_members(samples: DataFrame, learner: str = FOREST, members: int = 5,
                   seed: int = 42) -> list:
     """Fit one model per member on its resample.  The fits are submitted

@@ -319,6 +319,30 @@ def in_link_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                     F.coalesce("n_sources", F.lit(0)).cast("long").alias("n_sources")))
 
 
+def click_distances(vertices: DataFrame, edges: DataFrame, state_dir: str) -> DataFrame:
+    """``(page, clicks)``: fewest links to follow from the vertex with the most
+    incoming links, null for vertices that cannot be reached.
+
+    Each step follows the links of the pages found last and stores the pages
+    not met before under ``state_dir``, so all steps together read each page's
+    distance once and the lineage stays short.
+    """
+    spark = vertices.sparkSession
+    links = edges.where("src != dst").select("src", F.col("dst").alias("page"))
+    found = (in_link_counts(vertices, edges).orderBy(F.desc("in_links"), "page").limit(1)
+             .select("page"))
+    step = 0
+    while True:
+        found.write.mode("overwrite").parquet(f"{state_dir}/clicks={step}")
+        last = spark.read.schema("page string").parquet(f"{state_dir}/clicks={step}")
+        reached = spark.read.schema("page string, clicks int").parquet(state_dir)
+        if last.isEmpty():
+            return vertices.select("page").join(reached, "page", "left")
+        found = (links.join(last.select(F.col("page").alias("src")), "src", "left_semi")
+                 .select("page").distinct().join(reached, "page", "left_anti"))
+        step += 1
+
+
 def dump_quality(dump: DataFrame) -> DataFrame:
     """Per dump file: lines, lines without ``:``, non-article lines, article
     lines that are not well-formed once every ``&`` is escaped, and article

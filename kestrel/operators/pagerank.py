@@ -110,6 +110,32 @@ def pagerank(vertices: DataFrame, edges: DataFrame, state_dir: str, iterations:
     return spark.read.parquet(_round_path(state_dir, last)).select("page", "rank")
 
 
+def settled_pagerank(vertices: DataFrame, edges: DataFrame, state_dir: str,
+                     tolerance: float = 1e-6, damping: float = 0.85,
+                     mode: str = SPREAD) -> DataFrame:
+    """``(page, rank, rounds)`` after the first round that changes no rank by
+    ``tolerance`` / N or more, with the number of rounds run.
+
+    A stopped job continues from the rounds stored under ``state_dir``.
+    """
+    spark = vertices.sparkSession
+    start = pagerank(vertices, edges, state_dir, iterations=0)
+    n, rounds = start.count(), 0
+    if n == 0:
+        return start.withColumn("rounds", F.lit(0))
+    weights = spark.read.parquet(f"{state_dir}/weights").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        moved = tolerance
+        while moved >= tolerance / n:
+            rounds += 1
+            if not _done(spark, _round_path(state_dir, rounds)):
+                _one_round(spark, weights, state_dir, rounds, n, damping, mode)
+            moved = spark.read.parquet(_round_path(state_dir, rounds)).agg(F.max("change")).first()[0]
+    finally:
+        weights.unpersist()
+    return read_rank_snapshot(spark, state_dir, rounds).withColumn("rounds", F.lit(rounds))
+
+
 def _one_round(spark: SparkSession, weights: DataFrame, state_dir: str, i: int, n: int,
                damping: float, mode: str) -> None:
     """Compute and store round ``i`` from the stored round ``i - 1``."""
@@ -129,11 +155,12 @@ def _one_round(spark: SparkSession, weights: DataFrame, state_dir: str, i: int,
     sent = (weights.join(prev.select(F.col("page").alias("src"), "rank"), "src")
             .select("dst", (F.col("weight") * (F.col("rank") + share)).alias("flow")))
     inflow = sent.groupBy("dst").agg(F.sum("flow").alias("inflow"))
-    new = (prev.select("page", "dangling")
+    new = (prev.select("page", "dangling", F.col("rank").alias("old"))
            .join(inflow, F.col("page") == F.col("dst"), "left")
            .select("page",
                    (base + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-                   "dangling"))
+                   "dangling", "old")
+           .select("page", "rank", "dangling", F.abs(F.col("rank") - F.col("old")).alias("change")))
     new.write.mode("overwrite").parquet(_round_path(state_dir, i))
 
 

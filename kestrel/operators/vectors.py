@@ -9,7 +9,7 @@ another width or with a non-numeric field are returned apart, never dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import is_decimal, strip_blanks
@@ -78,6 +78,40 @@ def parse_unlabeled(lines: DataFrame, width: int | None = None) -> tuple[DataFra
     return valid, tagged.where(~F.col("ok")).select("line_no", "line")
 
 
+def feature_distances(old: DataFrame, new: DataFrame, state_dir: str) -> DataFrame:
+    """``(feature, n_train, n_new, distance)`` for each position, from 1, that
+    both sides have: the largest difference between the shares of rows up to
+    any value (two-sample Kolmogorov-Smirnov distance).
+
+    Equal values are counted first.  The counts are dealt out by ranges of
+    (feature, value) and summed within each range; what lies below a range
+    comes from a table of one row per range, so no task gets a whole feature.
+    """
+    def values(rows: DataFrame, side: int) -> DataFrame:
+        return rows.select(F.posexplode("features").alias("feature", "value"),
+                           F.lit(1 - side).alias("old"), F.lit(side).alias("new"))
+
+    (values(old, 0).unionByName(values(new, 1)).groupBy("feature", "value")
+     .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+     .repartitionByRange("feature", "value").withColumn("part", F.spark_partition_id())
+     .write.mode("overwrite").parquet(state_dir))
+    counts = old.sparkSession.read.parquet(state_dir)
+    feature = Window.partitionBy("feature")
+    below = feature.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy("feature", "part").agg(F.sum("old").alias("o"), F.sum("new").alias("n"))
+    ranges = ranges.select(
+        "feature", "part", F.sum("o").over(feature).alias("n_train"), F.sum("n").over(feature).alias("n_new"),
+        F.coalesce(F.sum("o").over(below), F.lit(0)).alias("old_below"),
+        F.coalesce(F.sum("n").over(below), F.lit(0)).alias("new_below")).where("n_train > 0 and n_new > 0")
+    upto = Window.partitionBy("feature", "part").orderBy("value")
+    gap = F.abs((F.col("old_below") + F.sum("old").over(upto)) / F.col("n_train")
+                - (F.col("new_below") + F.sum("new").over(upto)) / F.col("n_new"))
+    return (counts.join(ranges, ["feature", "part"])
+            .select("feature", "n_train", "n_new", gap.alias("gap"))
+            .groupBy((F.col("feature") + 1).alias("feature"), "n_train", "n_new")
+            .agg(F.max("gap").alias("distance")))
+
+
 def truth_labels(lines: DataFrame) -> DataFrame:
     """``(line_no, label)``: the text after the last comma of each line,
     exactly as written (the whole line without a comma, ``''`` after a

@@ -9,7 +9,7 @@ the training job saved for the same data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel import fs
@@ -133,6 +133,30 @@ def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return _holdout_job(spark, folder, en.LOGISTIC, "train_logistic")
 
 
+def forest_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare forest settings by five-fold cross-validation, then train a
+    forest with the best one on all rows and save it."""
+    out = job_dir(spark, "forest_tuning")
+    rows = materialize(en.binary_rows(_labeled(spark, folder, out)), f"{out}/rows")
+    grid = [{"numTrees": trees, "maxDepth": depth} for trees in (10, 20) for depth in (5, 8)]
+    scores = en.cross_validate(rows, grid, f"{out}/folds", seed=SEED)
+    # One row per setting.
+    place = F.row_number().over(Window.orderBy(F.desc("accuracy"), "numTrees", "maxDepth"))
+    scores = materialize(scores.select(
+        F.col("numTrees").alias("n_trees"), F.col("maxDepth").alias("max_depth"), "n_test",
+        "accuracy", (place == 1).alias("best")), f"{out}/scores")
+    best = scores.where("best").first()
+    model = en.fit(rows, en.FOREST, SEED, numTrees=best.n_trees, maxDepth=best.max_depth)
+    model.write().overwrite().save(f"{out}/model")
+    return scores
+
+
+def feature_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of the rows to predict has moved from the training rows."""
+    out = job_dir(spark, "feature_shift")
+    return vec.feature_distances(_labeled(spark, folder), _unlabeled(spark, folder), f"{out}/counts")
+
+
 # ---------------------------------------------------------------- ensembles
 
 def ensemble_home(spark: SparkSession, folder: str, learner: str = en.FOREST) -> str:

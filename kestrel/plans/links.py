@@ -137,6 +137,19 @@ def pagerank_drop(spark: SparkSession, folder: str) -> DataFrame:
     return _ranks(spark, folder, "pagerank_drop", lk.STRICT, pr.DROP)
 
 
+def pagerank_convergence(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank repeated until ranks settle, with the number of rounds taken."""
+    vertices, edges, out = _graph(spark, folder, "pagerank_convergence")
+    return pr.settled_pagerank(vertices, edges, f"{out}/pagerank", damping=DAMPING)
+
+
+def click_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest clicks from the most linked page to each page, to find pages
+    that readers hardly reach."""
+    vertices, edges, out = _graph(spark, folder, "click_distance")
+    return lk.click_distances(vertices, edges, f"{out}/reached")
+
+
 def _top_pages(spark: SparkSession, folder: str, job: str, dialect: str, mode: str,
                style: str, k: int) -> DataFrame:
     vertices, edges, out = _graph(spark, folder, job, dialect)

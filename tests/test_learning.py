@@ -2,6 +2,7 @@ import math
 import os
 import uuid
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -236,3 +237,28 @@ def test_prediction_with_a_saved_model(spark, sf001, scratch):
     assert plan.ensemble_prediction(spark, scratch, models).count() > 0
     with pytest.raises(FileNotFoundError):
         plan.member_predictions(spark, scratch, f"{scratch}/none")
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_feature_shift_matches_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    old, new = (np.array([r.features for r in rows(spark, folder).collect()]).T
+                for rows in (plan.labeled_vectors, plan.unlabeled_vectors))
+    want = {}
+    for i, (a, b) in enumerate(zip(old, new), start=1):
+        at = np.union1d(a, b)
+        shares = (np.searchsorted(np.sort(x), at, side="right") / len(x) for x in (a, b))
+        want[i] = (len(a), len(b), pytest.approx(np.abs(np.subtract(*shares)).max(), abs=1e-12))
+    got = {r.feature: (r.n_train, r.n_new, r.distance)
+           for r in plan.feature_shift(spark, folder).collect()}
+    assert got == want
+
+
+def test_forest_tuning_predicts_each_row_once(spark, sf001):
+    rows = plan.forest_tuning(spark, sf001).collect()
+    n = en.binary_rows(plan.labeled_vectors(spark, sf001)).count()
+    assert {(r.n_trees, r.max_depth, r.n_test) for r in rows} == {
+        (t, d, n) for t in (10, 20) for d in (5, 8)}
+    assert min(r.accuracy for r in rows) >= 0.7
+    assert [r for r in rows if r.best] == [
+        min(rows, key=lambda r: (-r.accuracy, r.n_trees, r.max_depth))]

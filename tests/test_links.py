@@ -443,3 +443,29 @@ def test_components_of_a_long_path(spark):
     roots = component_roots(path.where("a != 9999"), state)
     assert {tuple(r) for r in roots.groupBy("root").count().collect()} == {(0, 9999), (10_000, 10_000)}
     assert len(os.listdir(state.removeprefix("file:"))) < 40
+
+
+def test_ranks_settle_and_clicks_are_fewest(spark, odd):
+    vertices, edges = brute_graph(dump_lines(odd), strict=False)
+    ranks = plan.pagerank_convergence(spark, odd).collect()
+    rounds = ranks[0].rounds
+    settled, before, after = (brute_pagerank(vertices, edges, pr.SPREAD, rounds=rounds + k)
+                              for k in (0, -1, 1))
+    assert {r.page: r.rank for r in ranks} == pytest.approx(settled, abs=1e-12)
+    limit = 1e-6 / len(settled)
+    assert max(abs(after[v] - settled[v]) for v in settled) < limit
+    assert max(abs(before[v] - settled[v]) for v in settled) < limit
+    earlier = brute_pagerank(vertices, edges, pr.SPREAD, rounds=rounds - 2)
+    assert max(abs(before[v] - earlier[v]) for v in settled) >= limit
+
+    incoming, following = Counter(), defaultdict(set)
+    for (src, dst), n in edges.items():
+        incoming[dst] += n
+        following[src].add(dst)
+    start = min(settled, key=lambda v: (-incoming[v], v.encode()))
+    clicks, last = {start: 0}, [start]
+    while last:
+        last = sorted({d for s in last for d in following[s]} - clicks.keys())
+        clicks.update(dict.fromkeys(last, max(clicks.values()) + 1))
+    got = {r.page: r.clicks for r in plan.click_distance(spark, odd).collect()}
+    assert got == {v: clicks.get(v) for v in settled}
