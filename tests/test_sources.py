@@ -1,12 +1,16 @@
 import bz2
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import links as lk
 from kestrel.operators import readings as rd
 from kestrel.operators import stations as st
 from kestrel.operators import vectors as vec
+from kestrel.__main__ import main
+from kestrel.plans import imports, learning, links
 from kestrel.sources import text_files as tf
 
 
@@ -84,3 +88,33 @@ def test_vector_files(spark):
     assert valid.count() == 2
     rows, bad = vec.read_unlabeled_vectors(spark, f"{d}/rows.csv", width=3)
     assert [r.features for r in rows.collect()] == [[1.5, 2.0]] and bad.count() == 1
+
+
+def test_imported_station_fields_stay_as_written(spark, scratch):
+    os.makedirs(f"{scratch}/in/by year")
+    write(f"{scratch}/in/by year/1880+a.csv", 'S,18800101,"TMAX", 7,,x,,0700,more\nS\n,,,\n')
+    got = imports.import_readings(spark, [f"{scratch}/in"], f"{scratch}/tables", root=f"{scratch}/in")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        ("by year/1880+a.csv", "S", "18800101", '"TMAX"', " 7", None, "x", None, "0700"),
+        ("by year/1880+a.csv", "S", *[None] * 7), ("by year/1880+a.csv", *[None] * 8)], key=str)
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        imports.import_readings(spark, [f"{scratch}/in"], f"{scratch}/tables")
+
+
+def test_jobs_run_on_raw_files(spark, scratch):
+    write(f"{scratch}/1880.csv", "ST1,18800101,TMAX,100\nST1,18800102,TMAX,200\n")
+    main(["station_tmax_mean", f"{scratch}/tables", "--import", f"readings={scratch}/1880.csv",
+          "--out", f"{scratch}/means"])
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/means").collect()] == [("ST1", 150.0, 2)]
+
+    write(f"{scratch}/dump.bz2", 'A:<html><div id="bodyContent"><a href="./B.html"/></div></html>\n',
+          compress=True)
+    imports.import_files(spark, "page_dump", [f"{scratch}/dump.bz2"], f"{scratch}/tables")
+    assert [tuple(r) for r in links.link_graph_build(spark, f"{scratch}/tables").collect()] == [
+        ("A", "B", 1)]
+
+    write(f"{scratch}/train.txt", "1,2,1\n3,4,0\n5,6,1\n")
+    write(f"{scratch}/labels.txt", "1\n1\n0\n")
+    imports.import_files(spark, "train_rows", [f"{scratch}/train.txt"], f"{scratch}/tables")
+    imports.import_files(spark, "submitted_predictions", [f"{scratch}/labels.txt"], f"{scratch}/tables")
+    assert tuple(learning.score_predictions(spark, f"{scratch}/tables").first()) == (2, 1, 0.5)
