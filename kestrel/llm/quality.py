@@ -5,8 +5,12 @@ overlap and err, so expectation-maximisation estimates how often each of them
 is right and, from that, how likely each document is bad.  There is one such
 model for broken text and one for abuse, as the labellers of one say nothing
 about the other; reviewers' labels, where there are any, are one more voter in
-each.  The two probabilities, joined, train a linear scorer over hashed words
-and text shapes, which then judges every document.
+each.  Each probability trains linear weights over hashed words and text shapes.
+Joined, the two judge every document.
+
+The labellers of abuse read English only.  A document on which neither they nor
+a reviewer have an opinion is no example of a fine text, so it has no part in the
+weights for abuse; those for other languages come from reviewers' labels.
 
 The scorer is fitted on a sample of at most ``SAMPLE`` documents, chosen by a
 hash of their text.  It judges whole texts of all documents.
@@ -69,10 +73,11 @@ def read_text(text: bytes | None) -> tuple[Counter, list[float]]:
 
 def votes_on(count: Counter, shape: list[float]) -> list[int]:
     """What the labellers of broken text say, then those of abuse."""
-    calm = FINE if len(count.keys() & ENGLISH) >= 3 else NO_OPINION
+    english = len(count.keys() & ENGLISH) >= 3
     limits = ((0.01, 0.04), (0.15, 0.4), (0.12, 0.3), (0.2, 0.4), (0.05, 0.4))
     return [*(_vote(x, *limit) for x, limit in zip(shape, limits)),
-            BAD if count.keys() & INSULTS else calm, BAD if count.keys() & CONTEMPT else calm]
+            *((BAD if count.keys() & words else FINE) if english else NO_OPINION
+              for words in (INSULTS, CONTEMPT))]
 
 
 #: Places of each model's labellers among the votes.
@@ -104,6 +109,8 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
     Each fault is rare and has its own labeller, so the chances start from a
     prior under which labellers miss much but seldom accuse a fine row.
     """
+    if not len(votes):
+        return np.zeros(0)
     said, bad_vote = votes != NO_OPINION, votes == BAD
     posterior = np.where(bad_vote.any(axis=1), 0.9, 0.05)
     prior = 0.1 * len(votes)
@@ -117,34 +124,42 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
     return posterior
 
 
+def _chance(total: float) -> float:
+    return 1 / (1 + math.exp(-min(30.0, max(-30.0, total))))
+
+
 @dataclass
 class LinearScorer:
-    """Weights of hashed features; ``score`` is the probability of a bad text."""
+    """Weights of hashed features and a bias, for broken text and for abuse;
+    ``score`` is the probability that a text is either."""
 
-    weights: np.ndarray
-    bias: float
+    broken: tuple[np.ndarray, float]
+    abuse: tuple[np.ndarray, float]
 
     def __post_init__(self):
-        self._weight = self.weights.tolist()
+        self._weights = self.broken[0].tolist(), self.abuse[0].tolist()
 
     def score(self, text: bytes | None) -> float:
         count, shape = read_text(text)
-        weight, words = self._weight, 0.0
+        (broken, abuse), broken_words, abuse_words = self._weights, 0.0, 0.0
         for word in count:
             a, b, c, d = word_buckets(word)
-            words += weight[a] + weight[b] + weight[c] + weight[d]
-        total = self.bias + scale(count) * words + sum(weight[b] for b in shape_buckets(shape))
-        return 1 / (1 + math.exp(-min(30.0, max(-30.0, total))))
+            broken_words += broken[a] + broken[b] + broken[c] + broken[d]
+            abuse_words += abuse[a] + abuse[b] + abuse[c] + abuse[d]
+        own, size = shape_buckets(shape), scale(count)
+        return 1 - ((1 - _chance(self.broken[1] + size * broken_words + sum(broken[i] for i in own)))
+                    * (1 - _chance(self.abuse[1] + size * abuse_words + sum(abuse[i] for i in own))))
 
 
-def fit_scorer(rows: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, epochs: int = 20,
-               rate: float = 0.1, shrink: float = 1e-3) -> LinearScorer:
+def fit_weights(rows: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, epochs: int = 20,
+                rate: float = 0.1, shrink: float = 1e-3) -> tuple[np.ndarray, float]:
     """Logistic regression on probabilities as targets, by Adagrad, with
     weights pulled to zero so that rare words count for nothing.  ``rows``
-    hold each document's buckets and their values, and lose the rare ones."""
+    hold each document's buckets and their values, and lose the rare ones.
+    Without rows, the weights and the bias find nothing bad."""
     weights, bias, random = np.zeros(BUCKETS), 0.0, np.random.default_rng(5)
     if not rows:
-        return LinearScorer(weights, -1.0)
+        return weights, -30.0
     seen = np.zeros(BUCKETS, np.int32)
     for buckets, _ in rows:
         np.add.at(seen, buckets, 1)
@@ -166,7 +181,7 @@ def fit_scorer(rows: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, ep
             weights[used] = np.sign(moved) * np.maximum(0, np.abs(moved) - step * shrink)
             bias_square += error.mean() ** 2
             bias -= rate / np.sqrt(bias_square) * error.mean()
-    return LinearScorer(weights, bias)
+    return weights, bias
 
 
 def features(different: list[bytes], shape: list[float]) -> tuple[np.ndarray, np.ndarray]:
@@ -211,16 +226,17 @@ def train(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_i
                                                                F.max("toxic").alias("toxic"))
         rows = rows.join(judged, "id", "left")
     table = rows.orderBy("id", F.xxhash64("words")).toArrow()
-    if not table.num_rows:
-        return fit_scorer([], np.zeros(0))
-    votes = np.array(table["votes"].to_pylist(), np.int8)
+    votes = np.array(table["votes"].to_pylist(), np.int8).reshape(-1, ABUSE.stop)
     broken, toxic = (np.array([NO_OPINION if x is None else int(x == bad) for x in
                                table[name].to_pylist()], np.int8)
                      for name, bad in (("quality", 0), ("toxic", 1)))
-    fine = ((1 - label_model(np.column_stack([votes[:, BROKEN], broken])))
-            * (1 - label_model(np.column_stack([votes[:, ABUSE], toxic]))))
-    return fit_scorer([features(words.as_py().split(), shape.as_py())
-                       for words, shape in zip(table["words"], table["shape"])], 1 - fine)
+    rows = [features(words.as_py().split(), shape.as_py())
+            for words, shape in zip(table["words"], table["shape"])]
+    for_broken = fit_weights(rows, label_model(np.column_stack([votes[:, BROKEN], broken])))
+    on_abuse = np.column_stack([votes[:, ABUSE], toxic])
+    heard = (on_abuse != NO_OPINION).any(axis=1)
+    rows = [row for row, known in zip(rows, heard) if known]
+    return LinearScorer(for_broken, fit_weights(rows, label_model(on_abuse[heard])))
 
 
 def judge(docs: DataFrame, scorer: LinearScorer, keep: list[str], text_col: str = "text") -> DataFrame:

@@ -175,3 +175,17 @@ def test_quality_scorer_learns_from_votes(spark):
     right = [(r.badness > 0.5) == (r.doc.doc_id >= 1000) for r in judged]
     assert np.mean(right) > 0.95
     assert quality.keep_good(docs.limit(0)).count() == 0
+
+
+def test_abuse_is_learned_where_only_some_texts_are_labelled(spark):
+    # Made up: a language that the word lists do not cover, with two insults in its abusive texts.
+    def text(i):
+        return sentence(i, 60) + (" ølk vråd" * 2 if i % 8 == 0 else "")
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(1200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 8 == 0)) for i in range(0, 1200) if i % 5 == 0],
+                                   "doc_id long, quality int, toxic int")
+    scorer = quality.train(docs, labels)
+    new = spark.createDataFrame([(i, text(i)) for i in range(2000, 2160)], "doc_id long, text string")
+    judged = quality.judge(new, scorer, ["doc_id"]).collect()
+    assert all((r.badness > quality.THRESHOLD) == (r.doc.doc_id % 8 == 0) for r in judged)
