@@ -6,12 +6,14 @@ single characters, one after the other.  The language with the highest
 total wins.
 
 Frequencies are counted by Spark over all training texts.  The model keeps
-the ``WORDS`` most frequent words and ``GRAMS`` most frequent n-grams of each
-language, which bounds what every worker holds.
+the most frequent words and n-grams of each language, with their counts in all
+languages.  The word list grows with the square root of the corpus, from
+``WORDS`` a language; this bounds what every worker holds.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -24,8 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from kestrel.llm.texts import map_texts, small_batches
+from kestrel.session import run_dir
 
 WORDS, GRAMS, LONGEST = 20_000, 20_000, 4
+#: Words kept for each unit of the square root of a language's running words.
+_WORDS_BY_ROOT = 5
 UNKNOWN = "und"
 #: Different words that a task counts before it hands them on.
 _REMEMBERED = 300_000
@@ -81,14 +86,15 @@ class LanguageModel:
         return self.languages[best], float(likelihood[best] / likelihood.sum())
 
 
-def _frequencies(rows: list, languages: list[str]) -> tuple[list[str], np.ndarray]:
-    """Pieces and their smoothed log frequencies from ``(lang, piece, n)`` rows."""
+def _frequencies(rows: list, languages: list[str], totals: list[int]) -> tuple[list[str], np.ndarray]:
+    """Pieces and their smoothed log frequencies from ``(lang, piece, n)`` rows
+    and the count of all pieces in each language."""
     place = {lang: i for i, lang in enumerate(languages)}
     names = {piece: i for i, piece in enumerate(dict.fromkeys(r.piece for r in rows))}
     counts = np.full((len(names), len(languages)), 0.5)
     for row in rows:
         counts[names[row.piece], place[row.lang]] += row.n
-    return list(names), np.log(counts / counts.sum(axis=0))
+    return list(names), np.log(counts / (np.array(totals) + 0.5 * len(names)))
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -116,16 +122,25 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
                 words = {}
         yield from counts(words)
 
-    counted = (small_batches(docs).select(lang_col, text_col).dropna()
-               .mapInArrow(count, "lang string, is_word boolean, piece string, n long")
-               .groupBy("lang", "is_word", "piece").agg(F.sum("n").alias("n")))
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "language_counts")
+    (small_batches(docs).select(lang_col, text_col).dropna()
+     .mapInArrow(count, "lang string, is_word boolean, piece string, n long")
+     .groupBy("lang", "is_word", "piece").agg(F.sum("n").alias("n")).write.parquet(f"{path}/counts"))
+    counted = spark.read.parquet(f"{path}/counts")
+    totals = {(r.lang, r.is_word): r.n for r in
+              counted.groupBy("lang", "is_word").agg(F.sum("n").alias("n")).collect()}
+    languages = sorted({lang for lang, _ in totals})
+    n_words = max(WORDS, _WORDS_BY_ROOT * math.isqrt(
+        max((n for (_, is_word), n in totals.items() if is_word), default=0)))
     best = Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "piece")
     top = (counted.withColumn("place", F.row_number().over(best))
-           .where(F.col("place") <= F.when(F.col("is_word"), WORDS).otherwise(GRAMS))
-           .where(F.col("place") <= max(WORDS, GRAMS)).collect())
-    languages = sorted({r.lang for r in top})
+           .where(F.col("place") <= F.when(F.col("is_word"), n_words).otherwise(GRAMS))
+           .where(F.col("place") <= max(n_words, GRAMS)).select("is_word", "piece").distinct())
+    # A piece that one language keeps needs its count in all of them.
+    rows = counted.join(top, ["is_word", "piece"]).collect()
     (words, word_scores), (grams, gram_scores) = (
-        _frequencies([r for r in top if r.is_word == w], languages) for w in (True, False))
+        _frequencies([r for r in rows if r.is_word == w], languages,
+                     [totals.get((lang, w), 0) for lang in languages]) for w in (True, False))
     return LanguageModel(languages, {w: i for i, w in enumerate(words)},
                          {g: len(words) + i for i, g in enumerate(grams)},
                          np.vstack([word_scores, gram_scores]))

@@ -166,6 +166,15 @@ def test_languages(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_words_keep_their_counts_in_every_language(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "WORDS", 4)
+    monkeypatch.setattr(language_id, "_WORDS_BY_ROOT", 0, raising=False)
+    # "berlin" is the fifth word of x, but more frequent there than in y, where it is the first.
+    rows = [("lorem dolor amet magna " * 100 + "berlin " * 90, "x"), (sentence(5, 100) + " berlin" * 10, "y")]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert "berlin" in model.words and model.predict("Berlin")[0] == "x"
+
+
 def test_quality_scorer_learns_from_votes(spark):
     good = [(i, sentence(i, 80), 1, 0) for i in range(200)]
     loud = [(1000 + i, sentence(i, 80).upper().replace(" ", "!! "), 0, 0) for i in range(60)]
