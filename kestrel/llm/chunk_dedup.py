@@ -1,9 +1,12 @@
 """Removing passages that documents share, by content-defined chunking.
 
-A gear hash rolls over the bytes of a text; where its top bits are zero, the
-text is cut at the next white space.  Cuts depend on the last 16 bytes only,
-so an insertion moves the chunks around it and no others, and a passage
-copied into another text falls into the same chunks but for its ends.
+A gear hash rolls over the bytes of a text.  Of every ``WINDOW`` neighbouring
+places where a word starts, the text is cut at the one whose last 16 bytes have
+the lowest hash.  So an insertion moves the chunks around it and no others, and
+a passage copied into another text falls into the same chunks but for less than
+a window and 16 bytes at its start and a window at its end.  What is left of 51
+words always reaches 20.  In scripts written without blanks, such as Chinese, a
+text can be cut before each character, and two characters count as a word.
 
 A chunk is repeated if it occurs earlier in its document or in a document of
 a smaller id.  Short chunks repeat by chance, so only runs of repeated chunks
@@ -22,25 +25,53 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from kestrel.llm.texts import small_batches
 
-#: Bits of the hash that are zero at a cut: one cut in 32 bytes.
-CUT_BITS = 5
+#: Neighbouring word starts of which one is a cut: a chunk has six words on average.
+WINDOW = 11
 #: A random 16-bit number for each byte value.
 _GEAR = np.random.default_rng(11).integers(0, 1 << 16, 256, dtype=np.uint16)
 _BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
+#: By the first two bytes of a character: scripts written without blanks (Thai
+#: and Lao, Burmese, Khmer, kana and Chinese characters).
+_UNSPACED = np.zeros(1 << 16, bool)
+for _first, _last in ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xF0A0, 0xF0B3)):
+    _UNSPACED[_first:_last + 1] = True
+
+
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Whether a character of a script without blanks starts at each byte but the last."""
+    return _UNSPACED[data[:-1].astype(np.uint16) << np.uint16(8) | data[1:]]
+
+
+def count_words(text: bytes) -> int:
+    """Blank-separated words, and one for two characters of scripts without blanks."""
+    words = len(text.split())
+    return words if text.isascii() else words + int(_unspaced(np.frombuffer(text, np.uint8)).sum()) // 2
+
 
 def cuts(text: bytes) -> list[int]:
     """Where the chunks of a text end."""
     data = np.frombuffer(text, np.uint8)
+    blank = _BLANK[data]
+    starts = blank[:-1] & ~blank[1:]
+    if not text.isascii():
+        starts[:-1] |= _unspaced(data)[1:]
+    places = np.flatnonzero(starts)  # the last byte before each start
+    n = len(places) - WINDOW + 1
+    if n < 1:
+        return [len(text)]
     rolled = _GEAR[data]
     for back in (1, 2, 4, 8):  # sums over 2, 4, 8 and 16 bytes
         shifted = rolled[:-back] << np.uint16(back)
         rolled = rolled.copy()
         rolled[back:] += shifted
-    blanks = np.flatnonzero(_BLANK[data])
-    after = np.searchsorted(blanks, np.flatnonzero(rolled >> np.uint16(16 - CUT_BITS) == 0))
-    ends = (blanks[np.unique(after[after < len(blanks)])] + 1).tolist()
-    return ends if ends and ends[-1] == len(text) else [*ends, len(text)]
+    hashes = rolled[places]
+    lowest, chosen = hashes[:n].copy(), np.arange(n)
+    for step in range(1, WINDOW):  # the last of equal ones
+        other = hashes[step:step + n]
+        lower = np.flatnonzero(other <= lowest)
+        lowest[lower], chosen[lower] = other[lower], lower + step
+    return [*(places[np.unique(chosen)] + 1).tolist(), len(text)]
 
 
 def digests(text: bytes) -> tuple[list[int], list[int]]:
@@ -63,7 +94,7 @@ def without_repeats(text: bytes, shared: set[int], min_words: int) -> tuple[byte
     def close(upto: int) -> None:
         nonlocal removed
         if run_start is not None:
-            words = len(text[run_start:upto].split())
+            words = count_words(text[run_start:upto])
             if words >= min_words:
                 removed += words
             else:

@@ -155,6 +155,20 @@ def test_shared_passages(spark):
     assert found[5].n_removed >= 130
 
 
+def test_every_passage_of_51_words_is_found(spark):
+    def signs(seed, n):
+        return "".join(chr(random.Random(seed * 1000 + i).randint(0x4E00, 0x9FA5)) for i in range(n))
+
+    texts = []
+    for i in range(400):
+        make, blank, n = (signs, "", 102) if i % 4 == 0 else (sentence, " ", 51)
+        passage = make(10_000 + i, n)
+        texts += [blank.join([make(20_000 + 2 * i + k, 40), passage, make(30_000 + 2 * i + k, 40)]) for k in (0, 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in chunk_dedup.drop_shared_passages(docs).collect():
+        assert r.n_removed >= 20 if r.doc.doc_id % 2 else r.kept == r.doc.text
+
+
 def test_languages(spark):
     words = {"x": ["lorem", "dolor", "amet", "magna"], "y": ["øre", "grøt", "måne", "blå"]}
     rows = [(" ".join(random.Random(i).choices(words[k], k=12)), k) for i in range(30) for k in words]
