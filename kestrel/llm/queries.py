@@ -59,7 +59,9 @@ def common_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best inner products of every twentieth vector with all others."""
+    # Rounding down would turn NaN and infinity into numbers.
     scaled = (spark.read.parquet(f"{folder}/embeddings.parquet")
+              .where(vector_search.is_finite(F.col("embedding").cast("array<double>")))
               .select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))
                                             .cast("double")).alias("embedding")))
     found = vector_search.top_k(scaled.where("vec_id % 20 = 0"), scaled, 20)

@@ -93,6 +93,11 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
         yield int(query_ids[i]), ids[left][best], scores[best]
 
 
+def is_finite(vector: F.Column) -> F.Column:
+    """Whether all components are finite numbers; null for a null vector."""
+    return ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+
+
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, id_col: str = "vec_id",
           vector_col: str = "embedding") -> DataFrame:
     """``(query_id, rank, id, score)``: for each query the k candidates of the
@@ -105,9 +110,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, id_col: str =
     """
     def usable(rows: DataFrame) -> DataFrame:
         vector = F.col(vector_col).cast("array<double>")
-        odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
         return rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector")).where(
-            F.col("id").isNotNull() & F.col("vector").isNotNull() & ~odd)
+            F.col("id").isNotNull() & is_finite(F.col("vector")))
 
     spark, state = candidates.sparkSession, run_dir(candidates.sparkSession, "vector_search")
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))

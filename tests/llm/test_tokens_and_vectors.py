@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kestrel.llm import personal_data, token_store, vector_search
+from kestrel.llm import personal_data, queries, token_store, vector_search
 from kestrel.session import run_dir
 
 
@@ -90,3 +90,14 @@ def test_search_equals_brute_force(spark, monkeypatch):
         scores = values @ values[q]
         order = [i for i in np.lexsort((np.arange(500), -scores)) if i != q][:20]
         assert best == [(i, scores[i]) for i in order]
+
+
+def test_vectors_that_are_not_finite_are_no_neighbours(spark, scratch):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 41)]
+    odd = [(60, [float("inf"), 1.0]), (61, [float("nan"), 99.0]), (62, [1.0, float("-inf")]), (63, [None, 99.0]),
+           (64, None)]
+    spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").write.parquet(
+        f"{scratch}/embeddings.parquet")
+    found = queries.nearest_vectors(spark, scratch).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [
+        (q, i) for q in (20, 40) for i in [i for i in range(40, 0, -1) if i != q][:20]]
