@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import (chunk_dedup, decontamination, language_id, line_dedup, mixing,
-                         personal_data, quality, simhash, token_store, vector_search)
+from kestrel.llm import (chunk_dedup, decontamination, language_id, line_dedup, merkle, mixing,
+                         personal_data, quality, simhash, spelling, token_store, vector_search)
 from kestrel.session import run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -115,3 +115,22 @@ def good_documents(spark: SparkSession, folder: str) -> DataFrame:
     scorer = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return quality.judge(docs, scorer, ["doc_id"]).where(
         F.col("badness") <= quality.THRESHOLD).select("doc.doc_id", "badness")
+
+
+def verified_copy(docs: DataFrame, copy_col: str) -> DataFrame:
+    """Which rows of a copy of ``docs`` still are what the manifest of the
+    originals says; ``copy_col`` holds the copy's text."""
+    def digest(text: str) -> F.Column:
+        return merkle.row_digest([F.col(c) for c in ("doc_id", "source", "lang", "n_chars", text)])
+
+    rows = docs.select("doc_id", "lang", digest("text").alias("leaf"), digest(copy_col).alias("copy"))
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    return (merkle.prove(rows)
+            .select("doc.doc_id", "doc.leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                    merkle.fold(F.col("doc.copy"), F.col("proof")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """The words of all texts, each with the more frequent word it may stand for."""
+    return spelling.group_variants(spelling.count_words(docs))
