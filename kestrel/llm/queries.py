@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import (chunk_dedup, decontamination, language_id, line_dedup, merkle, mixing,
-                         personal_data, quality, simhash, spelling, token_store, vector_search)
+                         personal_data, quality, secrets, simhash, spelling, token_store, vector_search)
 from kestrel.session import run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -33,18 +33,19 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc.doc_id", "n_chunks", "n_removed", F.col("kept").alias("text"))
 
 
+def _span_text(spans: str | F.Column) -> F.Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data."""
-    def text(spans: str) -> F.Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     def count(kind: str) -> F.Column:
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     found = personal_data.find_personal_data(docs, ["doc_id"])
     return found.select("doc.doc_id", *map(count, personal_data.KINDS),
-                        F.sha2(text("base"), 256).alias("base_sha256"), text("spans").alias("spans"))
+                        F.sha2(_span_text("base"), 256).alias("base_sha256"), _span_text("spans").alias("spans"))
 
 
 def common_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,3 +135,19 @@ def verified_copy(docs: DataFrame, copy_col: str) -> DataFrame:
 def spelling_variants(docs: DataFrame) -> DataFrame:
     """The words of all texts, each with the more frequent word it may stand for."""
     return spelling.group_variants(spelling.count_words(docs))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, and how many of them look live.
+
+    A source owns its documents, each of which stands for a repository."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
+    found = secrets.find_secrets(docs, ["doc_id"], owner_col="source", repo_col="doc_id")
+    base = F.filter("spans", lambda s: s["kind"] != secrets.LONE_KEY)
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc.doc_id", *map(count, secrets.KINDS), F.sha2(_span_text(base), 256).alias("base_sha256"),
+                        _span_text("spans").alias("spans"),
+                        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))

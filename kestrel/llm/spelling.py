@@ -77,28 +77,35 @@ class PositionIndex:
             for p, letter in enumerate(word):
                 self._places[letter][p + 1] |= bit
 
-    def near(self, word: str, lengths: Sequence[int], other_start: int = 0) -> int:
+    def near(self, word: str, lengths: Sequence[int], differ_by: int = 0) -> int:
         """The words of some ``lengths`` that are one error away from ``word``.
 
-        With ``other_start``, only those that differ in that many first letters.
+        With ``differ_by``, only those that differ in that many first letters.
         """
-        size, places = len(word), self._places
+        size = len(word)
         if size > self._longest + 1:
             return 0
         same, replaced, inserted, deleted, alike = self._all, 0, 0, 0, 0
-        for p, letter in enumerate(word):
-            if p == other_start:
-                alike = same if p else 0
-            row = places.get(letter, self._none)
-            here = row[p + 1]
+        for p, letter in enumerate(word, 1):
+            row = self._places.get(letter, self._none)
             # An inserted letter moves the other word's letters one place on, a deleted one back.
-            inserted = (inserted | same) & row[p + 2]
-            deleted = deleted & row[p] | same
-            replaced = replaced & here | same & ~here
-            same &= here
+            if same:
+                here = row[p]
+                inserted = (inserted | same) & row[p + 1]
+                deleted = deleted & row[p - 1] | same
+                replaced = replaced & here | same & ~here
+                same &= here
+                if p == differ_by:
+                    alike = same
+            else:
+                inserted &= row[p + 1]
+                deleted &= row[p - 1]
+                replaced &= row[p]
+                if not (inserted or deleted or replaced):
+                    return 0
         found = 0
         for length in lengths:
-            ends = {size: replaced, size + 1: inserted | same, size - 1: deleted}.get(length, 0)
+            ends = (deleted, replaced, inserted | same)[length - size + 1] if abs(length - size) < 2 else 0
             found |= ends & self._lengths.get(length, 0)
         return found & ~alike
 
@@ -109,14 +116,18 @@ def near_in_group(words: Sequence[tuple[int, str]], others: Sequence[tuple[int,
     most frequent of them with its count.
 
     Both hold ``(count, word)`` of a group whose shorter words have ``size``
-    letters.  Of words grouped by their last half, those that share the first
-    half too are left to the other group.
+    letters.  Only the half that the group does not share is compared.  Of words
+    grouped by their last half, those that share the first half too are left to
+    the other group.
     """
+    first = size // 2
+    own = slice(None, first - size) if by_end else slice(first, None)
+    short, long = (first, first + 1) if by_end else (size - first, size - first + 1)
     others = sorted(others, key=lambda w: (-w[0], w[1]))
-    index = PositionIndex([w for _, w in others])
+    index = PositionIndex([w[own] for _, w in others])
     for _, word in words:
-        found = index.near(word, (size, size + 1) if len(word) == size else (size,),
-                           size // 2 if by_end else 0)
+        found = index.near(word[own], (short, long) if len(word) == size else (short,),
+                           first if by_end else 0)
         if found:
             n, best = others[(found & -found).bit_length() - 1]
             yield word, found.bit_count(), n, best
