@@ -16,10 +16,10 @@ task retries cannot leave half a page behind.
 from __future__ import annotations
 
 import os
-import struct
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import normalize
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +35,15 @@ BLOCK = 256
 #: Ids after which a page is closed.
 PAGE_IDS = 262_144
 _PERCENTILE = 90
-#: Distinct words whose ids a task remembers, and the longest of them in bytes.
-_KNOWN_WORDS, _KNOWN_BYTES = 400_000, 64
+#: Distinct words after which an encoder starts anew, and the longest of them in bytes.
+_KNOWN_WORDS, _KNOWN_BYTES = 300_000, 64
 #: ASCII signs that stand together after a word; an apostrophe may begin an ending such as "'s".
 _SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: How byte-level vocabularies write bytes: printable ones as themselves, the rest from U+0100 on.
-_BYTE_SIGNS = {b: 256 + n for n, b in enumerate((*range(33), *range(127, 161), 173))}
+_UNPRINTED = [*range(33), *range(127, 161), 173]
+_BYTE_SIGNS = [chr(256 + _UNPRINTED.index(b) if b in _UNPRINTED else b) for b in range(256)]
+#: A-Z before a character from U+0300 on, where combining accents begin.
+_ACCENTED_CAPITAL = re.compile(rb"[A-Z][\xcc-\xf4]")
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -90,62 +93,94 @@ def unpack(page: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
     return ids.reshape(-1)[start - first * BLOCK:stop - first * BLOCK]
 
 
-def _id_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _run(word: bytes) -> str:
+    """A word that is one run of letters, written as the tokenizer's model reads
+    it: normalized, in lower case, one sign for each byte.  Nothing for others."""
+    if word.isalpha():  # ASCII letters only
+        return word.decode().lower()
+    letters = word.decode()
+    if not is_normalized("NFC", letters):
+        letters = normalize("NFC", letters)
+    if not letters.islower():
+        letters = "".join(map(str.lower, letters))
+    return "".join(map(_BYTE_SIGNS.__getitem__, letters.encode())) if letters.isalpha() else ""
 
 
-def _letters(word: bytes) -> str:
-    """The word as the tokenizer sees it, or nothing if it has more than letters."""
-    text = word.decode()
-    text = text.lower() if word.isascii() else "".join(map(str.lower, normalize("NFC", text)))
-    return text if text.isalpha() else ""
+class WordEncoder:
+    """Turns texts into ids, as little-endian 32-bit integers.
 
-
-class _WordIds(dict):
-    """The ids of words, as little-endian 32-bit integers, made when first asked for."""
+    For byte-level tokenizers that ignore case, drop white space and keep
+    letters apart from signs: a text's ids are those of its words.  Each word is
+    encoded when first met, together with the other new ones of its batch.  Once
+    very many are known, it starts anew, but takes over those of last time that
+    occur again.
+    """
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._model = self._tokenizer.model
-
-    def __missing__(self, word: bytes) -> bytes:
-        bare = word.rstrip(_SIGNS)
-        letters = _letters(bare)
-        if letters and len(bare) < len(word):
-            made = self[bare] + self[word[len(bare):]]
-        elif letters:  # one run, which the tokenizer would not split
-            run = letters if letters.isascii() else (
-                letters.encode().decode("latin-1").translate(_BYTE_SIGNS))
-            made = _id_bytes([token.id for token in self._model.tokenize(run)])
-        else:
-            made = _id_bytes(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids)
-        if len(word) <= _KNOWN_BYTES:
-            if len(self) >= _KNOWN_WORDS:
-                self.clear()
-            self[word] = made
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._whole = Tokenizer.from_file(tokenizer_file)
+        # Runs of letters come normalized, with blanks between them.
+        self._runs = Tokenizer.from_file(tokenizer_file)
+        self._runs.normalizer = normalizers.Sequence([])
+        self._runs.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        suffix = self._runs.model.end_of_word_suffix
+        self._ends = np.zeros(self._runs.get_vocab_size(), bool)
+        self._ends[[i for token, i in self._runs.get_vocab().items() if token.endswith(suffix)]] = True
+        self._known: dict[bytes, bytes] = {}
+        self._before: dict[bytes, bytes] = {}
+        self._signs: dict[bytes, bytes] = {b"": b""}
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        texts = [self._words(text) for text in texts]
+        if len(self._known) >= _KNOWN_WORDS:
+            self._before, self._known = self._known, {}
+        new = set().union(*texts) - self._known.keys()
+        self._learn(new)
+        made = [b"".join(map(self._known.__getitem__, words)) for words in texts]
+        for word in new:
+            if len(word) > _KNOWN_BYTES:
+                del self._known[word]
         return made
 
+    @staticmethod
+    def _words(text: bytes) -> list[bytes]:
+        # Capitals stay where it matters: "<|" may begin a special token, and a small
+        # letter may take up an accent that its capital cannot.
+        if b"<|" in text or not text.isascii() and _ACCENTED_CAPITAL.search(text):
+            return text.split()
+        return text.lower().split()
+
+    def _learn(self, words: set[bytes]) -> None:
+        runs, waiting = [], []
+        for word in words:
+            if word in self._before:
+                self._known[word] = self._before[word]
+                continue
+            bare = word.rstrip(_SIGNS)
+            if run := _run(bare):
+                signs = word[len(bare):]
+                if signs not in self._signs:
+                    self._signs[signs] = self._encode(signs)
+                runs.append(run)
+                waiting.append((word, self._signs[signs]))
+            else:
+                self._known[word] = self._encode(word)
+        ids = np.array(self._runs.encode(" ".join(runs), add_special_tokens=False).ids, "<u4")
+        data, start = ids.tobytes(), 0
+        for (word, signs), end in zip(waiting, (4 * np.flatnonzero(self._ends[ids]) + 4).tolist(), strict=True):
+            self._known[word] = data[start:end] + signs
+            start = end
+
+    def _encode(self, word: bytes) -> bytes:
+        return np.array(self._whole.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer_file: str) -> Callable[[bytes], bytes]:
-    """A function from a text to its ids as little-endian 32-bit integers.
 
-    For byte-level tokenizers that ignore case, drop white space and keep
-    letters apart from signs: a text's ids are those of its words, so each
-    distinct word is encoded once.  Tasks that follow each other in one Python
-    worker share what is known.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    ids_of = _WordIds(tokenizer_file).__getitem__
-
-    def encode(text: bytes) -> bytes:
-        # "<|" may begin a special token, which is matched letter by letter.
-        return b"".join(map(ids_of, (text if b"<|" in text else text.lower()).split()))
-
-    return encode
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """An encoder that the tasks of one Python worker share."""
+    return WordEncoder(tokenizer_file)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2,
@@ -178,8 +213,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         for batch in batches:
             kind = batch.column("id").type
             texts = batch.column("text").cast(pa.binary()).to_pylist()
-            for name, text in zip(batch.column("id").to_pylist(), texts, strict=True):
-                parts.append(encode(text or b"") + end)
+            encoded = encode([text or b"" for text in texts])
+            for name, ids in zip(batch.column("id").to_pylist(), encoded, strict=True):
+                parts.append(ids + end)
                 names.append(name)
                 size += len(parts[-1]) // 4
                 if size >= PAGE_IDS:

@@ -5,7 +5,7 @@ import os
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from kestrel.llm import personal_data, queries, token_store, vector_search
@@ -21,6 +21,9 @@ def test_packed_ids_come_back(ids, data):
     assert token_store.unpack(page, a, b).tolist() == ids[a:b]
 
 
+_tokenizers: dict = {}
+
+
 def test_token_files_round_trip(spark, monkeypatch):
     from tokenizers import Tokenizer
 
@@ -42,6 +45,29 @@ def test_token_files_round_trip(spark, monkeypatch):
     assert sorted(bytes(r.ids) for r in found) == sorted(expected)
 
 
+@pytest.fixture(scope="module")
+def tokenizer_file():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+@settings(max_examples=1500, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(text=st.one_of(st.text(max_size=30), st.text("HhTAaÉéΣσİIi.,'|<1 \n\u0331\u0301\u0307\u0323ǅßﬁ한", max_size=20)))
+def test_words_have_the_ids_of_the_whole_text(tokenizer_file, text):
+    from tokenizers import Tokenizer
+
+    if tokenizer_file not in _tokenizers:
+        _tokenizers[tokenizer_file] = Tokenizer.from_file(tokenizer_file)
+    ids = np.frombuffer(token_store.word_encoder(tokenizer_file)([text.encode()])[0], "<u4")
+    assert ids.tolist() == _tokenizers[tokenizer_file].encode(text, add_special_tokens=False).ids
+
+
+def test_words_are_encoded_alike_when_met_again(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(token_store, "_KNOWN_WORDS", 3)
+    encoder = token_store.WordEncoder(tokenizer_file)
+    for text in (b"one two, three", b"", b"four one " + b"y" * 100, b"two, Five!", b"one one two two,"):
+        assert encoder([text, b"one"]) == token_store.WordEncoder(tokenizer_file)([text, b"one"])
+
+
 @pytest.fixture(scope="module")
 def tagger():
     return personal_data.default_tagger()
