@@ -13,18 +13,20 @@ a reviewer have an opinion is no example of a fine text, so it has no part in th
 weights for abuse; those for other languages come from reviewers' labels.
 
 The scorer is fitted on a sample of at most ``SAMPLE`` documents, chosen by a
-hash of their text.  It judges whole texts of all documents.
+hash of id and text, half of it for documents that reviewers judged.  It judges whole texts of all documents.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, ByteType, DoubleType, StructField, StructType
@@ -193,20 +195,52 @@ def features(different: list[bytes], shape: list[float]) -> tuple[np.ndarray, np
             np.concatenate([times * scale(different), np.ones(len(own))]).astype(np.float32))
 
 
+def _fit(table: pa.Table) -> LinearScorer:
+    """A scorer from the votes, words, shapes and reviewers' labels of documents."""
+    table = table.sort_by([("id", "ascending"), ("draw", "ascending")])
+    votes = np.array(table["votes"].to_pylist(), np.int8).reshape(-1, ABUSE.stop)
+    broken, toxic = (np.array([NO_OPINION if x is None else int(x == bad) for x in
+                               table[name].to_pylist()], np.int8)
+                     for name, bad in (("quality", 0), ("toxic", 1)))
+    rows = [features(words.as_py().split(), shape.as_py())
+            for words, shape in zip(table["words"], table["shape"])]
+    for_broken = fit_weights(rows, label_model(np.column_stack([votes[:, BROKEN], broken])))
+    on_abuse = np.column_stack([votes[:, ABUSE], toxic])
+    heard = (on_abuse != NO_OPINION).any(axis=1)
+    rows = [row for row, known in zip(rows, heard) if known]
+    return LinearScorer(for_broken, fit_weights(rows, label_model(on_abuse[heard])))
+
+
+def _sample(docs: DataFrame, labels: DataFrame | None, id_col: str, text_col: str, size: int) -> DataFrame:
+    """``(id, draw, text, quality, toxic)`` of up to ``size`` documents with a text.  If
+    there are ``labels``, half the places are for documents that have one."""
+    rows = docs.where(F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("draw"))
+    drawn = rows.select("id", "draw").distinct()
+    if labels is None:
+        chosen = drawn.select("draw", F.lit(None).cast("int").alias("quality"), F.lit(None).cast("int").alias("toxic"))
+        chosen = chosen.orderBy("draw").limit(size)
+    else:
+        judged = labels.groupBy(F.col(id_col).alias("id")).agg(
+            F.min("quality").alias("quality"), F.max("toxic").alias("toxic"), F.lit(True).alias("known"))
+        drawn = drawn.join(judged, "id", "left").select("draw", "quality", "toxic", F.col("known").isNotNull().alias("known"))
+        halves = [drawn.where(which).orderBy("draw").limit(size // 2).drop("known")
+                  for which in (F.col("known"), ~F.col("known"))]
+        chosen = halves[0].unionByName(halves[1])
+    # No more than ``size`` rows of three numbers.
+    return rows.join(F.broadcast(chosen), "draw").dropDuplicates(["draw"])
+
+
 def train(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id",
-          text_col: str = "text") -> LinearScorer:
-    """A scorer fitted on a sample of ``docs``.
+          text_col: str = "text", sample: int = SAMPLE) -> LinearScorer:
+    """A scorer fitted on up to ``sample`` documents of ``docs``.
 
     ``labels`` may have reviewers' judgements ``quality`` (0 is bad) and
-    ``toxic`` (1 is bad) for some ids.  An empty table gives a scorer that
-    rejects nothing.
+    ``toxic`` (1 is bad) for some ids.  Half of the sample is kept for judged
+    documents, however few they are among all.  Repeated rows count once.  An
+    empty table gives a scorer that rejects nothing.  One task does the fitting, on
+    the different words of the sample.
     """
-    rows = docs.where(F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-        F.xxhash64(id_col, text_col).alias("draw"))
-    last = rows.select("draw").orderBy("draw").limit(SAMPLE).agg(F.max("draw")).first()[0]
-    sample = rows.where(F.col("draw") <= F.lit(last)).limit(SAMPLE)
-
     def start():
         def work(texts: list[bytes | None]) -> list:
             read = [read_text(t) for t in texts]
@@ -214,38 +248,27 @@ def train(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_i
                     [shape for _, shape in read]]
         return work
 
-    # The driver gets different words, which take less room than their buckets.
-    rows = map_texts(sample, "text", ["id"], StructType(
+    rows = map_texts(_sample(docs, labels, id_col, text_col, sample), "text", ["id", "draw", "quality", "toxic"], StructType(
         [StructField("votes", ArrayType(ByteType())), StructField("words", BinaryType()),
          StructField("shape", ArrayType(DoubleType()))]), start)
-    rows = rows.select("doc.id", "votes", "words", "shape")
-    if labels is None:
-        rows = rows.withColumns({"quality": F.lit(None).cast("int"), "toxic": F.lit(None).cast("int")})
-    else:
-        judged = labels.groupBy(F.col(id_col).alias("id")).agg(F.min("quality").alias("quality"),
-                                                               F.max("toxic").alias("toxic"))
-        rows = rows.join(judged, "id", "left")
-    table = rows.orderBy("id", F.xxhash64("words")).toArrow()
-    votes = np.array(table["votes"].to_pylist(), np.int8).reshape(-1, ABUSE.stop)
-    broken, toxic = (np.array([NO_OPINION if x is None else int(x == bad) for x in
-                               table[name].to_pylist()], np.int8)
-                     for name, bad in (("quality", 0), ("toxic", 1)))
-    rows = [features(words.as_py().split(), shape.as_py())
-            for words, shape in zip(table["words"], table["shape"])]
-    for_broken = fit_weights(rows, label_model(np.column_stack([votes[:, BROKEN], broken])))
-    on_abuse = np.column_stack([votes[:, ABUSE], toxic])
-    heard = (on_abuse != NO_OPINION).any(axis=1)
-    rows = [row for row, known in zip(rows, heard) if known]
-    return LinearScorer(for_broken, fit_weights(rows, label_model(on_abuse[heard])))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [b for b in batches if b.num_rows]:
+            scorer = _fit(pa.Table.from_batches(parts))
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((scorer.broken, scorer.abuse))])], ["weights"])
+
+    fitted = rows.select("doc.*", "votes", "words", "shape").repartition(1).mapInArrow(fit, "weights binary").first()
+    return LinearScorer(*(pickle.loads(fitted[0]) if fitted else [fit_weights([], np.zeros(0))] * 2))
 
 
 def judge(docs: DataFrame, scorer: LinearScorer, keep: list[str], text_col: str = "text") -> DataFrame:
     """The ``keep`` columns as a struct ``doc`` with ``badness``, 0 to 1.
     A null text is judged as an empty one."""
-    shared = docs.sparkSession.sparkContext.broadcast(scorer)
+    shared = docs.sparkSession.sparkContext.broadcast((scorer.broken, scorer.abuse))
 
     def start():
-        return lambda texts: [[shared.value.score(t) for t in texts]]
+        scorer = LinearScorer(*shared.value)
+        return lambda texts: [[scorer.score(t) for t in texts]]
 
     return map_texts(docs, text_col, keep, StructType([StructField("badness", DoubleType())]), start)
 
