@@ -2,7 +2,7 @@
 
 A dump line is ``Name:<html ...>...</html>``.  Pages are cut at the first
 colon, non-articles (empty names or names with ``~``) are dropped, and the
-``href`` of every anchor inside the page's ``bodyContent`` container is read
+``href`` of every anchor inside a ``bodyContent`` container of the page is read
 with a streaming XML parser.  Hrefs become link targets with column
 expressions: URL decoding (raw text kept when decoding fails), then a pattern
 that keeps relative ``.html`` links and takes the file stem.
@@ -10,7 +10,7 @@ that keeps relative ``.html`` links and takes the file stem.
 Two reading dialects are supported:
 
 ``salvage``
-    An ``&`` with a space on both sides is escaped; entities in attribute
+    An ``&`` with a space on both sides is escaped and loses both spaces; entities in attribute
     values are resolved; a page that is not well-formed keeps the links read
     before the first error.  All link targets become vertices.
 
@@ -26,8 +26,6 @@ batches to expat, and everything before and after it stays in the JVM.
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,8 +33,6 @@ from pyspark.sql import functions as F
 SALVAGE = "salvage"
 STRICT = "strict"
 
-_LONE_AMPERSAND = re.compile(r"(?<= )&(?= )")
-
 # Relative link to an .html file: starts with '.', ends in '.html'; the stem
 # after the last '/' is the target and may not contain '~'.
 TARGET_PATTERN = r"(?s)^\..*/([^/~]+)\.html\z"
@@ -65,12 +61,13 @@ def article_filter(records: DataFrame) -> DataFrame:
 def _escape(html: str, dialect: str) -> str:
     if dialect == STRICT:
         return html.replace("&", "&amp;")
-    return _LONE_AMPERSAND.sub("&amp;", html)
+    return html.replace(" & ", "&amp;")
 
 
-def container_hrefs(html: str, dialect: str = SALVAGE) -> tuple[list[str], bool]:
-    """Hrefs of anchors inside the first ``bodyContent`` div, in document
-    order, and whether the page is well-formed XML.
+def container_hrefs(html: str, dialect: str = SALVAGE, first_only: bool = False) -> tuple[list[str], bool]:
+    """Hrefs of anchors inside each ``bodyContent`` div, in document order, and
+    whether the page is well-formed XML.  With ``first_only``, later such divs
+    are left out.
 
     Tag names and the id value ignore case; the attribute names ``id`` and
     ``href`` must match exactly.  Links read before a parse error are
@@ -100,7 +97,7 @@ def container_hrefs(html: str, dialect: str = SALVAGE) -> tuple[list[str], bool]
         if state["depth"] > 0:
             state["depth"] -= 1
             if state["depth"] == 0:
-                state["done"] = True
+                state["done"] = first_only
 
     # The page is already text: its own encoding declaration must not apply.
     parser = expat.ParserCreate(encoding="utf-8")
@@ -113,14 +110,14 @@ def container_hrefs(html: str, dialect: str = SALVAGE) -> tuple[list[str], bool]
     return hrefs, True
 
 
-def _href_batches(dialect: str):
+def _href_batches(dialect: str, first_only: bool):
     def parse(batches):
         for batch in batches:
             pages = batch.column("page")
             htmls = batch.column("html").to_pylist()
             all_hrefs, flags = [], []
             for html in htmls:
-                hrefs, ok = container_hrefs(html or "", dialect)
+                hrefs, ok = container_hrefs(html or "", dialect, first_only)
                 all_hrefs.append(hrefs)
                 flags.append(ok)
             yield pa.RecordBatch.from_arrays(
@@ -131,7 +128,7 @@ def _href_batches(dialect: str):
 
 
 def extract_hrefs(articles: DataFrame, dialect: str = SALVAGE,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, first_only: bool = False) -> DataFrame:
     """One row per record: ``(dump_file, page, hrefs, well_formed)``.
 
     Only the three needed columns enter the Python worker; the parser runs
@@ -146,7 +143,7 @@ def extract_hrefs(articles: DataFrame, dialect: str = SALVAGE,
     if partitions:
         articles = articles.repartition(partitions)
     return (articles
-            .mapInArrow(_href_batches(dialect),
+            .mapInArrow(_href_batches(dialect, first_only),
                         "dump_file string, page string, hrefs array<string>, "
                         "well_formed boolean"))
 

@@ -93,7 +93,7 @@ def latest_per_key(observations: DataFrame,
     reduced map-side instead of landing whole in one task."""
     best = F.max(F.struct("received_at", "value_num", "source_file")).alias("best")
     return (observations.groupBy(*keys).agg(best)
-            .select(*keys, "best.value_num", "best.received_at", "best.source_file"))
+            .select(*keys, *[f"best.{c}" for c in ("value_num", "received_at", "source_file") if c not in keys]))
 
 
 def station_coverage(observations: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from kestrel import fs
 from kestrel.operators import links as lk
 from kestrel.operators import ordering
 from kestrel.operators import pagerank as pr
-from kestrel.plans.common import job_dir
+from kestrel.operators import related
+from kestrel.plans.common import job_dir, materialize
 from kestrel.session import shared_dir
 from kestrel.sources import sinks
 from kestrel.sources.tables import read_page_dump, table_path
@@ -59,9 +60,9 @@ def article_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_hrefs(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw hrefs inside each article's body container, counted per page."""
+    """Raw hrefs inside each article's first body container, counted per page."""
     articles = lk.article_filter(lk.page_records(read_page_dump(spark, folder)))
-    return lk.href_counts(lk.extract_hrefs(articles, lk.SALVAGE))
+    return lk.href_counts(lk.extract_hrefs(articles, lk.SALVAGE, first_only=True))
 
 
 def link_graph_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,6 +151,13 @@ def click_distance(spark: SparkSession, folder: str) -> DataFrame:
     return lk.click_distances(vertices, edges, f"{out}/reached")
 
 
+def related_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write, for every page, the ten pages most often linked from the same places."""
+    _, edges, out = _graph(spark, folder, "related_pages")
+    found = related.related_pages(edges, f"{out}/state")
+    return materialize(found.select("page", "pos", "related", "n_common", "score"), f"{out}/related")
+
+
 def _top_pages(spark: SparkSession, folder: str, job: str, dialect: str, mode: str,
                style: str, k: int) -> DataFrame:
     vertices, edges, out = _graph(spark, folder, job, dialect)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import ordering, readings as rd, stations as st
+from kestrel.operators import keyed, ordering, readings as rd, stations as st
 from kestrel.plans.common import job_dir, materialize
 from kestrel.sources import sinks
 from kestrel.sources.tables import read_readings
@@ -186,18 +186,14 @@ GROUP BY source_file
             "source_file, received_at")
 
 
-def readings_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the readings into the keyed table one delivery round at a time
-    (the yearly files, then each round of update files), latest round first,
-    apply one round a second time, and return the table.
+def _merge_rounds(spark: SparkSession, folder: str, out: str, keys: tuple[str, ...]) -> None:
+    """Merge the readings into the keyed table ``out/table`` one delivery round
+    at a time, latest round first, and that round a second time.
 
     The round of a file is the number in its ``-update-NN`` suffix, 0 for a
     main file.  Each merge only appends a delta to the merge-on-read table
     (see ``kestrel.operators.keyed``).
     """
-    from kestrel.operators import keyed
-
-    out = job_dir(spark, "readings_latest_upsert")
     valid, _ = rd.validate_readings(read_readings(spark, folder))
     rounds = F.coalesce(F.regexp_extract("source_file", r"-update-([0-9]+)\.[^/]*$", 1)
                         .try_cast("int"), F.lit(0))
@@ -209,10 +205,24 @@ def readings_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     numbers = sorted((r["round"] for r in staged.select("round").distinct().collect()),
                      reverse=True)
     for n in numbers + numbers[:1]:
-        keyed.merge_latest(staged.where(F.col("round") == n).drop("round"), f"{out}/table")
+        keyed.merge_latest(staged.where(F.col("round") == n).drop("round"), f"{out}/table", keys=keys)
+
+
+def readings_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep one current value per station, day and element, where later
+    deliveries replace earlier ones."""
+    out = job_dir(spark, "readings_latest_upsert")
+    _merge_rounds(spark, folder, out, keyed.KEYS)
     return keyed.read_keyed(spark, f"{out}/table")
 
 
+def readings_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep every value a reading has had, with the time it was current."""
+    out = job_dir(spark, "readings_history")
+    _merge_rounds(spark, folder, out, keyed.VERSION_KEYS)
+    return keyed.read_history(spark, f"{out}/table")
+
+
 READINGS_LATEST_UPSERT_SQL = f"""
 SELECT station_id, obs_date, element,
        arg_max(value_num, (received_at, value_num, source_file)) AS value_num,
@@ -305,3 +315,12 @@ SELECT y.station_id, y.year, y.mean_tmin, y.mean_tmax,
        y.mean_tmin - s.all_tmin AS tmin_anomaly, y.mean_tmax - s.all_tmax AS tmax_anomaly
 FROM y JOIN s USING (station_id)
 """
+
+READINGS_HISTORY_SQL = f"""
+SELECT station_id, obs_date, element, arg_max(value_num, (value_num, source_file)) AS value_num,
+       arg_max(source_file, (value_num, source_file)) AS source_file, received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY station_id, obs_date, element ORDER BY received_at) AS valid_to
+FROM (SELECT station_id, obs_date, element, {_NUMBER} AS value_num, received_at, source_file
+      FROM readings WHERE element IS NOT NULL AND value IS NOT NULL AND {_NUMERIC}) v
+GROUP BY station_id, obs_date, element, received_at
+"""

@@ -66,7 +66,7 @@ def test_container_rules():
             '<Div id="bodycontent"><A href="./Yes.html"/><a HREF="./No.html"/>'
             '<p><a href="./Deep.html"/></p></Div>'
             '<div id="bodyContent"><a href="./Second.html"/></div></html>')
-    hrefs, ok = lk.container_hrefs(html)
+    hrefs, ok = lk.container_hrefs(html, first_only=True)
     assert ok and hrefs == ["./Yes.html", "./Deep.html"]
     hrefs, ok = lk.container_hrefs('<div id="bodyContent"><a href="./A.html"/>&nbsp;<a href="./B.html"/>')
     assert not ok and hrefs == ["./A.html"]
