@@ -14,7 +14,7 @@ from kestrel import fs
 from kestrel.operators import links as lk
 from kestrel.operators import ordering
 from kestrel.operators import pagerank as pr
-from kestrel.operators import related
+from kestrel.operators import reach, related
 from kestrel.plans.common import job_dir, materialize
 from kestrel.session import shared_dir
 from kestrel.sources import sinks
@@ -158,6 +158,18 @@ def related_pages(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(found.select("page", "pos", "related", "n_common", "score"), f"{out}/related")
 
 
+def mutual_page_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of pages that can all be reached from one another by links."""
+    vertices, edges, out = _graph(spark, folder, "mutual_page_groups")
+    return reach.mutual_groups(vertices, edges, f"{out}/state")
+
+
+def page_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How tightly each page is woven into the link graph."""
+    vertices, edges, out = _graph(spark, folder, "page_core_numbers")
+    return reach.core_numbers(vertices, edges, f"{out}/state")
+
+
 def _top_pages(spark: SparkSession, folder: str, job: str, dialect: str, mode: str,
                style: str, k: int) -> DataFrame:
     vertices, edges, out = _graph(spark, folder, job, dialect)
