@@ -202,8 +202,17 @@ def _fit(table: pa.Table) -> LinearScorer:
     broken, toxic = (np.array([NO_OPINION if x is None else int(x == bad) for x in
                                table[name].to_pylist()], np.int8)
                      for name, bad in (("quality", 0), ("toxic", 1)))
-    rows = [features(words.as_py().split(), shape.as_py())
-            for words, shape in zip(table["words"], table["shape"])]
+
+    def read() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for words, shape in zip(table["words"], table["shape"]):
+            yield features(words.as_py().split(), shape.as_py())
+
+    # Read twice, as the features that get no weight take most of the room.
+    seen = np.zeros(BUCKETS, np.int32)
+    for buckets, _ in read():
+        np.add.at(seen, buckets, 1)
+    common = seen >= _MIN_DOCS
+    rows = [(buckets[common[buckets]], values[common[buckets]]) for buckets, values in read()]
     for_broken = fit_weights(rows, label_model(np.column_stack([votes[:, BROKEN], broken])))
     on_abuse = np.column_stack([votes[:, ABUSE], toxic])
     heard = (on_abuse != NO_OPINION).any(axis=1)

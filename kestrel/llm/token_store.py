@@ -36,7 +36,7 @@ BLOCK = 256
 PAGE_IDS = 262_144
 _PERCENTILE = 90
 #: Distinct words after which an encoder starts anew, and the longest of them in bytes.
-_KNOWN_WORDS, _KNOWN_BYTES = 300_000, 64
+_KNOWN_WORDS, _KNOWN_BYTES = 100_000, 64
 #: ASCII signs that stand together after a word; an apostrophe may begin an ending such as "'s".
 _SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: How byte-level vocabularies write bytes: printable ones as themselves, the rest from U+0100 on.
