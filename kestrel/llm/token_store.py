@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 from unicodedata import is_normalized, normalize
 
 import numpy as np
@@ -37,6 +38,8 @@ PAGE_IDS = 262_144
 _PERCENTILE = 90
 #: Distinct words after which an encoder starts anew, and the longest of them in bytes.
 _KNOWN_WORDS, _KNOWN_BYTES = 100_000, 64
+#: New words that are encoded together; the tokenizer needs much memory for each.
+_AT_ONCE = 4096
 #: ASCII signs that stand together after a word; an apostrophe may begin an ending such as "'s".
 _SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: How byte-level vocabularies write bytes: printable ones as themselves, the rest from U+0100 on.
@@ -137,7 +140,8 @@ class WordEncoder:
         if len(self._known) >= _KNOWN_WORDS:
             self._before, self._known = self._known, {}
         new = set().union(*texts) - self._known.keys()
-        self._learn(new)
+        for some in batched(new, _AT_ONCE):
+            self._learn(some)
         made = [b"".join(map(self._known.__getitem__, words)) for words in texts]
         for word in new:
             if len(word) > _KNOWN_BYTES:
@@ -152,7 +156,7 @@ class WordEncoder:
             return text.split()
         return text.lower().split()
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: tuple[bytes, ...]) -> None:
         runs, waiting = [], []
         for word in words:
             if word in self._before:
