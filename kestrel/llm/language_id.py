@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,15 @@ _REMEMBERED = 300_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    found = _WORD.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    # The pattern takes numbers such as a half or a circled one for letters.
+    return ["".join(run) for word in found for letters, run in groupby(word, str.isalpha) if letters]
+
+
 def _grams(word: str) -> Iterator[str]:
     marked = f" {word} "
     for n in range(1, LONGEST + 1):
@@ -69,7 +79,7 @@ class LanguageModel:
     def predict(self, text: str) -> tuple[str, float]:
         """The language and its share of the likelihood; ``und`` and 0 for a
         text without letters or a model without languages."""
-        words = Counter(_WORD.findall(text.lower()))
+        words = Counter(words_of(text))
         if not words or not self.languages:
             return UNKNOWN, 0.0
         rows, weights = [], []
@@ -116,7 +126,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
         words: dict[str, Counter] = {}
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                words.setdefault(lang, Counter()).update(_WORD.findall(text.lower()))
+                words.setdefault(lang, Counter()).update(words_of(text))
             if sum(map(len, words.values())) > _REMEMBERED:
                 yield from counts(words)
                 words = {}

@@ -212,3 +212,7 @@ def test_abuse_is_learned_where_only_some_texts_are_labelled(spark):
     new = spark.createDataFrame([(i, text(i)) for i in range(2000, 2160)], "doc_id long, text string")
     judged = quality.judge(new, scorer, ["doc_id"]).collect()
     assert all((r.badness > quality.THRESHOLD) == (r.doc.doc_id % 8 == 0) for r in judged)
+
+
+def test_only_letters_make_words():
+    assert [language_id.words_of(t) for t in ("½ ² ① 7 _", "A½b", "中文 é")] == [[], ["a", "b"], ["中文", "é"]]
