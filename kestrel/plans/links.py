@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel import fs
+from kestrel.operators import closeness
 from kestrel.operators import links as lk
 from kestrel.operators import ordering
 from kestrel.operators import pagerank as pr
@@ -170,6 +171,12 @@ def page_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return reach.core_numbers(vertices, edges, f"{out}/state")
 
 
+def page_closeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How few clicks each page is away from all the others."""
+    vertices, edges, out = _graph(spark, folder, "page_closeness")
+    return closeness.closeness(vertices, edges, f"{out}/state")
+
+
 def _top_pages(spark: SparkSession, folder: str, job: str, dialect: str, mode: str,
                style: str, k: int) -> DataFrame:
     vertices, edges, out = _graph(spark, folder, job, dialect)
