@@ -47,6 +47,31 @@ def read_text_file(spark: SparkSession, path: str) -> str:
     return bytes(data).decode("utf-8")
 
 
+def join_parts(spark: SparkSession, folder: str) -> None:
+    """Turn the part files that a write has just left in ``folder`` into one, in
+    their order.  The bytes are copied in small pieces, never held as a whole."""
+    fs, hpath = _path(spark, folder)
+    parts = sorted((st.getPath() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("part-")),
+                   key=lambda p: (len(p.getName()), p.getName()))
+    if len(parts) < 2:
+        return
+    jvm = spark.sparkContext._jvm
+    joined = jvm.org.apache.hadoop.fs.Path(hpath, "_joined")
+    out = fs.create(joined, True)
+    try:
+        for part in parts:
+            source = fs.open(part)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+    for part in parts:
+        fs.delete(part, False)
+    fs.rename(joined, parts[0])
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the files under ``paths``: names, sizes and
     modification times.  It changes when any input file changes."""

@@ -1,3 +1,5 @@
+import os
+import zlib
 from decimal import Decimal
 
 from hypothesis import given, settings
@@ -68,6 +70,26 @@ def test_prediction_lines_in_order(spark, scratch):
     assert lines == [str(i % 2) for i in range(1, 51)]
 
 
+def test_prediction_file_is_joined_from_sorted_ranges(spark, scratch):
+    preds = spark.range(20_000).selectExpr("id as line_no", "cast(crc32(cast(id as string)) % 2 as int) as prediction")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.write_predictions(preds.repartition(7, "prediction"), f"{scratch}/one")
+        sinks.write_predictions(preds.repartition(7, "prediction"), f"{scratch}/many", single_file=False)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    parts = {which: [f for f in sorted(os.listdir(f"{scratch}/{which}")) if f.startswith("part-")]
+             for which in ("one", "many")}
+    assert len(parts["one"]) == 1 and len(parts["many"]) > 1
+    with open(f"{scratch}/one/{parts['one'][0]}") as file:
+        assert file.read().split() == [str(zlib.crc32(str(i).encode()) % 2) for i in range(20_000)]
+    assert [r.value for r in spark.read.text(f"{scratch}/one").collect()][:3] == [
+        str(zlib.crc32(str(i).encode()) % 2) for i in range(3)]
+    sinks.write_predictions(preds.limit(0), f"{scratch}/none")
+    assert spark.read.text(f"{scratch}/none").count() == 0
+
+
 def test_large_means_keep_their_value(spark):
     from kestrel.functions.numbers import round_half_up
 
