@@ -7,9 +7,10 @@ product that a candidate can still reach.  Few, long segments are tried
 first, then more, shorter ones; only candidates that both let through are
 scored.  The result is exact.
 
-Queries and candidates are packed into blocks, and every block of queries
-meets every block of candidates once.  Pruning starts from a floor that each
-query block finds among its own vectors, which are rows of the table as well.
+Queries and candidates are packed into blocks.  Every block of queries meets
+every block of candidates once, and each such pair is work of its own that any
+task can do.  Pruning starts from a floor that each query finds in the first
+block of candidates.
 """
 
 from __future__ import annotations
@@ -21,35 +22,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.llm.texts import small_batches
 from kestrel.session import run_dir
 
-QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 8192
+#: Vectors in a block, on average.
+QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 4096
+#: Tasks that share the pairs of blocks, at most.
+MOST_TASKS = 10_000
 #: Segments at each resolution, coarse to fine.
 SEGMENTS = (4, 16)
-_PACKED = "dim int, ids binary, vectors binary"
 
 
-def _pack(rows: DataFrame, block: int) -> DataFrame:
-    """Vectors of one length, ``block`` at most, as rows of binary columns."""
+def _blocks(rows: DataFrame, size: int, path: str) -> tuple[DataFrame, int]:
+    """``(block, dim, ids, vectors)``, stored: the vectors of each block and length
+    end to end; and the number of blocks.  A vector's block follows from its id."""
+    spark, n = rows.sparkSession, max(1, -(-rows.count() // size))
+    (rows.groupBy("id").agg(F.min("vector").alias("vector"))
+     .groupBy(F.pmod(F.xxhash64("id"), F.lit(n)).cast("int").alias("block"), F.size("vector").alias("dim"))
+     .agg(F.collect_list(F.struct("id", "vector")).alias("rows"))
+     .select("block", "dim", F.col("rows.id").alias("ids"), F.flatten("rows.vector").alias("vectors"))
+     .write.parquet(path))
+    return spark.read.parquet(path), n
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list[tuple[int, list[float]]]] = {}
-
-        def packed(dim: int) -> pa.RecordBatch:
-            ids, vectors = zip(*waiting.pop(dim))
-            return pa.RecordBatch.from_arrays(
-                [pa.array([dim], pa.int32()), pa.array([np.array(ids, np.int64).tobytes()]),
-                 pa.array([np.array(vectors, np.float64).tobytes()])], ["dim", "ids", "vectors"])
-
-        for batch in batches:
-            for name, vector in zip(batch.column("id").to_pylist(), batch.column("vector").to_pylist()):
-                waiting.setdefault(len(vector), []).append((name, vector))
-                if len(waiting[len(vector)]) == block:
-                    yield packed(len(vector))
-        for dim in list(waiting):
-            yield packed(dim)
 
-    return rows.mapInArrow(run, _PACKED)
+def _matrix(batch: pa.RecordBatch, row: int, ids: str, vectors: str) -> tuple[np.ndarray, np.ndarray]:
+    names = batch.column(ids)[row].values.to_numpy()
+    return names, batch.column(vectors)[row].values.to_numpy().reshape(len(names), -1)
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -69,17 +67,24 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
-def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-                 k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def kth_scores(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+               k: int) -> np.ndarray:
+    """Each query's k-th highest score among the vectors other than its own, which
+    no worse candidate needs to be compared with; -inf if there are fewer."""
+    if len(ids) < k:
+        return np.full(len(query_ids), -np.inf)
+    scores = queries @ vectors.T
+    scores[query_ids[:, None] == ids[None, :]] = -np.inf
+    return np.partition(scores, -k, axis=1)[:, -k]
+
+
+def search_block(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray,
+                 vectors: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The k best candidates of each query within one block, as (query, ids,
-    scores).  Candidates that cannot be among a query's k best may be left out."""
+    scores).  Candidates that score below the query's floor may be left out."""
     norms, query_norms = (vectors ** 2).sum(axis=1), (queries ** 2).sum(axis=1)
     levels = [(segment_statistics(queries, s), segment_statistics(vectors, s)) for s in SEGMENTS]
     squares = [(a ** 2).sum(axis=1) for _, a in levels]
-    known = queries @ queries.T
-    known[query_ids[:, None] == query_ids[None, :]] = -np.inf
-    enough = len(queries) > k
-    floors = np.partition(known, -k, axis=1)[:, -k] if enough else np.full(len(queries), -np.inf)
     for i, query in enumerate(queries):
         # distance^2 = norms + query norm - 2 score, and the statistics bound it from below.
         slack = 1e-9 * (norms + query_norms[i]) + 1e-9
@@ -105,30 +110,52 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, id_col: str =
 
     Ids are integers.  Rows without id, null vectors and vectors with a null
     or non-finite component take no part; a vector meets only vectors of its
-    own length.  Scores are doubles, exact where all components are integers
-    and no sum exceeds 2^53.
+    own length.  Of rows that share an id, in either table, the one with the
+    smallest vector counts, once.  A query need not be a candidate.  An empty
+    table gives no rows.  Scores are doubles, exact where all components are
+    integers and no sum exceeds 2^53.
     """
     def usable(rows: DataFrame) -> DataFrame:
         vector = F.col(vector_col).cast("array<double>")
-        return rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector")).where(
+        return small_batches(rows).select(F.col(id_col).cast("long").alias("id"), vector.alias("vector")).where(
             F.col("id").isNotNull() & is_finite(F.col("vector")))
 
     spark, state = candidates.sparkSession, run_dir(candidates.sparkSession, "vector_search")
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    _pack(usable(queries).repartition(blocks), QUERY_BLOCK).write.parquet(f"{state}/queries")
-    _pack(usable(candidates), CANDIDATE_BLOCK).write.parquet(f"{state}/candidates")
-    # The query set against all rows, block by block.
-    asked = spark.read.parquet(f"{state}/queries").toDF("query_dim", "query_ids", "query_vectors")
-    met = (spark.read.parquet(f"{state}/candidates").crossJoin(asked)
-           .where(F.col("dim") == F.col("query_dim")))
+    asked, n_asked = _blocks(usable(queries), QUERY_BLOCK, f"{state}/queries")
+    given, n_given = _blocks(usable(candidates), CANDIDATE_BLOCK, f"{state}/candidates")
+    columns = ["query_block", "dim", "query_ids", "query_vectors"]
+
+    def with_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            floors = []
+            for row in range(batch.num_rows):
+                own, a = _matrix(batch, row, "query_ids", "query_vectors")
+                found = np.full(len(own), -np.inf)
+                if batch.column("ids")[row].is_valid:
+                    found = kth_scores(own, a, *_matrix(batch, row, "ids", "vectors"), k)
+                floors.append(found)
+            yield pa.RecordBatch.from_arrays(
+                [*map(batch.column, columns), pa.array(floors, pa.list_(pa.float64()))], [*columns, "floors"])
+
+    schema = "query_block int, dim int, query_ids array<long>, query_vectors array<double>, floors array<double>"
+    first = given.where("block = 0").drop("block")
+    asked.toDF(*columns).join(first, "dim", "left").select(*columns, "ids", "vectors").mapInArrow(
+        with_floors, schema).write.parquet(f"{state}/floors")
+
+    # The query set against all rows: one key for each pair of blocks spreads them evenly.
+    def paired(blocks: DataFrame, other: str, n: int) -> DataFrame:
+        return (blocks.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+                .repartition(min(n_asked * n_given, MOST_TASKS), "query_block", "block"))
+
+    met = (paired(given, "query_block", n_asked)
+           .join(paired(spark.read.parquet(f"{state}/floors"), "block", n_given), ["query_block", "block", "dim"]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                own, ids = (np.frombuffer(row[c], np.int64) for c in ("query_ids", "ids"))
-                a, b = (np.frombuffer(row[c]).reshape(len(n), row["dim"])
-                        for c, n in (("query_vectors", own), ("vectors", ids)))
-                found = list(search_block(own, a, ids, b, k))
+            for row in range(batch.num_rows):
+                own, a = _matrix(batch, row, "query_ids", "query_vectors")
+                floors = batch.column("floors")[row].values.to_numpy()
+                found = list(search_block(own, a, floors, *_matrix(batch, row, "ids", "vectors"), k))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat([q for q, _, _ in found], [len(x) for _, x, _ in found])
                               .astype(np.int64)),

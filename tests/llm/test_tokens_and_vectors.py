@@ -118,6 +118,22 @@ def test_search_equals_brute_force(spark, monkeypatch):
         assert best == [(i, scores[i]) for i in order]
 
 
+def test_queries_need_not_be_candidates(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 50)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 10)
+    rng = np.random.default_rng(4)
+    values, asked = rng.integers(-9, 10, (300, 6)).astype(float), 50 * rng.integers(-9, 10, (40, 6)).astype(float)
+    # Every row comes twice, which changes nothing.
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)] * 2, "vec_id long, embedding array<double>")
+    queries_ = spark.createDataFrame([(1000 + i, v.tolist()) for i, v in enumerate(asked)] * 2, table.schema)
+    found = vector_search.top_k(queries_, table, 7).collect()
+    scores = asked @ values.T
+    assert sorted((r.query_id, r.rank, r.id, r.score) for r in found) == [
+        (1000 + q, rank + 1, i, scores[q, i]) for q in range(40)
+        for rank, i in enumerate(np.lexsort((np.arange(300), -scores[q]))[:7])]
+    assert vector_search.top_k(queries_, table.limit(0)).count() == vector_search.top_k(table.limit(0), table).count() == 0
+
+
 def test_vectors_that_are_not_finite_are_no_neighbours(spark, scratch):
     rows = [(i, [float(i), 1.0]) for i in range(1, 41)]
     odd = [(60, [float("inf"), 1.0]), (61, [float("nan"), 99.0]), (62, [1.0, float("-inf")]), (63, [None, 99.0]),
