@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.plans.climate import _DAY
 from kestrel.plans.common import job_dir
 from kestrel.plans.learning import saved_ensemble
 from kestrel.plans.stations import _NUMBER, _NUMERIC, TEMPERATURE_ROWS_SQL
 from kestrel.plans.words import WORD_COUNT_SQL
-from kestrel.streaming import jobs
+from kestrel.streaming import jobs, silences
 from kestrel.streaming.sources import table_stream
 
 #: Files that one micro-batch reads at most.
@@ -49,6 +50,13 @@ def streaming_prediction(spark: SparkSession, folder: str,
     return jobs.current_predictions(spark, state)
 
 
+def silent_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarm for stations that stop reporting for more than 30 days."""
+    state = job_dir(spark, "silent_stations")
+    silences.stream_silences(table_stream(spark, folder, "readings", FILES_PER_BATCH), state)
+    return silences.current_silences(spark, state)
+
+
 # Reference SQL (DuckDB dialect): the final results equal these batch queries.
 
 STREAMING_WORD_COUNT_SQL = WORD_COUNT_SQL
@@ -69,3 +77,15 @@ SELECT DISTINCT station_id, obs_date, element, value, {_NUMBER} AS value_num,
 FROM readings
 WHERE element IS NOT NULL AND value IS NOT NULL AND {_NUMERIC}
 """
+
+SILENT_STATIONS_SQL = f"""
+WITH days AS (
+  SELECT DISTINCT station_id, CAST({_DAY} AS DATE) AS day FROM readings
+  WHERE element IS NOT NULL AND value IS NOT NULL AND {_NUMERIC} AND {_NUMBER} <> -9999),
+pauses AS (
+  SELECT station_id, day AS last_day, lead(day) OVER (PARTITION BY station_id ORDER BY day) AS next_day,
+         (SELECT max(day) FROM days WHERE year(day) >= 1) AS latest
+  FROM days WHERE year(day) >= 1)
+SELECT station_id, last_day, next_day, CAST(coalesce(next_day, latest) - last_day AS INTEGER) AS days
+FROM pauses WHERE coalesce(next_day, latest) - last_day > 30
+"""

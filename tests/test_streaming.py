@@ -10,7 +10,7 @@ from kestrel.plans import learning
 from kestrel.plans import stations as station_plan
 from kestrel.plans import streaming as plan
 from kestrel.sources.tables import SCHEMAS, read_table
-from kestrel.streaming import jobs
+from kestrel.streaming import jobs, silences
 from kestrel.streaming.sources import file_stream
 
 from tests.compare import assert_same_rows, normalized
@@ -180,3 +180,34 @@ def test_word_counts_after_blank_lines_only(spark, stream_dirs):
     lines.write.parquet(source)
     jobs.stream_word_counts(file_stream(spark, source, SCHEMAS["corpus_lines"]), state)
     assert jobs.current_word_counts(spark, state).count() == 0
+
+
+def test_silences_are_reported_once_in_any_batching(spark, odd, stream_dirs):
+    source, state = stream_dirs
+    files = split_table(spark, odd, "readings", 5)
+    run_in_steps(spark, files, source, state, silences.stream_silences, SCHEMAS["readings"])
+    found = silences.current_silences(spark, state)
+    assert assert_same_rows(found, odd, plan.SILENT_STATIONS_SQL) > 0
+    alarms = [(r.station_id, r.last_day) for r in spark.read.parquet(f"{state}/alarms").collect()]
+    assert len(alarms) == len(set(alarms)) and {(r.station_id, r.last_day) for r in found.collect()} <= set(alarms)
+
+
+def test_silence_is_reported_while_it_lasts(spark, stream_dirs):
+    source, state = stream_dirs
+
+    def deliver_rows(*rows):
+        table = spark.createDataFrame([(s, d, "PRCP", v) for s, d, v in rows],
+                                      "station_id string, obs_date string, element string, value string")
+        table.coalesce(1).write.mode("append").parquet(source)
+        silences.stream_silences(file_stream(spark, source, SCHEMAS["readings"]), state)
+        return sorted((r.station_id, f"{r.last_day:%m%d}", r.next_day and f"{r.next_day:%m%d}", r.days)
+                      for r in silences.current_silences(spark, state).collect())
+
+    assert silences.current_silences(spark, state).collect() == []
+    assert deliver_rows(("A", "18800101", "x"), ("A", "18800230", "1")) == []
+    assert deliver_rows(("A", "18800101", "1"), ("B", "18800131", "1"), ("B", "18800301", "-9999")) == []
+    assert deliver_rows(("B", "18800201", "0")) == [("A", "0101", None, 31)]
+    assert deliver_rows(("A", "18800401", "1")) == [("A", "0101", "0401", 91), ("B", "0201", None, 60)]
+    # A late reading splits one silence and ends another.
+    assert deliver_rows(("A", "18800215", "1"), ("B", "18800302", "1")) == [
+        ("A", "0101", "0215", 45), ("A", "0215", "0401", 46)]
