@@ -51,13 +51,14 @@ def line_hashes(docs: DataFrame, text_col: str, min_chars: int) -> DataFrame:
     return small_batches(docs).select(text_col).mapInArrow(run, "h1 long, h2 long")
 
 
-def file_batches(docs: DataFrame, most: int = 6) -> list[DataFrame]:
-    """A table read from Parquet files as up to ``most`` batches of whole files."""
+def batches_of(docs: DataFrame, text_col: str = "text", most: int = 6) -> list[DataFrame]:
+    """A table read from Parquet files as up to ``most`` batches: of whole files if
+    there are as many, else of rows by a hash of their text."""
     files = sorted(docs.inputFiles())
-    groups = [files[i::most] for i in range(min(most, len(files)))]
-    if len(groups) < 2:
-        return [docs]
-    return [docs.sparkSession.read.schema(docs.schema).parquet(*group) for group in groups]
+    if len(files) < most:
+        share = F.pmod(F.xxhash64(text_col), F.lit(most))
+        return [docs.where(share == i) for i in range(most)]
+    return [docs.sparkSession.read.schema(docs.schema).parquet(*files[i::most]) for i in range(most)]
 
 
 class LineStore:

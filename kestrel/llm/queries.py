@@ -52,7 +52,7 @@ def common_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that at least ten documents share."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     store = line_dedup.LineStore(spark, run_dir(spark, "line_runs"))
-    for batch in line_dedup.file_batches(docs):
+    for batch in line_dedup.batches_of(docs):
         store.add(batch)
     return store.drop_common(docs).select("doc.doc_id", "n_lines", "n_dropped",
                                           F.sha2("kept", 256).alias("kept_sha256"))

@@ -1,5 +1,6 @@
 """Operators over documents, against plain Python on small made-up texts."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 from kestrel.llm import (chunk_dedup, decontamination, language_id, line_dedup, mixing, quality,
-                         simhash)
+                         queries, simhash)
 from kestrel.session import run_dir
 
 SCHEMA = "doc_id long, text string, source string, size string"
@@ -216,3 +217,22 @@ def test_abuse_is_learned_where_only_some_texts_are_labelled(spark):
 
 def test_only_letters_make_words():
     assert [language_id.words_of(t) for t in ("½ ² ① 7 _", "A½b", "中文 é")] == [[], ["a", "b"], ["中文", "é"]]
+
+
+def test_common_lines_of_one_file_are_counted_in_several_runs(spark, scratch):
+    rng = random.Random(9)
+    texts = ["\n".join(rng.choice(["Menu", " menu ", "", "a", f"own {i}", f"line {rng.randrange(40)}"])
+                       for _ in range(rng.randrange(1, 12))) for i in range(150)] + [None, "", "Menu\nMENU"] * 2
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.parquet(
+        f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    batches = line_dedup.batches_of(docs)
+    assert len(batches) == 6 and sum(b.count() for b in batches) == len(texts)
+
+    lines = [(t or "").split("\n") for t in texts]
+    held = Counter(key for own in lines for key in {x.strip().lower() for x in own})
+    found = {r.doc_id: r for r in queries.common_lines(spark, scratch).collect()}
+    for i, own in enumerate(lines):
+        kept = [x for x in own if not x.strip() or held[x.strip().lower()] < 10]
+        assert (found[i].n_lines, found[i].n_dropped) == (len(own), len(own) - len(kept))
+        assert found[i].kept_sha256 == hashlib.sha256("\n".join(kept).encode()).hexdigest()
