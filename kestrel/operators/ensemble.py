@@ -18,7 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml.classification import (
     GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel,
     RandomForestClassificationModel, RandomForestClassifier)
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,6 +167,31 @@ def cross_validate(rows: DataFrame, grid: list[dict], state_dir: str, folds: int
                  .alias("accuracy")))
 
 
+def label_agreement(rows: DataFrame, state_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """``(row_id, label, agreement)``: how probable a forest finds each row's label
+    that was trained on the other folds only.
+
+    Rows belong to the fold ``row_id`` modulo ``folds``.  Where the other folds are
+    empty, nothing speaks for or against a label, and the agreement is 0.5.
+    """
+    fold = F.pmod("row_id", F.lit(folds))
+
+    def one(k: int) -> None:
+        others, judged = rows.where(fold != k), rows.where(fold == k)
+        agreement = F.lit(0.5)
+        if not others.isEmpty():
+            judged = fit(others, FOREST, seed).transform(with_vector(judged))
+            # A label that the other folds lack has no place in the probabilities.
+            agreement = F.coalesce(F.get(vector_to_array("probability"), F.col("label").cast("int")), F.lit(0.0))
+        (judged.select("row_id", F.col("label").cast("int").alias("label"), agreement.alias("agreement"))
+         .write.mode("overwrite").parquet(f"{state_dir}/fold={k}"))
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        list(pool.map(one, range(folds)))
+    return (rows.sparkSession.read.schema("row_id long, label int, agreement double, fold int")
+            .parquet(state_dir).drop("fold"))
+
+
 def train_members(samples: DataFrame, learner: str = FOREST, members: int = 5,
                   seed: int = 42) -> list:
     """Fit one model per member on its resample.  The fits are submitted

@@ -60,3 +60,21 @@ def first_n(df: DataFrame, n: int, key: str = "row_id") -> DataFrame:
     if threshold is None:
         return df if n > 0 else df.limit(0)
     return df.where(F.col(key) <= threshold)
+
+
+def positions(rows: DataFrame, order: list[str], path: str) -> DataFrame:
+    """``rows`` with their 1-based position ``pos`` in ascending ``order``.
+
+    Ranges of the order are sorted in parallel and stored at ``path``; a row's
+    position is its place in its range after the lengths of those before.  Rows
+    that are equal in ``order`` follow each other in any order.
+    """
+    (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("pos", F.monotonically_increasing_id()).write.parquet(path))
+    # The id holds the range in its upper bits and the place in the lower 33.
+    stored = (rows.sparkSession.read.parquet(path)
+              .withColumn("range", F.shiftright("pos", 33)).withColumn("pos", F.col("pos") % (1 << 33)))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (stored.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
+               .select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
+    return stored.join(offsets, "range").withColumn("pos", F.col("pos") + F.col("offset") + 1).drop("range", "offset")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel import fs
 from kestrel.operators import ensemble as en
+from kestrel.operators import ordering
 from kestrel.operators import vectors as vec
 from kestrel.plans.common import job_dir, materialize
 from kestrel.session import shared_dir
@@ -151,6 +152,16 @@ def forest_tuning(spark: SparkSession, folder: str) -> DataFrame:
     return scores
 
 
+def suspect_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all training rows, those first whose label is most at odds with what
+    forests trained on other rows say, so that people can check them."""
+    out = job_dir(spark, "suspect_labels")
+    rows = materialize(en.binary_rows(_labeled(spark, folder, out)), f"{out}/rows")
+    judged = en.label_agreement(rows, f"{out}/folds").withColumnRenamed("row_id", "line_no")
+    placed = ordering.positions(judged, ["agreement", "line_no"], f"{out}/ordered")
+    return materialize(placed.repartitionByRange("pos").sortWithinPartitions("pos"), f"{out}/suspects")
+
+
 def feature_shift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each feature of the rows to predict has moved from the training rows."""
     out = job_dir(spark, "feature_shift")

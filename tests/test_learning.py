@@ -262,3 +262,25 @@ def test_forest_tuning_predicts_each_row_once(spark, sf001):
     assert min(r.accuracy for r in rows) >= 0.7
     assert [r for r in rows if r.best] == [
         min(rows, key=lambda r: (-r.accuracy, r.n_trees, r.max_depth))]
+
+
+def test_swapped_labels_are_doubted(spark, sf001, scratch):
+    # Made up: one label in twenty is swapped.
+    swapped = F.crc32(F.concat(F.lit("s"), F.col("row_id").cast("string"))) % 20 == 0
+    rows = en.binary_rows(plan.labeled_vectors(spark, sf001)).withColumn(
+        "label", F.when(swapped, 1 - F.col("label")).otherwise(F.col("label")))
+    rows.write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    found = en.label_agreement(rows, f"{scratch}/a")
+    means = {r.swapped: r.mean for r in found.groupBy(swapped.alias("swapped")).agg(F.avg("agreement").alias("mean")).collect()}
+    assert means[True] < means[False] - 0.15
+    assert sorted(r.row_id for r in found.collect()) == sorted(r.row_id for r in rows.collect())
+    one_fold = rows.where("row_id % 5 = 0")
+    assert {r.agreement for r in en.label_agreement(one_fold, f"{scratch}/b").collect()} == {0.5}
+
+
+def test_suspect_labels_come_in_order_of_doubt(spark, sf001):
+    rows = plan.suspect_labels(spark, sf001).collect()
+    assert rows and [(r.line_no, r.pos) for r in sorted(rows, key=lambda r: r.pos)] == [
+        (r.line_no, i + 1) for i, r in enumerate(sorted(rows, key=lambda r: (r.agreement, r.line_no)))]
+    assert {tuple(r) for r in plan.suspect_labels(spark, sf001).collect()} == {tuple(r) for r in rows}
