@@ -26,6 +26,8 @@ batches to expat, and everything before and after it stays in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,18 +66,18 @@ def _escape(html: str, dialect: str) -> str:
     return html.replace(" & ", "&amp;")
 
 
-def container_hrefs(html: str, dialect: str = SALVAGE, first_only: bool = False) -> tuple[list[str], bool]:
-    """Hrefs of anchors inside each ``bodyContent`` div, in document order, and
-    whether the page is well-formed XML.  With ``first_only``, later such divs
-    are left out.
+def _read_containers(html: str, dialect: str, first_only: bool, tag: Callable[[str, dict | None], None],
+                     text: Callable[[str], None] | None = None) -> bool:
+    """Read a page as XML and report what lies inside each ``bodyContent`` div.
 
-    Tag names and the id value ignore case; the attribute names ``id`` and
-    ``href`` must match exactly.  Links read before a parse error are
-    returned with ``False``.  No DTD is read.
+    ``tag`` is called for each start tag, with its attributes, and for each end
+    tag, with None; ``text`` for character data.  With ``first_only``, later such
+    divs are left out.  Returns whether the page is well-formed; what comes before
+    an error is reported.  The id value and tag names ignore case, attribute names
+    do not.  No DTD is read.
     """
     from xml.parsers import expat
 
-    hrefs: list[str] = []
     state = {"depth": 0, "done": False}
 
     def start(name, attrs):
@@ -88,26 +90,57 @@ def container_hrefs(html: str, dialect: str = SALVAGE, first_only: bool = False)
                 state["depth"] = 1
             return
         state["depth"] = depth + 1
-        if name.lower() == "a":
-            href = attrs.get("href")
-            if href is not None:
-                hrefs.append(href)
+        tag(name.lower(), attrs)
 
     def end(name):
         if state["depth"] > 0:
+            tag(name.lower(), None)
             state["depth"] -= 1
             if state["depth"] == 0:
                 state["done"] = first_only
 
+    def characters(data):
+        if state["depth"] > 0:
+            text(data)
+
     # The page is already text: its own encoding declaration must not apply.
     parser = expat.ParserCreate(encoding="utf-8")
     parser.StartElementHandler = start
     parser.EndElementHandler = end
+    if text:
+        parser.CharacterDataHandler = characters
     try:
         parser.Parse(_escape(html, dialect).encode("utf-8"), True)
     except expat.ExpatError:
-        return hrefs, False
-    return hrefs, True
+        return False
+    return True
+
+
+def container_hrefs(html: str, dialect: str = SALVAGE, first_only: bool = False) -> tuple[list[str], bool]:
+    """Hrefs of anchors inside each ``bodyContent`` div, in document order, and
+    whether the page is well-formed XML.  Links read before a parse error are
+    returned with ``False``."""
+    hrefs: list[str] = []
+
+    def tag(name, attrs):
+        if name == "a" and attrs and attrs.get("href") is not None:
+            hrefs.append(attrs["href"])
+
+    return hrefs, _read_containers(html, dialect, first_only, tag)
+
+
+def container_text(html: str) -> str:
+    """The text inside each ``bodyContent`` div, with a blank for every tag.  Of a
+    malformed page, the text up to the last tag before the error."""
+    pieces: list[str] = []
+    waiting: list[str] = []
+
+    def tag(name, attrs):
+        pieces.append("".join(waiting))
+        waiting.clear()
+
+    _read_containers(html, SALVAGE, False, tag, waiting.append)
+    return " ".join(pieces)
 
 
 def _href_batches(dialect: str, first_only: bool):

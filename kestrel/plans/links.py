@@ -15,7 +15,7 @@ from kestrel.operators import closeness
 from kestrel.operators import links as lk
 from kestrel.operators import ordering
 from kestrel.operators import pagerank as pr
-from kestrel.operators import reach, related
+from kestrel.operators import reach, related, search_index
 from kestrel.plans.common import job_dir, materialize
 from kestrel.session import shared_dir
 from kestrel.sources import sinks
@@ -177,6 +177,18 @@ def page_closeness(spark: SparkSession, folder: str) -> DataFrame:
     return closeness.closeness(vertices, edges, f"{out}/state")
 
 
+def page_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write which words each page uses and how well each sets the page apart.
+
+    The index is sorted by word, so a filter on one word reads only the part of the
+    files that holds it."""
+    out = job_dir(spark, "page_search_index")
+    articles = lk.article_filter(lk.page_records(read_page_dump(spark, folder)))
+    found = materialize(search_index.word_occurrences(articles), f"{out}/occurrences")
+    return materialize(search_index.weigh(found, f"{out}/counts").repartitionByRange("word", "page")
+                       .sortWithinPartitions("word", "page"), f"{out}/index")
+
+
 def _top_pages(spark: SparkSession, folder: str, job: str, dialect: str, mode: str,
                style: str, k: int) -> DataFrame:
     vertices, edges, out = _graph(spark, folder, job, dialect)
