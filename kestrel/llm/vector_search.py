@@ -147,8 +147,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, id_col: str =
         return (blocks.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
                 .repartition(min(n_asked * n_given, MOST_TASKS), "query_block", "block"))
 
+    # Merged, never broadcast: stored blocks are small, but each is repeated for every block it meets.
     met = (paired(given, "query_block", n_asked)
-           .join(paired(spark.read.parquet(f"{state}/floors"), "block", n_given), ["query_block", "block", "dim"]))
+           .join(paired(spark.read.parquet(f"{state}/floors"), "block", n_given).hint("merge"),
+                 ["query_block", "block", "dim"]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -134,6 +134,13 @@ def test_queries_need_not_be_candidates(spark, monkeypatch):
     assert vector_search.top_k(queries_, table.limit(0)).count() == vector_search.top_k(table.limit(0), table).count() == 0
 
 
+def test_repeated_blocks_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 20)
+    table = spark.range(60).selectExpr("id as vec_id", "array(double(id), 1d) as embedding")
+    plan = vector_search.top_k(table, table, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_vectors_that_are_not_finite_are_no_neighbours(spark, scratch):
     rows = [(i, [float(i), 1.0]) for i in range(1, 41)]
     odd = [(60, [float("inf"), 1.0]), (61, [float("nan"), 99.0]), (62, [1.0, float("-inf")]), (63, [None, 99.0]),
