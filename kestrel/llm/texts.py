@@ -9,17 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from kestrel.session import small_batches
+
 #: ASCII upper case to lower case; other bytes of UTF-8 text stay.
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
-def small_batches(docs: DataFrame) -> DataFrame:
-    """``docs``, in a session that hands texts to Python in batches of a few
-    megabytes, as ten thousand long texts would not fit a worker's memory."""
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
-    return docs
-
-
 def texts_of(batch: pa.RecordBatch, column: str) -> list[bytes | None]:
     """A string column as UTF-8 bytes, nulls as None."""
     return batch.column(column).cast(pa.binary()).to_pylist()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.links import container_text
+from kestrel.session import small_batches
 
 #: Letters, marks and numbers of any script.
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -27,7 +28,7 @@ def word_occurrences(articles: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(texts, pa.string())], ["page", "text"])
 
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    return (articles.select("page", "html").mapInArrow(read, "page string, text string")
+    return (small_batches(articles).select("page", "html").mapInArrow(read, "page string, text string")
             .select("page", F.explode(words).alias("word"))
             .groupBy(F.lower("word").alias("word"), "page").agg(F.count(F.lit(1)).alias("n")))
 

@@ -4,10 +4,12 @@ import xml.sax
 from collections import Counter, defaultdict
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from kestrel.operators import links as lk
 from kestrel.operators import pagerank as pr
+from kestrel.operators import search_index
 from kestrel.operators.components import component_roots
 from kestrel.plans import links as plan
 from kestrel.session import shared_dir
@@ -469,3 +471,17 @@ def test_ranks_settle_and_clicks_are_fewest(spark, odd):
         clicks.update(dict.fromkeys(last, max(clicks.values()) + 1))
     got = {r.page: r.clicks for r in plan.click_distance(spark, odd).collect()}
     assert got == {v: clicks.get(v) for v in settled}
+
+
+@pytest.mark.parametrize("parse", [lk.extract_hrefs, search_index.word_occurrences])
+def test_long_pages_reach_python_in_small_batches(spark, parse):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    pages = spark.range(0, 2000, numPartitions=1).selectExpr("'f' as dump_file", "string(id) as page",
+                                                             "repeat('x', 10000) as html")
+    parse(pages)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.nbytes]})
+
+    assert pages.mapInArrow(sizes, "n long").agg({"n": "max"}).first()[0] < 5_000_000
