@@ -5,6 +5,7 @@ from kestrel.operators import readings as rd
 from kestrel.operators import stations as st
 from kestrel.plans import stations as plan
 from kestrel.sources import sinks
+from kestrel.sources.tables import read_readings
 
 from tests.compare import assert_same_rows
 
@@ -166,3 +167,9 @@ def test_sorted_layout_in_written_files(spark, request, which):
             home[s] = path
     from tests.compare import duckdb_rows
     assert total == duckdb_rows(folder, f"SELECT count(*) FROM ({plan.TEMPERATURE_ROWS_SQL}) t")[0][0]
+
+
+def test_distinct_readings_are_dealt_out_before_they_are_counted(spark, sf001):
+    report = rd.duplicate_report(read_readings(spark, sf001))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.rindex("REPARTITION_BY_COL")
