@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.numbering import linked_pages, number_links, number_pages
+
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
@@ -90,23 +92,31 @@ def core_numbers(vertices: DataFrame, edges: DataFrame, state_dir: str) -> DataF
 
     Each page starts with its number of neighbours as an estimate.  It then takes
     the largest h for which h neighbours have an estimate of h or more, until
-    nothing changes (Montresor et al., 2013).
+    nothing changes (Montresor et al., 2013).  Only pages with a neighbour that fell
+    below their own estimate look again.  Estimates of all pages are merged with the
+    links, never sent to every machine, as there may be many rounds.
     """
     links = edges.where("src != dst").select("src", "dst")
+    pages = number_pages(linked_pages(links), f"{state_dir}/pages")
+    links = number_links(links, pages).select("src", "dst")
     links = _stored(links.union(links.select("dst", "src")).distinct(), f"{state_dir}/links")
-    state = links.groupBy(F.col("src").alias("page")).agg(F.count(F.lit(1)).alias("core"))
-    state, turn = state.withColumn("fell", F.lit(True)), 0
-    while True:
-        state = _stored(state, f"{state_dir}/cores={turn}")
-        if state.where("fell").isEmpty():
-            return (vertices.select("page").join(state, "page", "left")
-                    .select("page", F.coalesce("core", F.lit(0)).cast("int").alias("core")))
+    state = _stored(links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("core")), f"{state_dir}/cores=0")
+    fell, turn = state, 0
+    while not fell.isEmpty():
+        turn += 1
+        lowest = (links.join(fell.select(F.col("id").alias("dst"), "core"), "dst")
+                  .groupBy(F.col("src").alias("id")).agg(F.min("core").alias("lowest")))
+        again = _stored(state.hint("merge").join(lowest, "id").where("lowest < core").select("id", "core"),
+                        f"{state_dir}/again={turn}")
         # Counts of neighbours by estimate, none above the own one, are few however many neighbours there are.
-        counts = (links.join(state.select(F.col("page").alias("dst"), F.col("core").alias("other")), "dst")
-                  .join(state.select(F.col("page").alias("src"), "core"), "src")
+        counts = (links.join(again.select(F.col("id").alias("src"), "core"), "src")
+                  .join(state.select(F.col("id").alias("dst"), F.col("core").alias("other")).hint("merge"), "dst")
                   .groupBy("src", "core", F.least("core", "other").alias("least")).agg(F.count(F.lit(1)).alias("n")))
         reached = F.sum("n").over(Window.partitionBy("src").orderBy(F.desc("least")))
-        state = (counts.select("src", "core", F.least("least", reached).alias("h"))
-                 .groupBy(F.col("src").alias("page")).agg(F.max("h").alias("h"), F.first("core").alias("before"))
-                 .select("page", F.col("h").alias("core"), (F.col("h") < F.col("before")).alias("fell")))
-        turn += 1
+        fell = _stored(counts.select("src", "core", F.least("least", reached).alias("h"))
+                       .groupBy(F.col("src").alias("id"), "core").agg(F.max("h").alias("h")).where("h < core")
+                       .select("id", F.col("h").alias("core")), f"{state_dir}/fell={turn}")
+        state = _stored(state.join(fell.select("id", F.col("core").alias("h")), "id", "left")
+                        .select("id", F.coalesce("h", "core").alias("core")), f"{state_dir}/cores={turn}")
+    return (vertices.select("page").join(pages.join(state, "id").select("page", "core"), "page", "left")
+            .select("page", F.coalesce("core", F.lit(0)).cast("int").alias("core")))

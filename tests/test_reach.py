@@ -62,6 +62,13 @@ def test_cores_equal_peeling(graph, scratch):
     assert len(found) == len(pages) and {r.page: r.core for r in found} == core
 
 
+def test_rounds_for_cores_pass_over_numbers_not_names(graph, scratch):
+    _, _, vertices, edges = graph
+    core_numbers(vertices, edges, f"{scratch}/n")
+    for table in ("links", "cores=0", "cores=1"):
+        assert {kind for _, kind in vertices.sparkSession.read.parquet(f"{scratch}/n/{table}").dtypes} == {"bigint"}
+
+
 def test_graphs_without_links(spark, scratch):
     one = spark.createDataFrame([("a",)], "page string")
     links = spark.createDataFrame([("a", "a", 1)], "src string, dst string, n long")
