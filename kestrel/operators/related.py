@@ -7,6 +7,9 @@ pairs.  What two targets have in common through such *hubs* alone depends only o
 which hubs link to them, and their score also on how many pages do.  So targets
 that agree in both form a class; classes are compared in blocks, and of each class
 only the first names can matter.
+
+Numbers in the order of the names stand for the pages until the end, as there are
+many more pairs than pages.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.numbering import linked_pages, number_links, number_pages
+
 #: Links from which a page is a hub.
 HUB_LINKS = 500
 #: Classes that are compared at once.
@@ -40,20 +45,21 @@ def _light_pairs(links: DataFrame, hubs: DataFrame | None) -> DataFrame:
     pairs = (links.groupBy("src").agg(F.collect_list(F.struct("dst", "n_in")).alias("targets"))
              .select(F.explode(targets).alias("a"), "targets")
              .select("a", F.explode(F.filter(targets, lambda t: t["dst"] > F.col("a.dst"))).alias("b"))
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common")))
+             .select(*[F.col(f"{side}.{x}").alias(f"{side}_{x}") for side in ("a", "b") for x in ("dst", "n_in")])
+             .groupBy("a_dst", "a_n_in", "b_dst", "b_n_in").agg(F.count(F.lit(1)).alias("n_common")))
     if hubs is not None:
         for side in ("a", "b"):
             pairs = pairs.join(hubs.select(F.col("dst").alias(f"{side}_dst"), F.col("hubs").alias(f"{side}_hubs")),
-                               F.col(f"{side}.dst") == F.col(f"{side}_dst"), "left")
+                               f"{side}_dst", "left")
         shared = F.coalesce(F.size(F.array_intersect("a_hubs", "b_hubs")), F.lit(0))
         pairs = pairs.withColumn("n_common", F.col("n_common") + F.greatest(shared, F.lit(0)))
-    score = _score(F.col("n_common"), F.col("a.n_in"), F.col("b.n_in")).alias("score")
+    score = _score(F.col("n_common"), F.col("a_n_in"), F.col("b_n_in")).alias("score")
     both = F.array(*[F.struct(F.col(x).alias("page"), F.col(y).alias("related"))
-                     for x, y in (("a.dst", "b.dst"), ("b.dst", "a.dst"))])
+                     for x, y in (("a_dst", "b_dst"), ("b_dst", "a_dst"))])
     return pairs.select(F.inline(both), "n_common", score)
 
 
-def best_classes(rows: list[dict], others: list[dict], k: int) -> Iterator[tuple[str, str, int, float]]:
+def best_classes(rows: list[dict], others: list[dict], k: int) -> Iterator[tuple[int, int, int, float]]:
     """For each class in ``rows`` the ``k`` of ``others`` that score highest by their hubs."""
     others = sorted(others, key=lambda c: c["name"])
     column = {hub: i for i, hub in enumerate({h for c in others for h in c["hubs"]})}
@@ -104,9 +110,9 @@ def _hub_pairs(hubs: DataFrame, k: int, state_dir: str) -> DataFrame:
                     best += best_classes(last, first, k + 1)
                 yield pa.RecordBatch.from_pylist(
                     [dict(zip(("page", "related", "n_common", "score"), b)) for b in best], schema=pa.schema(
-                        [("page", pa.string()), ("related", pa.string()), ("n_common", pa.int64()), ("score", pa.float64())]))
+                        [("page", pa.int64()), ("related", pa.int64()), ("n_common", pa.int64()), ("score", pa.float64())]))
 
-    best = _first(met.mapInArrow(compare, "page string, related string, n_common long, score double").distinct(),
+    best = _first(met.mapInArrow(compare, "page long, related long, n_common long, score double").distinct(),
                   "page", k + 1)
     # From classes to their first members, and from those to all pages of the class.
     names = (best.join(classes.select(F.col("name").alias("related"), "members"), "related")
@@ -134,6 +140,8 @@ def related_pages(edges: DataFrame, state_dir: str, k: int = 10, hub_links: int
         rows.write.parquet(f"{state_dir}/{name}")
         return spark.read.parquet(f"{state_dir}/{name}")
 
+    pages = number_pages(linked_pages(edges), f"{state_dir}/pages")
+    edges = stored("numbered", number_links(edges.select("src", "dst"), pages))
     # Stored before they are joined, so that the links of one page can be split.
     incoming = stored("incoming", edges.groupBy("dst").agg(F.count(F.lit(1)).alias("n_in")))
     outgoing = stored("outgoing", edges.groupBy("src").agg(F.count(F.lit(1)).alias("n_out")))
@@ -149,4 +157,8 @@ def related_pages(edges: DataFrame, state_dir: str, k: int = 10, hub_links: int
         best = F.max(F.struct("score", "n_common")).alias("best")
         pairs = (_first(pairs, "page", k).drop("pos").unionByName(_hub_pairs(hubs, k, state_dir))
                  .groupBy("page", "related").agg(best).select("page", "related", "best.n_common", "best.score"))
-    return _first(pairs, "page", k).select("page", "pos", "related", "n_common", "score")
+    found = _first(pairs, "page", k)
+    for end in ("page", "related"):
+        names = pages.select(F.col("id").alias(end), F.col("page").alias("name"))
+        found = found.join(names, end).drop(end).withColumnRenamed("name", end)
+    return found.select("page", "pos", "related", "n_common", "score")

@@ -34,6 +34,13 @@ def test_related_pages_equal_brute_force(spark, scratch, hub_links):
     assert {tuple(r) for r in found.collect()} == expected(edges)
 
 
+def test_pairs_are_found_by_numbers_in_the_order_of_the_names(spark, scratch):
+    edges = [("s", "b"), ("s", "é"), ("s", "B"), ("é", "b")]
+    related_pages(spark.createDataFrame(edges, "src string, dst string"), scratch + "/r")
+    assert {kind for name, kind in spark.read.parquet(scratch + "/r/links").dtypes if name in ("src", "dst")} == {"bigint"}
+    assert [r.page for r in spark.read.parquet(scratch + "/r/pages").orderBy("id").collect()] == ["B", "b", "s", "é"]
+
+
 def test_a_page_with_very_many_links(spark, scratch):
     edges = [("hub", f"p{i:05}") for i in range(20_000)] + [("small", "p00003"), ("small", "p19999"), ("small", "q")]
     found = related_pages(spark.createDataFrame(edges, "src string, dst string"), scratch + "/r")
