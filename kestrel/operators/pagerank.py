@@ -15,12 +15,12 @@ that are not vertices.  Exactly ``iterations`` rounds run, with no
 convergence test and no normalisation.
 
 Each round is one join of the cached edge weights with the previous ranks,
-one aggregate per target and one join back to the vertices.  The weights are
-cached hash-partitioned by source, so rounds shuffle only the ranks (one row
-per vertex) and the partial sums per target; a popular target is summed
-map-side.  After every round the ranks are written as a Parquet table in the
-state folder, which cuts the lineage and lets a stopped job resume from the
-last completed round.
+one aggregate per target and one join back to the vertices.  Numbers stand for
+the page names, so that the links a round shuffles are short, and ranks are
+merged with them rather than sent to every machine through the driver, which
+would add up over many rounds.  A popular target is summed map-side.  After every
+round the ranks are written as a Parquet table in the state folder, which cuts
+the lineage and lets a stopped job resume from the last completed round.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from kestrel import fs
 from kestrel.operators.links import edge_weights
+from kestrel.operators.numbering import number_links, number_pages
 
 SPREAD = "spread"
 SPREAD_EXTRA = "spread_extra"
@@ -43,7 +44,12 @@ def _done(spark: SparkSession, path: str) -> bool:
 
 
 def _round_path(state_dir: str, i: int) -> str:
-    return f"{state_dir}/ranks/round={i:04d}"
+    return f"{state_dir}/numbered/ranks/round={i:04d}"
+
+
+def _named_ranks(spark: SparkSession, state_dir: str, i: int) -> DataFrame:
+    names = spark.read.parquet(f"{state_dir}/numbered/vertices").select("id", "page")
+    return spark.read.parquet(_round_path(state_dir, i)).join(names, "id").select("page", "rank")
 
 
 def completed_rounds(spark: SparkSession, state_dir: str, iterations: int) -> int:
@@ -56,18 +62,18 @@ def completed_rounds(spark: SparkSession, state_dir: str, iterations: int) -> in
 
 
 def _prepare(vertices: DataFrame, edges: DataFrame, state_dir: str) -> None:
-    """Store the per-round inputs once: edge weights and each vertex's
-    dangling flag."""
+    """Store the per-round inputs once: each vertex's number and dangling flag,
+    and the edge weights between numbers.  Rank sent to other targets is lost."""
     spark = vertices.sparkSession
-    if not _done(spark, f"{state_dir}/weights"):
-        (edge_weights(edges).select("src", "dst", "weight")
-         .write.mode("overwrite").parquet(f"{state_dir}/weights"))
-    if not _done(spark, f"{state_dir}/vertices"):
+    pages = f"{state_dir}/numbered/vertices"
+    if not _done(spark, pages):
         sources = edges.select(F.col("src").alias("page")).distinct()
-        flagged = (vertices.select("page")
-                   .join(sources.withColumn("has_out", F.lit(True)), "page", "left")
-                   .select("page", F.col("has_out").isNull().alias("dangling")))
-        flagged.write.mode("overwrite").parquet(f"{state_dir}/vertices")
+        number_pages(vertices.select("page")
+                     .join(sources.withColumn("has_out", F.lit(True)), "page", "left")
+                     .select("page", F.col("has_out").isNull().alias("dangling")), pages)
+    if not _done(spark, f"{state_dir}/numbered/weights"):
+        (number_links(edge_weights(edges).select("src", "dst", "weight"), spark.read.parquet(pages))
+         .write.mode("overwrite").parquet(f"{state_dir}/numbered/weights"))
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, state_dir: str, iterations: int = 10,
@@ -85,14 +91,14 @@ def pagerank(vertices: DataFrame, edges: DataFrame, state_dir: str, iterations:
         raise ValueError(f"unknown mode {mode!r}")
     spark = vertices.sparkSession
     _prepare(vertices, edges, state_dir)
-    flags = spark.read.parquet(f"{state_dir}/vertices")
+    flags = spark.read.parquet(f"{state_dir}/numbered/vertices")
     n = flags.count()
     if n == 0:
         return flags.select("page", F.lit(0.0).alias("rank")).limit(0)
 
     last = completed_rounds(spark, state_dir, iterations)
     if last < 0:
-        (flags.select("page", F.lit(1.0 / n).alias("rank"), "dangling")
+        (flags.select("id", F.lit(1.0 / n).alias("rank"), "dangling")
          .write.mode("overwrite").parquet(_round_path(state_dir, 0)))
         last = 0
     target = iterations if max_new_rounds is None else min(iterations, last + max_new_rounds)
@@ -100,14 +106,14 @@ def pagerank(vertices: DataFrame, edges: DataFrame, state_dir: str, iterations:
     if last < target:
         # Not dealt out by source here: adaptive execution can split the join's
         # partitions when one page holds a large share of all links.
-        weights = spark.read.parquet(f"{state_dir}/weights").persist(StorageLevel.MEMORY_AND_DISK)
+        weights = spark.read.parquet(f"{state_dir}/numbered/weights").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for i in range(last + 1, target + 1):
                 _one_round(spark, weights, state_dir, i, n, damping, mode)
         finally:
             weights.unpersist()
         last = target
-    return spark.read.parquet(_round_path(state_dir, last)).select("page", "rank")
+    return _named_ranks(spark, state_dir, last)
 
 
 def settled_pagerank(vertices: DataFrame, edges: DataFrame, state_dir: str,
@@ -123,7 +129,7 @@ def settled_pagerank(vertices: DataFrame, edges: DataFrame, state_dir: str,
     n, rounds = start.count(), 0
     if n == 0:
         return start.withColumn("rounds", F.lit(0))
-    weights = spark.read.parquet(f"{state_dir}/weights").persist(StorageLevel.MEMORY_AND_DISK)
+    weights = spark.read.parquet(f"{state_dir}/numbered/weights").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         moved = tolerance
         while moved >= tolerance / n:
@@ -152,21 +158,20 @@ def _one_round(spark: SparkSession, weights: DataFrame, state_dir: str, i: int,
     if mode != DROP:
         base = base + F.lit(damping / n) * dangling_mass
 
-    sent = (weights.join(prev.select(F.col("page").alias("src"), "rank"), "src")
+    sent = (weights.join(prev.select(F.col("id").alias("src"), "rank").hint("merge"), "src")
             .select("dst", (F.col("weight") * (F.col("rank") + share)).alias("flow")))
     inflow = sent.groupBy("dst").agg(F.sum("flow").alias("inflow"))
-    new = (prev.select("page", "dangling", F.col("rank").alias("old"))
-           .join(inflow, F.col("page") == F.col("dst"), "left")
-           .select("page",
+    new = (prev.select("id", "dangling", F.col("rank").alias("old"))
+           .join(inflow.hint("merge"), F.col("id") == F.col("dst"), "left")
+           .select("id",
                    (base + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
                    "dangling", "old")
-           .select("page", "rank", "dangling", F.abs(F.col("rank") - F.col("old")).alias("change")))
+           .select("id", "rank", "dangling", F.abs(F.col("rank") - F.col("old")).alias("change")))
     new.write.mode("overwrite").parquet(_round_path(state_dir, i))
 
 
 def read_rank_snapshot(spark: SparkSession, state_dir: str, i: int) -> DataFrame:
     """The ranks stored after round ``i`` (round 0 is the uniform start)."""
-    path = _round_path(state_dir, i)
-    if not _done(spark, path):
+    if not _done(spark, _round_path(state_dir, i)):
         raise FileNotFoundError(f"round {i} is not stored under {state_dir}")
-    return spark.read.parquet(path).select("page", "rank")
+    return _named_ranks(spark, state_dir, i)

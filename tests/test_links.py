@@ -118,6 +118,21 @@ def test_pagerank_modes(spark, mode, expected, with_x):
         assert got[page] == pytest.approx(rank, abs=1e-9)
 
 
+def test_pagerank_rounds_send_no_ranks_through_the_driver(spark, monkeypatch):
+    v, e = small_graph(spark, True)
+    state = shared_scratch(spark)
+    pr.pagerank(v, e, state, max_new_rounds=0)
+    plans, write = [], type(v).write
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write.fget(df)
+
+    monkeypatch.setattr(type(v), "write", property(noted))
+    pr.pagerank(v, e, state, max_new_rounds=2)
+    assert len(plans) == 2 and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_pagerank_resumes_after_stop(spark):
     v, e = small_graph(spark, True)
     state = shared_scratch(spark)
