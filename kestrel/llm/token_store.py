@@ -17,13 +17,15 @@ from __future__ import annotations
 
 import os
 import re
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, pairwise
 from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,12 +41,12 @@ _PERCENTILE = 90
 #: Distinct words after which an encoder starts anew, and the longest of them in bytes.
 _KNOWN_WORDS, _KNOWN_BYTES = 100_000, 64
 #: New words that are encoded together; the tokenizer needs much memory for each.
-_AT_ONCE = 4096
+_AT_ONCE = 128
 #: ASCII signs that stand together after a word; an apostrophe may begin an ending such as "'s".
 _SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: How byte-level vocabularies write bytes: printable ones as themselves, the rest from U+0100 on.
 _UNPRINTED = [*range(33), *range(127, 161), 173]
-_BYTE_SIGNS = [chr(256 + _UNPRINTED.index(b) if b in _UNPRINTED else b) for b in range(256)]
+_BYTE_SIGNS = "".join(chr(256 + _UNPRINTED.index(b) if b in _UNPRINTED else b) for b in range(256))
 #: A-Z before a character from U+0300 on, where combining accents begin.
 _ACCENTED_CAPITAL = re.compile(rb"[A-Z][\xcc-\xf4]")
 
@@ -106,7 +108,7 @@ def _run(word: bytes) -> str:
         letters = normalize("NFC", letters)
     if not letters.islower():
         letters = "".join(map(str.lower, letters))
-    return "".join(map(_BYTE_SIGNS.__getitem__, letters.encode())) if letters.isalpha() else ""
+    return charmap_decode(letters.encode(), "strict", _BYTE_SIGNS)[0] if letters.isalpha() else ""
 
 
 class WordEncoder:
@@ -114,9 +116,9 @@ class WordEncoder:
 
     For byte-level tokenizers that ignore case, drop white space and keep
     letters apart from signs: a text's ids are those of its words.  Each word is
-    encoded when first met, together with the other new ones of its batch.  Once
-    very many are known, it starts anew, but takes over those of last time that
-    occur again.
+    encoded when first met, without the signs after it and together with other new
+    ones.  Once very many are known, it starts anew, but takes over those of last
+    time that occur again.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -133,52 +135,67 @@ class WordEncoder:
         self._ends[[i for token, i in self._runs.get_vocab().items() if token.endswith(suffix)]] = True
         self._known: dict[bytes, bytes] = {}
         self._before: dict[bytes, bytes] = {}
-        self._signs: dict[bytes, bytes] = {b"": b""}
+        self._others: dict[bytes, bytes] = {}
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        texts = [self._words(text) for text in texts]
+        words = pc.ascii_split_whitespace(pa.array(map(self._lower, texts), pa.string()))
+        places = words.flatten().dictionary_encode()
+        distinct = places.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self._known) >= _KNOWN_WORDS:
             self._before, self._known = self._known, {}
-        new = set().union(*texts) - self._known.keys()
-        for some in batched(new, _AT_ONCE):
+        if len(self._others) >= _KNOWN_WORDS:
+            self._others = {}
+        bare = [word.rstrip(_SIGNS) for word in distinct]
+        new = set(bare) - self._known.keys()
+        again = new & self._before.keys()
+        self._known.update((run, self._before[run]) for run in again)
+        for some in batched(new - again, _AT_ONCE):
             self._learn(some)
-        made = [b"".join(map(self._known.__getitem__, words)) for words in texts]
-        for word in new:
-            if len(word) > _KNOWN_BYTES:
-                del self._known[word]
-        return made
+        made = []
+        for word, run in zip(distinct, bare, strict=True):
+            if not (ids := self._known[run]):
+                ids = self._encode(word)
+            elif len(run) < len(word):
+                ids += self._encode(word[len(run):])
+            made.append(ids)
+        for run in new:
+            if len(run) > _KNOWN_BYTES:
+                del self._known[run]
+        # What the distinct words became, in the order in which the texts have them.
+        sizes, which = np.fromiter(map(len, made), np.int64, len(made)) // 4, places.indices.to_numpy()
+        lengths = sizes[which]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        shift = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
+        ids = np.frombuffer(b"".join(made), "<u4")[np.repeat(shift, lengths) + np.arange(ends[-1])]
+        return [ids[start:end].tobytes() for start, end in pairwise(ends[words.offsets.to_numpy()].tolist())]
 
     @staticmethod
-    def _words(text: bytes) -> list[bytes]:
+    def _lower(text: bytes) -> bytes:
         # Capitals stay where it matters: "<|" may begin a special token, and a small
         # letter may take up an accent that its capital cannot.
         if b"<|" in text or not text.isascii() and _ACCENTED_CAPITAL.search(text):
-            return text.split()
-        return text.lower().split()
+            return text
+        return text.lower()
 
     def _learn(self, words: tuple[bytes, ...]) -> None:
-        runs, waiting = [], []
-        for word in words:
-            if word in self._before:
-                self._known[word] = self._before[word]
-                continue
-            bare = word.rstrip(_SIGNS)
-            if run := _run(bare):
-                signs = word[len(bare):]
-                if signs not in self._signs:
-                    self._signs[signs] = self._encode(signs)
-                runs.append(run)
-                waiting.append((word, self._signs[signs]))
-            else:
-                self._known[word] = self._encode(word)
-        ids = np.array(self._runs.encode(" ".join(runs), add_special_tokens=False).ids, "<u4")
+        """Keep the ids of the words that are runs of letters, and nothing for the others."""
+        self._known.update(dict.fromkeys(words, b""))
+        runs = {word: run for word in words if (run := _run(word))}
+        # The fast way does not tell where in the text each token lies.
+        (encoded,) = self._runs.encode_batch_fast([" ".join(runs.values())], add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4")
         data, start = ids.tobytes(), 0
-        for (word, signs), end in zip(waiting, (4 * np.flatnonzero(self._ends[ids]) + 4).tolist(), strict=True):
-            self._known[word] = data[start:end] + signs
+        for word, end in zip(runs, (4 * np.flatnonzero(self._ends[ids]) + 4).tolist(), strict=True):
+            self._known[word] = data[start:end]
             start = end
 
     def _encode(self, word: bytes) -> bytes:
-        return np.array(self._whole.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self._others.get(word)
+        if ids is None:
+            ids = np.array(self._whole.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            if len(word) <= _KNOWN_BYTES:
+                self._others[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)

@@ -68,6 +68,14 @@ def test_words_are_encoded_alike_when_met_again(tokenizer_file, monkeypatch):
         assert encoder([text, b"one"]) == token_store.WordEncoder(tokenizer_file)([text, b"one"])
 
 
+def test_a_word_is_encoded_once_whatever_signs_follow_it(tokenizer_file, monkeypatch):
+    encoder, learned = token_store.WordEncoder(tokenizer_file), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.extend(words), learn(words)))
+    encoder([b"Word word, word. Other", b" word?! other; "])
+    assert sorted(filter(None, learned)) == [b"other", b"word"]
+
+
 @pytest.fixture(scope="module")
 def tagger():
     return personal_data.default_tagger()
